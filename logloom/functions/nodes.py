@@ -227,7 +227,7 @@ def quote(text: Column) -> Column:
 def render(node: Column) -> Column:
     """A node as compact JSON text that keeps key order and leaves non-ASCII text unescaped."""
     numbers = F.when(node.contains('"#'), F.regexp_replace(node, '"#([^"]*+)"', "$1"))
-    text = _unpad(numbers.otherwise(node))
+    text = _unpad(numbers.otherwise(F.ltrim(node, F.lit("#"))))
     unescaped = F.aggregate(
         F.array_distinct(F.regexp_extract_all(node, F.lit(_SURROGATE_PAIR), 0)),
         text,

@@ -10,6 +10,7 @@ from logloom.model import ENTITY, MISSING_TEXT
 from logloom.operators import discovery, flatten, profiling, state
 from logloom.operators.skew import spread
 from logloom.operators.type_model import TypeModel
+from logloom.queries import shared_sql as sql
 from logloom.queries.inputs import change_log, published_views, sent_envelopes
 
 logger = logging.getLogger(__name__)
@@ -31,35 +32,72 @@ FORM_COLUMNS = {
 }
 
 
+SCALAR_CELLS_SQL = f"""
+    SELECT envelope_id, {", ".join(f'{sql.cell_of(key)} AS "{key}"' for key in SCALAR_KEYS)}
+    FROM {sql.parsed("envelope_feed")}
+"""
+
+
 def json_scalar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five top-level fields of every sent payload as text, whatever kind of value they hold."""
     sent = spread(sent_envelopes(spark, data_dir))
     return flatten.flatten_payload(sent, SCALAR_KEYS, keep=["envelope_id"])
 
 
+FORM_ENTRIES_SQL = f"""
+    SELECT entity_href, entity_id, event_moment,
+           {", ".join(f'{sql.cell_of(key)} AS "{name}"' for key, name in FORM_COLUMNS.items())}
+    FROM {sql.parsed("entity_log")} WHERE entity_type = 'form_entry'
+"""
+
+
 def flatten_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of the form entries as string columns, despite their awkward keys."""
     entries = state.scan_type(change_log(spark, data_dir), "form_entry")
     return flatten.flatten_payload(entries, FORM_COLUMNS)
 
 
+PAYLOAD_KEYS_SQL = f"""
+    SELECT envelope_id, ordinal, json_key, {sql.kind("item")} AS kind
+    FROM {sql.fields(sql.parsed("envelope_feed"))}
+"""
+
+
 def payload_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-level keys of every sent payload in document order, with the kinds of their values."""
     sent = spread(sent_envelopes(spark, data_dir))
     return flatten.payload_fields(sent, keep=["envelope_id"]).drop("cell")
 
 
+KEY_COUNTS_SQL = f"""
+    SELECT entity_type, entity_href, event_moment, {sql.KEY_COUNT} AS key_count FROM entity_log
+"""
+
+
 def key_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How rich each logged payload is."""
     richness = functions.key_count("entity_data").alias("key_count")
     return spread(change_log(spark, data_dir)).select(*ENTITY, "event_moment", richness)
 
 
+RECENT_SAMPLE_SQL = f"""
+    SELECT * REPLACE (recency_rank::INT AS recency_rank)
+    FROM {sql.ranked()} WHERE recency_rank <= 999
+"""
+
+
 def recent_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 999 newest rows of each type, from which its columns are discovered."""
     return discovery.recent_sample(change_log(spark, data_dir))
 
 
+RICHEST_PAYLOADS_SQL = f"""
+    SELECT entity_type, entity_href, event_moment, entity_data, key_count,
+           recency_rank::INT AS recency_rank
+    FROM {sql.richest()}
+"""
+
+
 def richest_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recent payload of each type with the most keys, which is the model for its view."""
     return discovery.richest_payload(change_log(spark, data_dir))
@@ -70,17 +108,61 @@ def discover_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.discover_schema(change_log(spark, data_dir))
 
 
+SCHEMA_DRIFT_SQL = f"""
+    SELECT entity_type, json_key, count(event_moment) AS log_rows, min(event_moment) AS first_seen,
+           max(event_moment) AS last_seen,
+           CASE WHEN log_rows = 0 THEN 'never_seen'
+                WHEN entity_type NOT IN (SELECT entity_type FROM published_views) THEN 'no_view'
+                WHEN count(*) > log_rows THEN 'published' ELSE 'hidden' END AS state
+    FROM (
+      SELECT entity_type, json_key, event_moment FROM {sql.fields(sql.parsed("entity_log"))}
+      UNION ALL SELECT entity_type, unnest(json_keys), NULL FROM published_views)
+    GROUP BY entity_type, json_key
+"""
+
+
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payload keys that the frozen views hide, and view columns that no payload has."""
     log = spread(change_log(spark, data_dir))
     return profiling.schema_drift(log, published_views(spark, data_dir))
 
 
+FILL_RATES_SQL = f"""
+    SELECT entity_type, json_key, count(entity_href) AS entities,
+           count(*) FILTER (kind IN ('string', 'number', 'boolean')) AS n_filled,
+           count(*) FILTER (kind = 'null') AS n_null,
+           count(*) FILTER (kind IN ('object', 'array')) AS n_nested,
+           entities - count(kind) AS n_absent, n_filled / nullif(entities, 0) AS fill_rate
+    FROM (
+      SELECT entity_type, json_key, entity_href,
+             CASE WHEN map_contains(members, json_key) THEN {sql.kind("members[json_key]")} END kind
+      FROM (SELECT entity_type, unnest(json_keys) AS json_key FROM published_views)
+      LEFT JOIN {sql.newest()} USING (entity_type))
+    GROUP BY entity_type, json_key
+"""
+
+
 def view_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every view column, how many current payloads have it filled, null, nested or absent."""
     return profiling.fill_rates(change_log(spark, data_dir), published_views(spark, data_dir))
 
 
+SUGGESTED_TYPES_SQL = f"""
+    SELECT entity_type, json_key, count(kind) AS n_values,
+           CASE WHEN n_values = 0 THEN 'empty'
+                WHEN bool_and(kind = 'boolean') THEN 'boolean'
+                WHEN bool_and(kind = 'number') THEN if(bool_or(cell LIKE '%.%'), 'decimal', 'integer')
+                WHEN count({sql.moment("cell")}) = n_values THEN 'timestamp'
+                WHEN bool_and(kind = 'string') THEN 'string'
+                WHEN bool_and(kind IN ('object', 'array')) THEN 'nested'
+                ELSE 'mixed' END AS suggested_type
+    FROM (
+      SELECT *, nullif({sql.kind("item")}, 'null') AS kind, {sql.cell("item")} AS cell
+      FROM {sql.fields(sql.newest())})
+    GROUP BY entity_type, json_key
+"""
+
+
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested type for each payload key, since reports must cast the views' string columns."""
     return profiling.suggest_types(change_log(spark, data_dir))

@@ -8,6 +8,7 @@ from logloom.model import VIEW_COLUMNS
 from logloom.operators import masking
 from logloom.operators.flatten import payload_fields
 from logloom.operators.skew import spread
+from logloom.queries import shared_sql as sql
 from logloom.queries.inputs import change_log, scratch_store, sent_envelopes
 from logloom.sources.tables import read_table
 
@@ -23,6 +24,12 @@ PERSONAL_COLUMNS = (
 )
 
 
+PSEUDONYMS_SQL = """
+    SELECT entity_type, sha256(entity_href) AS href_hash, sha256(entity_id) AS id_hash, event_moment
+    FROM entity_log
+"""
+
+
 def sha256_hex(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's hrefs and ids as pseudonyms that can still be joined on."""
     return change_log(spark, data_dir).select(
@@ -33,6 +40,16 @@ def sha256_hex(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+MASKED_CONTACTS_SQL = """
+    SELECT * REPLACE (
+      sha256(full_name) AS full_name, sha256(email) AS email, sha256(phone) AS phone,
+      if(birth_date IS NULL, NULL, '') AS birth_date,
+      if(credit_limit IS NULL, NULL, '') AS credit_limit,
+      if(tags IS NULL, NULL, '') AS tags, if(address IS NULL, NULL, '') AS address)
+    FROM contact_records
+"""
+
+
 def mask_typed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The address book with its personal columns hashed or blanked."""
     return masking.mask_columns(read_table(spark, data_dir, "contact_records"), PERSONAL_COLUMNS)
@@ -46,6 +63,15 @@ def mask_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+MASKED_LOG_FIELDS_SQL = f"""
+    SELECT entity_type, entity_href, entity_id, event_moment, json_key, kind, cell
+    FROM {sql.masked_fields(sql.parsed("entity_log"))}
+    UNION ALL
+    SELECT entity_type, entity_href, entity_id, event_moment, NULL, NULL, NULL
+    FROM {sql.parsed("entity_log")} WHERE coalesce(cardinality(members), 0) = 0
+"""
+
+
 def mask_stored_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mask a log that is already stored, and list every field that it holds afterwards."""
     store = scratch_store(spark)
@@ -56,12 +82,41 @@ def mask_stored_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+LEAK_AUDIT_SQL = f"""
+    WITH rules AS (SELECT DISTINCT entity_type, json_key FROM mask_rules),
+    numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS row_no FROM entity_log),
+    items AS {sql.fields(sql.parsed("numbered"))},
+    open_texts AS (
+      SELECT row_no, list(json_extract_string(tree.atom, '$')) AS texts
+      FROM (FROM items ANTI JOIN rules USING (entity_type, json_key)), json_tree(item) tree
+      WHERE tree.type = 'VARCHAR' GROUP BY row_no),
+    findings AS (
+      SELECT entity_type, json_key, entity_href,
+             len(list_filter(texts, lambda text: contains(text, secret))) > 0 AS leaks
+      FROM (SELECT *, {sql.string("item")} AS secret FROM items) LEFT JOIN open_texts USING (row_no)
+      WHERE secret <> '')
+    SELECT entity_type, json_key, count(entity_href) AS value_rows,
+           count(*) FILTER (leaks) AS leak_rows,
+           count(DISTINCT entity_href) FILTER (leaks) AS leak_entities
+    FROM rules LEFT JOIN findings USING (entity_type, json_key) GROUP BY ALL
+"""
+
+
 def masking_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each personal value also stands in a field that masking leaves alone."""
     log = spread(change_log(spark, data_dir))
     return masking.leak_audit(log, read_table(spark, data_dir, "mask_rules"))
 
 
+PHONE_MATCHES_SQL = f"""
+    SELECT sha256(phone) AS phone_hash, count(*) FILTER (entity_type = 'contact') AS n_contacts,
+           count(*) FILTER (entity_type = 'call') AS n_calls,
+           max(event_moment) FILTER (entity_type = 'call') AS last_call
+    FROM (SELECT *, {sql.string("members['phone']")} AS phone FROM {sql.newest()})
+    WHERE phone <> '' GROUP BY phone HAVING n_contacts > 0 AND n_calls > 0
+"""
+
+
 def pseudonym_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contacts and calls matched on the hash of their phone number."""
     matches = masking.pseudonym_matches(change_log(spark, data_dir), "contact", "call", "phone")

@@ -11,6 +11,7 @@ from logloom import plans
 from logloom.functions import moments, payloads
 from logloom.operators import envelopes, responses
 from logloom.operators.skew import spread
+from logloom.queries import shared_sql as sql
 from logloom.queries.inputs import scratch_store, sent_envelopes
 from logloom.sources.tables import read_table
 from logloom.store.store import new_load_id
@@ -42,6 +43,20 @@ def explode_array_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.explode_records(saved, specs.where(F.col("shape") == "array")).drop("date_key")
 
 
+REJECTED_RECORDS_SQL = f"""
+    WITH {sql.RESPONSE_TABLES}
+    SELECT response_id, feed, NULL::VARCHAR AS date_key, NULL::INT AS ordinal,
+           CASE WHEN shape IS NULL THEN 'unknown_feed'
+                WHEN json_valid(body) THEN 'wrong_shape' ELSE 'unreadable_body' END AS reason
+    FROM bodies WHERE plain IS NULL AND by_date IS NULL
+    UNION ALL
+    SELECT response_id, feed, date_key, place,
+           CASE WHEN members IS NULL THEN 'not_object'
+                WHEN entity_href IS NULL THEN 'no_href' ELSE 'bad_time' END
+    FROM records WHERE entity_href IS NULL OR event_moment IS NULL
+"""
+
+
 def quarantine_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and list every response and record that cannot be loaded, with the reason."""
     records = responses.check_records(*_responses_and_specs(spark, data_dir))
@@ -50,11 +65,32 @@ def quarantine_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read().select("response_id", "feed", "date_key", "ordinal", "reason")
 
 
+COVERAGE_GAPS_SQL = f"""
+    WITH {sql.RESPONSE_TABLES},
+    delivered AS (
+      SELECT feed, ({sql.moment("date_key")})::DATE AS feed_date, len(items) AS size
+      FROM arrays WHERE len(date_key) = 10 AND feed_date IS NOT NULL AND items IS NOT NULL),
+    calendar AS (
+      SELECT feed, unnest(generate_series(min(feed_date), max(feed_date), INTERVAL 1 DAY))::DATE
+      FROM delivered GROUP BY feed)
+    SELECT feed, feed_date, count(size) AS responses, coalesce(sum(size), 0)::BIGINT AS n_records,
+           count(size) = 0 AS is_gap
+    FROM calendar c(feed, feed_date) LEFT JOIN delivered USING (feed, feed_date)
+    GROUP BY feed, feed_date
+"""
+
+
 def feed_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which dates each keyed feed has delivered and which are missing, to plan a backfill."""
     return responses.coverage_gaps(*_responses_and_specs(spark, data_dir))
 
 
+PARSED_MOMENTS_SQL = f"""
+    SELECT envelope_id, moment, date_trunc('second', moment) AS moment_second
+    FROM {sql.CHECKED_ENVELOPES}
+"""
+
+
 def parse_moment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sent envelope's time text as a UTC time, exact and in whole seconds."""
     return (
@@ -64,6 +100,12 @@ def parse_moment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+REJECTED_ENVELOPES_SQL = f"""
+    SELECT envelope_id, run_id, no_href, no_type, bad_time
+    FROM {sql.CHECKED_ENVELOPES} WHERE NOT is_valid
+"""
+
+
 def validate_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log the valid sent envelopes, quarantine the others, and list those with their faults."""
     store = scratch_store(spark)

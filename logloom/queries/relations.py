@@ -4,14 +4,44 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logloom import plans
 from logloom.operators import graphs, links
+from logloom.queries import shared_sql as sql
 from logloom.queries.inputs import change_log, scratch_store
 
 
+DANGLING_REFERENCES_SQL = f"""
+    SELECT link.*
+    FROM (
+      SELECT entity_type, entity_href, json_key AS target_type, {sql.cell("item")} AS target_href
+      FROM {sql.fields(sql.newest())}
+      WHERE json_key IN (SELECT entity_type FROM entity_log) AND target_href IS NOT NULL) link
+    ANTI JOIN entity_log known ON known.entity_type = target_type AND known.entity_href = target_href
+"""
+
+
 def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current entities that refer to entities which were never loaded."""
     return links.dangling_references(change_log(spark, data_dir))
 
 
+ORDER_LINES_SQL = f"""
+    WITH state AS {sql.newest()},
+    lines AS (
+      SELECT entity_href, generate_subscripts(items, 1)::INT AS line_no, unnest(items) AS entity_data
+      FROM (
+        SELECT entity_href, {sql.elements("members['lines']")} AS items
+        FROM state WHERE entity_type = 'order')),
+    products AS (
+      SELECT entity_href AS product, {sql.cell_of("name")} AS product_name
+      FROM state WHERE entity_type = 'product')
+    SELECT *
+    FROM (
+      SELECT entity_href, line_no, {sql.cell_of("product")} AS product,
+             {sql.cell_of("qty")} AS qty, {sql.cell_of("price")} AS price
+      FROM {sql.parsed("lines")})
+    LEFT JOIN products USING (product)
+"""
+
+
 def nested_lines_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the lines of all current orders as a child table, with their products' names."""
     log = change_log(spark, data_dir)
@@ -20,17 +50,61 @@ def nested_lines_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return plans.save_table(scratch_store(spark), "order_lines", named)
 
 
+COMPANY_AS_OF_SQL = f"""
+    WITH versions AS {sql.TIMED_VERSIONS},
+    companies AS (
+      SELECT entity_href AS company, event_moment AS company_moment,
+             {sql.cell_of("segment")} AS segment, {sql.cell_of("credit")} AS credit
+      FROM versions WHERE entity_type = 'company')
+    SELECT o.*, company_moment, segment, credit
+    FROM (
+      SELECT entity_href, event_moment, {sql.cell_of("company")} AS company
+      FROM versions WHERE entity_type = 'order') o
+    ASOF LEFT JOIN companies c ON o.company = c.company AND o.event_moment >= c.company_moment
+"""
+
+
 def reference_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order version with its company's segment and credit as they stood at the time."""
     log = change_log(spark, data_dir)
     return links.join_as_of(log, "order", "company", "company", ["segment", "credit"])
 
 
+FOLDER_ANCESTRY_SQL = f"""
+    WITH RECURSIVE folders AS MATERIALIZED (
+      SELECT entity_href, {sql.cell_of("parent")} AS parent_href
+      FROM {sql.newest()} WHERE entity_type = 'folder'),
+    trees AS (
+      SELECT entity_href, if(parent_href IS NULL, 'rooted', 'orphaned') AS outcome,
+             entity_href AS top_href, 0 AS depth
+      FROM folders WHERE parent_href IS NULL OR parent_href NOT IN (SELECT entity_href FROM folders)
+      UNION ALL
+      SELECT child.entity_href, outcome, top_href, depth + 1
+      FROM trees JOIN folders child ON child.parent_href = trees.entity_href)
+    SELECT entity_href, parent_href, coalesce(outcome, 'cyclic') AS outcome, top_href, depth
+    FROM folders LEFT JOIN trees USING (entity_href)
+"""
+
+
 def folder_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each folder's top folder and depth, with broken chains and cycles flagged."""
     return graphs.ancestry(change_log(spark, data_dir), "folder")
 
 
+IDENTITY_CLUSTERS_SQL = """
+    WITH RECURSIVE held AS (SELECT DISTINCT entity_type, entity_href, entity_id FROM entity_log),
+    links AS MATERIALIZED (
+      SELECT entity_type, one.entity_href AS reached, other.entity_href AS neighbour
+      FROM held one JOIN held other USING (entity_type, entity_id) WHERE entity_id <> 'None'),
+    reach AS (
+      SELECT entity_type, entity_href, entity_href AS reached FROM held
+      UNION SELECT entity_type, entity_href, neighbour
+      FROM reach JOIN links USING (entity_type, reached))
+    SELECT entity_type, entity_href, min(reached) AS cluster_href, count(*) AS cluster_size
+    FROM reach GROUP BY ALL
+"""
+
+
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entities grouped by the ids they ever shared, which reveals merged and duplicated records."""
     return graphs.identity_clusters(change_log(spark, data_dir))

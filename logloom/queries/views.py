@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from logloom import plans
 from logloom.operators import state
+from logloom.queries import shared_sql as sql
 from logloom.queries.inputs import change_log, new_envelopes, published_views, scratch_store
 from logloom.session import local_frame
 from logloom.store.store import Store
@@ -62,17 +63,40 @@ def _sales_store(spark: SparkSession, data_dir: str) -> Store:
     return store
 
 
+ORDER_VIEW_SQL = f"""
+    SELECT entity_href, entity_id, event_moment,
+           {", ".join(f'{sql.cell_of(key)} AS "{key}"' for key in ORDER_KEYS)}
+    FROM {sql.newest()} WHERE entity_type = 'order'
+"""
+
+
 def entity_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of all orders as a flat table."""
     return state.entity_view(change_log(spark, data_dir), "order", ORDER_KEYS)
 
 
+ALL_VIEW_CELLS_SQL = sql.view_cells("entity_log", sql.discovered())
+
+
 def publish_all_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a view with discovered columns for every type, and read all their cells."""
     store = scratch_store(spark)
     return store.views.cells(plans.refresh_views(store, change_log(spark, data_dir)))
 
 
+REFRESHED_VIEWS_SQL = f"""
+    WITH refreshed AS (
+      SELECT entity_type, coalesce(frozen.json_keys, fresh.json_keys) AS json_keys,
+             frozen.json_keys IS NULL AS is_new
+      FROM published_views frozen FULL JOIN {sql.discovered()} fresh USING (entity_type))
+    SELECT entity_type, ordinal, json_key, is_new, coalesce(entities, 0) AS view_rows
+    FROM {sql.view_keys("refreshed")} JOIN refreshed USING (entity_type)
+    LEFT JOIN (
+      SELECT entity_type, count(DISTINCT entity_href) AS entities FROM entity_log GROUP BY ALL
+    ) USING (entity_type)
+"""
+
+
 def refresh_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every view's keys and row count after a refresh, which adds views and changes none."""
     store = scratch_store(spark)
@@ -82,6 +106,16 @@ def refresh_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.views.describe().select("entity_type", "ordinal", "json_key", is_new, "view_rows")
 
 
+VIEW_CHANGES_SQL = f"""
+    SELECT entity_type, json_key, frozen.ordinal AS old_ordinal, fresh.ordinal AS new_ordinal,
+           CASE WHEN old_ordinal IS NULL THEN 'added'
+                WHEN new_ordinal IS NULL THEN 'dropped' ELSE 'kept' END AS outcome
+    FROM {sql.view_keys("published_views")} frozen
+    FULL JOIN {sql.view_keys(sql.discovered())} fresh USING (entity_type, json_key)
+    WHERE json_key IS NOT NULL
+"""
+
+
 def republish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each view's columns change when all views are dropped and discovered afresh."""
     store = scratch_store(spark)
@@ -89,6 +123,9 @@ def republish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return plans.republish_views(store, change_log(spark, data_dir))
 
 
+LIVE_VIEW_CELLS_SQL = sql.view_cells(sql.LOG_AFTER_LOAD, "published_views")
+
+
 def live_views_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of the published views after a load without a refresh: new rows, same columns."""
     store = scratch_store(spark)
@@ -98,16 +135,42 @@ def live_views_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.views.cells(views)
 
 
+SALES_BY_SEGMENT_SQL = f"""
+    WITH companies AS (
+      SELECT entity_href AS company, {sql.cell_of("segment")} AS segment
+      FROM {sql.newest()} WHERE entity_type = 'company')
+    SELECT segment, status, count(*) AS n_orders, count(DISTINCT companies.company) AS n_companies,
+           sum(if(regexp_full_match(total, '-?[0-9]{{1,18}}'), total, '0')::DECIMAL(38, 0))
+           AS total_amount
+    FROM ({ORDER_VIEW_SQL}) LEFT JOIN companies USING (company) GROUP BY segment, status
+"""
+
+
 def sql_report_table(spark: SparkSession, data_dir: str, report: str = SALES_REPORT) -> DataFrame:
     """Store a SQL report over the order and company views; by default, sales per segment."""
     return plans.save_report(_sales_store(spark, data_dir), "sales_report", report)
 
 
+ORDER_CHURN_SQL = f"""
+    SELECT status, count(DISTINCT entity_href) AS orders, count(*) AS log_rows,
+           min(history.event_moment) AS first_created
+    FROM ({ORDER_VIEW_SQL}) JOIN entity_log history USING (entity_href)
+    WHERE entity_type = 'order' GROUP BY status
+"""
+
+
 def run_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often orders were logged, by current status: SQL that joins a view to the history."""
     return _sales_store(spark, data_dir).sql(ORDER_CHURN)
 
 
+VIEW_COVERAGE_SQL = """
+    SELECT entity_type, count(*) AS log_rows, max(event_moment) AS last_moment,
+           len(json_keys)::INT AS view_keys
+    FROM entity_log LEFT JOIN published_views USING (entity_type) GROUP BY ALL
+"""
+
+
 def run_user_sql(spark: SparkSession, data_dir: str, statement: str = VIEW_COVERAGE) -> DataFrame:
     """Run any statement over the logs and the published views; by default, which types have one."""
     store = scratch_store(spark)
