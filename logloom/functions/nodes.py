@@ -15,8 +15,8 @@ that a double might change are quoted behind a `#`. Values parsed from such text
 An object's *members* are a map of nodes in document order, in which a repeated key keeps its first
 place and its last value. Treat nodes and members as opaque and read them with the functions here.
 
-The parts that stored views need are written as SQL text, and the column functions are built from
-that same text.
+Stored views need these expressions as SQL text, so most are written that way, and the column
+functions are built from that same text. Nesting beyond 1000 levels counts as unreadable.
 """
 
 from pyspark.sql import Column
@@ -39,6 +39,9 @@ _KINDS = {
     "n": "null",
 }
 
+_CODED_QUOTE = r"\u0022"
+_CODED_BACKSLASH = r"\u005c"
+
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
 
@@ -57,23 +60,32 @@ _NEEDLESS_DIGITS = r"^-(?=[0.]*+$)|(?<![\d.])0+(?=\d)|(?:\.|(?<=[1-9]))0*+$"
 _SURROGATE_PAIR = r"\\uD[89AB]\p{XDigit}{2}\\uD[C-F]\p{XDigit}{2}"
 
 
+def _pad_sql(text: str) -> str:
+    return f"""replace({text}, '"', '" ')"""
+
+
+def _decode_sql(padded: str) -> str:
+    return f"""replace(substring({padded}, 2), '" ', '"')"""
+
+
 def _whole_sql(text: str, schema: str, end_mark: str) -> str:
     """Parse `[text, end_mark]`: text is one whole value only if the mark is the second of two.
 
     The mark holds a string without a leading space, which no prepared text can imitate.
     """
-    padded = rf"""replace(replace(replace({text}, r'\\', r'\u005c'), r'\u0022', r'\"'), '"', '" ')"""
-    quoted = rf"""regexp_replace({padded}, r'{_NEXT_FRACTION}', '$1"#$2"')"""
-    prepared = f"if({text} RLIKE r'{_MAY_ROUND}', {quoted}, {padded})"
-    return f"from_json(concat('[', {prepared}, ',{end_mark}]'), 'array<{schema}>', {_STANDARD_JSON})"
+    is_unusual = f"{text} RLIKE r'{_MAY_ROUND}' OR contains({text}, r'{_CODED_QUOTE}')"
+    no_backslashes = rf"replace({text}, r'\\', r'{_CODED_BACKSLASH}')"
+    plain_quotes = rf"""replace({no_backslashes}, r'{_CODED_QUOTE}', r'\"')"""
+    with_care = f"""regexp_replace({_pad_sql(plain_quotes)}, r'{_NEXT_FRACTION}', '$1"#$2"')"""
+    wrapped = f"concat('[', if({is_unusual}, {with_care}, {_pad_sql(text)}), ',{end_mark}]')"
+    return f"from_json({wrapped}, 'array<{schema}>', {_STANDARD_JSON})"
 
 
 def _unique_keys_sql(pairs: str) -> str:
     keys = f"array_distinct(map_keys({pairs}))"
     last = f"element_at(map_entries({pairs}), -int(array_position(reverse(map_keys({pairs})), k)))"
-    return (
-        f"if(size({keys}) < size({pairs}), map_from_entries(transform({keys}, k -> {last})), {pairs})"
-    )
+    unique = f"map_from_entries(transform({keys}, k -> {last}))"
+    return f"if(size({keys}) < size({pairs}), {unique}, {pairs})"
 
 
 def _object_sql(text: str) -> str:
@@ -97,7 +109,7 @@ def _plain_number_sql(number: str) -> str:
 
 def _cell_sql(node: str) -> str:
     return (
-        f"""CASE WHEN startswith({node}, ' ') THEN replace(substring({node}, 2), '" ', '"') """
+        f"CASE WHEN startswith({node}, ' ') THEN {_decode_sql(node)} "
         f"WHEN substring({node}, 1, 1) IN ('{{', '[') THEN NULL "
         f"WHEN contains({node}, '.') OR startswith({node}, '#') THEN {_plain_number_sql(node)} "
         f"ELSE {node} END"
@@ -114,17 +126,14 @@ def key_sql(key: str) -> str:
     return literal(" " + key.replace('"', '" '))
 
 
-def _apply(body: str, value: Column | str) -> Column:
-    """Evaluate SQL text in which `x` stands for a column, computing that column only once."""
-    return F.call_function("transform", F.array(value), F.expr(f"x -> {body}"))[0]
+def _each(body: str, values: Column) -> Column:
+    """Evaluate SQL text in which `x` stands for each element of an array."""
+    return F.call_function("transform", values, F.expr(f"x -> {body}"))
 
 
-def _unpad(text: Column) -> Column:
-    return F.replace(text, F.lit('" '), F.lit('"'))
-
-
-def _decode(padded: Column) -> Column:
-    return _unpad(F.substr(padded, F.lit(2)))
+def _apply(body: str, value: Column | str) -> Column:
+    """Evaluate SQL text in which `x` stands for a column, computing that column only once."""
+    return _each(body, F.array(value))[0]
 
 
 def parse_object(text: Column | str) -> Column:
@@ -176,15 +185,13 @@ def has_member(object_members: Column, key: Column | str) -> Column:
 
 def keys(object_members: Column) -> Column:
     """An object's decoded keys in document order."""
-    return F.transform(F.map_keys(object_members), _decode)
+    return _each(_decode_sql("x"), F.map_keys(object_members))
 
 
 def entries(object_members: Column) -> Column:
     """An object's members as an array of `(json_key, node)` in document order."""
-    return F.transform(
-        F.map_entries(object_members),
-        lambda pair: F.struct(_decode(pair.key).alias("json_key"), pair.value.alias("node")),
-    )
+    entry = f"named_struct('json_key', {_decode_sql('x.key')}, 'node', x.value)"
+    return _each(entry, F.map_entries(object_members))
 
 
 def kind(node: Column) -> Column:
@@ -196,7 +203,7 @@ def kind(node: Column) -> Column:
 
 def string(node: Column) -> Column:
     """The decoded text of a string node; null for any other node."""
-    return F.when(node.startswith(" "), _decode(node))
+    return _apply(f"if(startswith(x, ' '), {_decode_sql('x')}, NULL)", node)
 
 
 def cell(node: Column) -> Column:
@@ -216,7 +223,7 @@ def strings_within(node: Column) -> Column:
         .when(node.contains('"'), nested)
         .otherwise(F.array())
     )
-    return F.transform(found, _decode)
+    return _each(_decode_sql("x"), found)
 
 
 def quote(text: Column) -> Column:
@@ -226,18 +233,15 @@ def quote(text: Column) -> Column:
 
 def render(node: Column) -> Column:
     """A node as compact JSON text that keeps key order and leaves non-ASCII text unescaped."""
-    numbers = F.when(node.contains('"#'), F.regexp_replace(node, '"#([^"]*+)"', "$1"))
-    text = _unpad(numbers.otherwise(F.ltrim(node, F.lit("#"))))
-    unescaped = F.aggregate(
-        F.array_distinct(F.regexp_extract_all(node, F.lit(_SURROGATE_PAIR), 0)),
-        text,
-        lambda done, pair: F.replace(
-            done, pair, F.get_json_object(F.concat(F.lit('"'), pair, F.lit('"')), "$")
-        ),
-    )
-    return (
-        F.when(node.isNull(), "null")
-        .when(node.startswith(" "), quote(_decode(node)))
-        .when(node.contains("\\uD"), unescaped)
-        .otherwise(text)
+    numbers = """if(contains(x, '"#'), regexp_replace(x, '"#([^"]*+)"', '$1'), x)"""
+    container = f"""replace({numbers}, '" ', '"')"""
+    pairs = f"array_distinct(regexp_extract_all(x, r'{_SURROGATE_PAIR}', 0))"
+    unescape = """(text, pair) -> replace(text, pair, get_json_object('"' || pair || '"', '$'))"""
+    return _apply(
+        "CASE WHEN x IS NULL THEN 'null' "
+        f"WHEN startswith(x, ' ') THEN btrim(to_json(array({_decode_sql('x')})), '[]') "
+        """WHEN NOT contains(x, '"') THEN trim(LEADING '#' FROM x) """
+        rf"WHEN contains(x, r'\uD') THEN aggregate({pairs}, {container}, {unescape}) "
+        f"ELSE {container} END",
+        node,
     )

@@ -22,9 +22,15 @@ def serialize_payload(record: Column | str) -> Column:
     return F.to_json(record, _LOSSLESS_JSON)
 
 
+def payload_member(payload: Column | str, key: str) -> Column:
+    """The node under one top-level key. Text that cannot spell the key is not parsed at all."""
+    may_hold_key = F.contains(payload, F.lit(key)) | F.contains(payload, F.lit("\\"))
+    return F.when(may_hold_key, nodes.member(nodes.parse_object(payload), key))
+
+
 def json_scalar(payload: Column | str, key: str) -> Column:
     """The cell of one top-level key. For several keys, `flatten_payload` parses only once."""
-    return nodes.cell(nodes.member(nodes.parse_object(payload), key))
+    return nodes.cell(payload_member(payload, key))
 
 
 def payload_keys(payload: Column | str) -> Column:

@@ -4,6 +4,8 @@ Type names and payload keys come from the data, so they may hold anything. That
 which Spark would replace by a setting or an environment variable even inside quotes.
 """
 
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
+
 
 def literal(text: str) -> str:
     """Text as a SQL string literal."""
@@ -15,3 +17,20 @@ def identifier(name: str) -> str:
     """A name as a quoted SQL identifier."""
     quoted = "`" + name.replace("`", "``") + "`"
     return f"IDENTIFIER({literal(quoted)})" if "${" in name else quoted
+
+
+def _type_name(data_type: DataType) -> str:
+    match data_type:
+        case StructType():
+            return f"struct<{', '.join(map(column_definition, data_type))}>"
+        case ArrayType():
+            return f"array<{_type_name(data_type.elementType)}>"
+        case MapType():
+            return f"map<{_type_name(data_type.keyType)}, {_type_name(data_type.valueType)}>"
+        case _:
+            return data_type.simpleString()
+
+
+def column_definition(field: StructField) -> str:
+    """A column's name and type, as in CREATE TABLE."""
+    return f"{identifier(field.name)} {_type_name(field.dataType)}"

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions import nodes
@@ -21,6 +21,12 @@ def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(parsed)))
 
 
+def name_columns(spark: SparkSession, keys: Sequence[str]) -> dict[str, str]:
+    """The column name that a view would give to each of these keys."""
+    listed = local_frame(spark, [[list(keys)]], "json_keys array<string>")
+    return dict(zip(keys, listed.select(column_names("json_keys")).first()[0]))
+
+
 def flatten_payload(
     rows: DataFrame,
     keys: Sequence[str] | Mapping[str, str],
@@ -31,12 +37,8 @@ def flatten_payload(
     `keys` lists the keys, which are then named as in a view, or maps each key to its column name.
     Keys are literal and case-sensitive. A payload that is no JSON object gives only nulls.
     """
-    if not isinstance(keys, Mapping):
-        listed = local_frame(rows.sparkSession, [[list(keys)]], "json_keys array<string>")
-        keys = dict(zip(keys, listed.select(column_names("json_keys")).first()[0]))
-    cells = [
-        nodes.member(F.col("_cells"), key).alias(name) for key, name in keys.items()
-    ]
+    columns = keys if isinstance(keys, Mapping) else name_columns(rows.sparkSession, keys)
+    cells = [F.expr(f"_cells[{nodes.key_sql(key)}]").alias(name) for key, name in columns.items()]
     return rows.withColumn("_cells", F.expr(nodes.cells_sql("entity_data"))).select(*keep, *cells)
 
 
@@ -47,7 +49,8 @@ def payload_fields(rows: DataFrame, keep: Sequence[str], keep_keyless: bool = Fa
     """
     unnest = F.posexplode_outer if keep_keyless else F.posexplode
     node = F.col("entry.node")
-    return rows.select(*keep, unnest(payload_entries("entity_data")).alias("place", "entry")).select(
+    entries = rows.select(*keep, unnest(payload_entries("entity_data")).alias("place", "entry"))
+    return entries.select(
         *keep,
         (F.col("place") + 1).alias("ordinal"),
         "entry.json_key",

@@ -4,30 +4,40 @@ Both jobs shorten chains by a constant factor in each pass instead of following
 and neither has a depth limit. Every pass is stored, so a lost executor costs only part of one.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.model import ENTITY, MISSING_TEXT
 from logloom.operators.flatten import flatten_payload
-from logloom.operators.skew import lookup
+from logloom.operators.skew import fits_one_task, lookup
 from logloom.operators.state import latest_state, scan_type
 from logloom.session import materialize
 
+_HOPS_WHEN_FEW = 7
+
 
 def _extend_walks(open_walks: DataFrame, all_walks: DataFrame, count: int) -> DataFrame:
-    """Continue each open walk with the walk that starts where it is heading."""
+    """Continue each open walk with the walk that starts where it is heading.
+
+    With few open walks, a pass costs little but its fixed overhead, so it takes several hops.
+    """
     ahead = all_walks.select(
         F.col("entity_href").alias("next_href"),
         F.struct("top_href", "next_href", "depth", "outcome").alias("ahead"),
     )
-    return lookup(open_walks, ahead, ["next_href"], row_count=count).select(
-        "entity_href",
-        "parent_href",
-        F.coalesce("ahead.top_href", "top_href").alias("top_href"),
-        "ahead.next_href",
-        (F.col("depth") + F.coalesce(F.col("ahead.depth") + 1, F.lit(0))).alias("depth"),
-        F.nvl2("ahead", "ahead.outcome", F.lit("orphaned")).alias("outcome"),
-    )
+    for _ in range(_HOPS_WHEN_FEW if fits_one_task(open_walks.sparkSession, count) else 1):
+        open_walks = lookup(open_walks, ahead, ["next_href"], row_count=count).selectExpr(
+            "entity_href",
+            "parent_href",
+            "coalesce(ahead.top_href, top_href) AS top_href",
+            "ahead.next_href",
+            "depth + coalesce(ahead.depth + 1, 0) AS depth",
+            "coalesce(outcome, if(ahead IS NULL, 'orphaned', ahead.outcome)) AS outcome",
+        )
+    return open_walks
 
 
 def ancestry(log: DataFrame, entity_type: str, parent_key: str = "parent") -> DataFrame:
@@ -35,7 +45,7 @@ def ancestry(log: DataFrame, entity_type: str, parent_key: str = "parent") -> Da
 
     `outcome` is 'rooted' if the chain ends at an entity without a parent and 'orphaned' if it ends
     at one whose parent is unknown; `top_href` is that entity and `depth` the steps to it. A chain
-    that never ends is 'cyclic'. Walks double in length with each pass. A pass that ends none of
+    that never ends is 'cyclic'. Walks at least double in each pass. A pass that ends none of
     them proves that only endless ones are left, as the shortest finite one would have ended.
     """
     state = latest_state(scan_type(log, entity_type))
@@ -62,6 +72,28 @@ def ancestry(log: DataFrame, entity_type: str, parent_key: str = "parent") -> Da
     )
 
 
+def _contract_locally(edges: DataFrame) -> DataFrame:
+    """Replace each batch of edges by stars that connect the same nodes, which saves passes."""
+
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def least(node: tuple[str, str]) -> tuple[str, str]:
+            while node in lower:
+                lower[node] = lower.get(lower[node], lower[node])
+                node = lower[node]
+            return node
+
+        for batch in batches:
+            lower = {}
+            for entity_type, high, low in zip(*batch.to_pydict().values()):
+                first, second = sorted([least((entity_type, high)), least((entity_type, low))])
+                if first != second:
+                    lower[second] = first
+            stars = [dict(zip(batch.schema.names, (*node, least(node)[1]))) for node in lower]
+            yield pa.RecordBatch.from_pylist(stars, batch.schema)
+
+    return edges.mapInArrow(to_stars, edges.schema)
+
+
 def _with_least_neighbour(edges: DataFrame, end: str, count: int) -> DataFrame:
     """Add the `least` of the lower neighbours of one end of each edge, or null if it has none."""
     least = edges.groupBy("entity_type", F.col("high").alias(end)).agg(F.min("low").alias("least"))
@@ -74,7 +106,7 @@ def _contract_to_stars(edges: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). Neither step ever adds an edge.
     """
-    edges = materialize(edges.withColumn("moved", F.lit(True)))
+    edges = materialize(_contract_locally(edges).withColumn("moved", F.lit(True)))
     while True:
         count, moved = edges.agg(F.count("*"), F.bool_or("moved")).first()
         if not moved:

@@ -16,6 +16,7 @@ from logloom.functions.payloads import json_scalar
 from logloom.model import ENTITY, VERSION, VERSION_ORDER
 from logloom.operators.skew import OrderedGroups
 from logloom.operators.state import latest_state, newest_per, timed_versions, version_value
+from logloom.session import materialize
 
 _ARRIVAL = ("sent_at", "envelope_id")
 
@@ -143,7 +144,8 @@ def change_feed(log: DataFrame, envelopes: DataFrame) -> DataFrame:
         .where(F.col("envelope_id").isNotNull())
         .select("envelope_id", F.lit(True).alias("is_first"))
     )
-    with_state = arrivals.unionByName(latest_state(log), allowMissingColumns=True)
+    touched = latest_state(log).join(arrivals.select(*ENTITY).distinct(), list(ENTITY), "semi")
+    with_state = arrivals.unionByName(materialize(touched), allowMissingColumns=True)
     compared = (
         OrderedGroups.of(with_state, ENTITY, _ARRIVAL)
         .with_greatest_before("best", version_value())

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions import nodes
-from logloom.functions.payloads import payload_entries
+from logloom.functions.payloads import payload_entries, payload_member
 from logloom.model import ENTITY
 from logloom.operators.flatten import flatten_payload, with_parsed
 from logloom.operators.skew import OrderedGroups, broadcast_if_small, lookup
@@ -37,7 +37,7 @@ def dangling_references(log: DataFrame) -> DataFrame:
 
 def child_table(log: DataFrame, entity_type: str, array_key: str, keys: Sequence[str]) -> DataFrame:
     """One row per element of an array in a type's current payloads: href, `line_no` and cells."""
-    lines = nodes.elements(nodes.member(nodes.parse_object("entity_data"), array_key))
+    lines = nodes.elements(payload_member("entity_data", array_key))
     elements = latest_state(scan_type(log, entity_type)).select(
         "entity_href", F.posexplode(lines).alias("place", "node")
     )

@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType, StructField
 
 from logloom.functions import nodes
 from logloom.functions.hashes import sha256_hex
-from logloom.functions.payloads import payload_entries
+from logloom.functions.payloads import payload_entries, payload_member
 from logloom.operators.flatten import with_parsed
 from logloom.operators.skew import broadcast_if_small
 from logloom.operators.state import latest_state
@@ -123,7 +123,7 @@ def pseudonym_matches(log: DataFrame, left_type: str, right_type: str, key: str)
     and non-string values never match. Matches are counted in one aggregation and never paired.
     """
     state = latest_state(log.where(F.col("entity_type").isin(left_type, right_type)))
-    value = nodes.string(nodes.member(nodes.parse_object("entity_data"), key))
+    value = nodes.string(payload_member("entity_data", key))
     is_left, is_right = F.col("entity_type") == left_type, F.col("entity_type") == right_type
     return (
         with_parsed(state, "value", value)

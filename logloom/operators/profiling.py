@@ -3,11 +3,6 @@
 `views` is a table of `(entity_type, json_keys)`, such as a store's view registry.
 """
 
-import json
-from collections import Counter
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -133,74 +128,3 @@ def suggest_types(log: DataFrame) -> DataFrame:
         )
         .select(*TYPE_AND_KEY, "n_values", suggestion.alias("suggested_type"))
     )
-
-
-def nested_paths(log: DataFrame) -> DataFrame:
-    """Every path in the payloads at any depth, by kind, with its occurrences and log rows.
-
-    Paths are JSON Pointers in which `~*` stands for any array element. Spark's expressions cannot
-    recurse, so each task walks its payloads in Python and emits counts, not one row per value.
-    """
-    kinds = {
-        dict: "object",
-        list: "array",
-        str: "string",
-        float: "number",
-        bool: "boolean",
-        type(None): "null",
-    }
-
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not standard JSON")
-
-    def paths_in(payload: str) -> list[tuple[str, str]]:
-        try:
-            pending = [("", json.loads(payload, parse_int=float, parse_constant=refuse))]
-        except (ValueError, RecursionError):
-            return []
-        for path, value in pending:
-            if type(value) is dict:
-                pending += [
-                    (f"{path}/{key.replace('~', '~0').replace('/', '~1')}", child)
-                    for key, child in value.items()
-                ]
-            elif type(value) is list:
-                pending += [(f"{path}/~*", child) for child in value]
-        return [(path, kinds[type(value)]) for path, value in pending[1:]]
-
-    def count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tallies: dict[str, tuple[Counter, Counter]] = {}
-            for entity_type, payload in zip(*batch.to_pydict().values()):
-                if entity_type not in tallies:
-                    tallies[entity_type] = (Counter(), Counter())
-                occurrences, log_rows = tallies[entity_type]
-                found = paths_in(payload)
-                occurrences.update(found)
-                log_rows.update(set(found))
-            counts = [
-                {
-                    "entity_type": entity_type,
-                    "json_path": path.encode(errors="replace").decode(),
-                    "kind": kind,
-                    "occurrences": count,
-                    "log_rows": log_rows[path, kind],
-                }
-                for entity_type, (occurrences, log_rows) in tallies.items()
-                for (path, kind), count in occurrences.items()
-            ]
-            if counts:
-                yield pa.RecordBatch.from_pylist(counts)
-
-    counted = "entity_type string, json_path string, kind string, occurrences long, log_rows long"
-    return (
-        log.select("entity_type", "entity_data")
-        .dropna()
-        .mapInArrow(count_paths, counted)
-        .groupBy("entity_type", "json_path", "kind")
-        .agg(
-            F.regexp_count("json_path", F.lit("/")).alias("depth"),
-            F.sum("occurrences").alias("occurrences"),
-            F.sum("log_rows").alias("log_rows"),
-        )
-    )

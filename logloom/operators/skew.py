@@ -10,6 +10,7 @@ from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 _BROADCAST_ROWS = 100_000
 _BROADCAST_BYTES = 32 << 20
-_SPLITTABLE_BYTES = 8 << 20
+_SPLITTABLE_BYTES = 4 << 20
 _COPIES_PER_TASK = 100_000
 
 _GROUP, _PIECES, _SALT, _BLOCK, _PLACE = "_group", "_pieces", "_salt", "_block", "_place"
@@ -39,7 +40,7 @@ def spread(rows: DataFrame) -> DataFrame:
     paths = rows.inputFiles()
     if not 0 < len(paths) < cores:
         return rows
-    small = sum(files.size(spark, path) for path in paths) < cores * _SPLITTABLE_BYTES
+    small = sum(files.size(spark, unquote(path)) for path in paths) < cores * _SPLITTABLE_BYTES
     return rows.repartition(cores) if small else rows
 
 
@@ -55,6 +56,11 @@ def _hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def fits_one_task(spark: SparkSession, row_count: int) -> bool:
+    """Whether rows are so few that none of their keys can be hot."""
+    return row_count <= _hot_key_rows(spark)
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys with too many rows for one task, or None if there are none.
 
@@ -100,7 +106,7 @@ def lookup(
     `how` is 'left', 'inner', 'semi' or 'anti'. The rows are read twice, so materialize them if
     they are costly. A known `row_count` spares the search when no key can be hot.
     """
-    few = row_count is not None and row_count <= _hot_key_rows(rows.sparkSession)
+    few = row_count is not None and fits_one_task(rows.sparkSession, row_count)
     hot_keys = None if few else find_hot_keys(rows, keys)
     if hot_keys is None:
         return rows.join(table, list(keys), how)
@@ -137,6 +143,10 @@ def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _sum_before(value: Column, window: WindowSpec) -> Column:
+    return F.sum(value).over(window) - value
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Window functions over ordered groups of any size.
@@ -149,6 +159,7 @@ class OrderedGroups:
     window: WindowSpec
     ordinary: DataFrame
     blocks: DataFrame | None
+    is_filtered: bool = False
 
     @classmethod
     def of(
@@ -189,17 +200,26 @@ class OrderedGroups:
 
     def where(self, condition: Column) -> Self:
         """Keep some rows. Later functions see only those."""
-        return self._each_part(lambda part: part.where(condition))
+        return replace(self._each_part(lambda part: part.where(condition)), is_filtered=True)
 
     def with_position(self, name: str) -> Self:
         """Number each group's rows from 1."""
-        return self._with_window(
+        numbered = self._with_window(
             name,
             inside=lambda window: F.row_number().over(window).cast("bigint"),
             summary=F.count("*"),
-            across=lambda sizes, window: F.sum(sizes).over(window) - sizes,
+            across=_sum_before,
             combine=lambda number, earlier: number + earlier,
         )
+        if self.blocks is None or self.is_filtered:
+            return numbered
+
+        # Whole blocks are numbered already and only need shifting, which takes no shuffle. There is
+        # at most one shift per range partition and one more per hot key.
+        earlier = _sum_before(F.count("*"), Window.partitionBy(_GROUP).orderBy(_BLOCK))
+        shifts = self.blocks.groupBy(_GROUP, _BLOCK).agg((earlier + 1 - F.min(_PLACE)).alias(name))
+        shifted = self.blocks.join(F.broadcast(shifts), [_GROUP, _BLOCK])
+        return replace(numbered, blocks=shifted.withColumn(name, F.col(name) + F.col(_PLACE)))
 
     def with_previous(self, name: str, value: Column) -> Self:
         """Add the previous row's value. Wrap values that may be null in a struct."""

@@ -15,6 +15,7 @@ from logloom.functions.moments import moment_literal
 from logloom.model import ENTITY, VERSION, VERSION_ORDER
 from logloom.operators.discovery import discover_keys
 from logloom.operators.flatten import flatten_payload
+from logloom.session import materialize
 
 
 def version_value(*extra: str) -> Column:
@@ -50,7 +51,8 @@ def state_as_of(log: DataFrame, moment: datetime) -> DataFrame:
 def timed_versions(log: DataFrame) -> DataFrame:
     """One version per entity and distinct time: the one with the greatest id, then payload."""
     winner = F.max(F.struct("entity_id", "entity_data")).alias("winner")
-    return log.groupBy(*ENTITY, "event_moment").agg(winner).select(*ENTITY, "winner.*", "event_moment")
+    winners = log.groupBy(*ENTITY, "event_moment").agg(winner)
+    return winners.select(*ENTITY, "winner.*", "event_moment")
 
 
 def entity_view(log: DataFrame, entity_type: str, keys: Sequence[str] | None = None) -> DataFrame:
@@ -92,9 +94,10 @@ def state_changes(state: DataFrame, envelopes: DataFrame) -> DataFrame:
     """The versions with which a load changes a current-state table.
 
     `outcome` is 'inserted' for a new entity and 'updated' for one whose stored version is beaten.
-    Both sides of the join hold one row per entity.
+    The state is first narrowed to the load's entities, so a small load does not shuffle it.
     """
-    stored = state.select(*ENTITY, version_value().alias("stored"))
+    touched = state.join(envelopes.select(*ENTITY).distinct(), list(ENTITY), "semi")
+    stored = touched.select(*ENTITY, version_value().alias("stored"))
     is_new = F.col("stored").isNull()
     return (
         latest_state(envelopes)
@@ -105,20 +108,31 @@ def state_changes(state: DataFrame, envelopes: DataFrame) -> DataFrame:
 
 
 def tie_conflicts(log: DataFrame) -> DataFrame:
-    """Entities whose newest time is shared by different versions, so that a tie-break decides."""
-    facts = ("event_moment", "tied_rows", "variants", "n_ids", "n_payloads")
-    per_time = (
+    """Entities whose newest time is shared by different versions, so that a tie-break decides.
+
+    A first pass that reads no payloads finds the entities with several rows at their newest time.
+    Only those rows are then compared.
+    """
+    at_time = [*ENTITY, "event_moment"]
+    tied = materialize(
+        log.groupBy(*at_time)
+        .count()
+        .groupBy(*ENTITY)
+        .agg(
+            F.max("event_moment").alias("event_moment"),
+            F.max_by("count", "event_moment").alias("count"),
+        )
+        .where(F.col("count") > 1)
+    )
+    return (
         log.withColumns({"id": F.struct("entity_id"), "payload": fingerprint("entity_data")})
-        .groupBy(*ENTITY, "event_moment")
+        .join(tied, at_time)
+        .groupBy(*at_time)
         .agg(
             F.count("*").alias("tied_rows"),
             F.count_distinct("id", "payload").alias("variants"),
             F.count_distinct("id").alias("n_ids"),
             F.count_distinct("payload").alias("n_payloads"),
         )
-    )
-    return (
-        per_time.groupBy(*ENTITY)
-        .agg(*[F.max_by(name, "event_moment").alias(name) for name in facts])
         .where(F.col("variants") > 1)
     )

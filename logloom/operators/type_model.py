@@ -38,8 +38,8 @@ class TypeModel:
     @classmethod
     def fit(cls, log: DataFrame) -> Self:
         """Count how often each type has each key set."""
-        counts = _with_key_set(log).groupBy("entity_type", "key_set").agg(F.count("*").alias("score"))
-        return cls(materialize(counts))
+        counts = _with_key_set(log).groupBy("entity_type", "key_set").count()
+        return cls(materialize(counts.withColumnRenamed("count", "score")))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """The rows that hold a JSON object, with `predicted_type` in place of `entity_data`."""
@@ -47,7 +47,7 @@ class TypeModel:
         seen = _best_type(self.key_sets, "key_set")
         unseen = shaped.select("key_set").distinct().join(self.key_sets, "key_set", "anti")
         totals = self.key_sets.groupBy("entity_type").agg(F.sum("score").alias("score"))
-        most_common = _best_type(totals).first().predicted_type
+        [most_common] = _best_type(totals).first()
         return (
             lookup(shaped, seen.unionByName(self._most_similar(unseen)), ["key_set"])
             .withColumn("predicted_type", F.coalesce("predicted_type", F.lit(most_common)))

@@ -59,9 +59,10 @@ def save_table(store: Store, name: str, rows: DataFrame) -> DataFrame:
 
     The table is the user's: resetting the store leaves it alone.
     """
-    if name in {table.name for table in store.tables()}:
-        raise ValueError(f"{name} is one of the store's own tables")
     table = Table(store.database, name, rows.schema)
+    is_reserved = name in {own.name for own in store.tables()}
+    if is_reserved or (store.database.has(name) and not table.exists()):
+        raise ValueError(f"The name {name} is taken by another table or view")
     table.replace(rows)
     return table.read()
 

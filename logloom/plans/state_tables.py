@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.model import ENTITY, LOG_SCHEMA, VERSION, VIEW_COLUMNS
-from logloom.operators.flatten import flatten_payload
+from logloom.operators.flatten import flatten_payload, name_columns
 from logloom.operators.state import latest_state, scan_type, state_changes
 from logloom.session import local_frame
 from logloom.store.database import Database
@@ -31,6 +31,10 @@ class StateTable:
         changes = state_changes(self.table.read(), envelopes)
         self.table.put(changes.withColumn("load_id", F.lit(load_id or new_load_id())))
 
+    def fold(self) -> None:
+        """Rewrite the table without superseded rows now, instead of when they have piled up."""
+        self.table.fold()
+
     def read(self) -> DataFrame:
         """One version per entity."""
         return self.table.read().select(*VERSION)
@@ -49,7 +53,7 @@ class FlatTable:
 
     def __init__(self, database: Database, name: str, entity_type: str, keys: Sequence[str]):
         self.entity_type = entity_type
-        self.keys = keys
+        self.columns = name_columns(database.spark, keys)
         schema = self._flatten(latest_state(local_frame(database.spark, [], LOG_SCHEMA))).schema
         self.table = KeyedTable(database, name, schema, ["entity_href"])
 
@@ -69,4 +73,4 @@ class FlatTable:
 
     def _flatten(self, versions: DataFrame) -> DataFrame:
         keep = [*VIEW_COLUMNS, F.col("entity_data").alias("_payload")]
-        return flatten_payload(versions, self.keys, keep)
+        return flatten_payload(versions, self.columns, keep)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logloom import functions
 from logloom.model import ENTITY, MISSING_TEXT
-from logloom.operators import discovery, flatten, profiling, state
+from logloom.operators import discovery, flatten, paths, profiling, state
 from logloom.operators.skew import spread
 from logloom.operators.type_model import TypeModel
 from logloom.queries import shared_sql as sql
@@ -64,7 +64,7 @@ PAYLOAD_KEYS_SQL = f"""
 
 
 def payload_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top-level keys of every sent payload in document order, with the kinds of their values."""
+    """The top-level keys of every sent payload in document order, with their values' kinds."""
     sent = spread(sent_envelopes(spark, data_dir))
     return flatten.payload_fields(sent, keep=["envelope_id"]).drop("cell")
 
@@ -151,7 +151,8 @@ SUGGESTED_TYPES_SQL = f"""
     SELECT entity_type, json_key, count(kind) AS n_values,
            CASE WHEN n_values = 0 THEN 'empty'
                 WHEN bool_and(kind = 'boolean') THEN 'boolean'
-                WHEN bool_and(kind = 'number') THEN if(bool_or(cell LIKE '%.%'), 'decimal', 'integer')
+                WHEN bool_and(kind = 'number')
+                THEN if(bool_or(cell LIKE '%.%'), 'decimal', 'integer')
                 WHEN count({sql.moment("cell")}) = n_values THEN 'timestamp'
                 WHEN bool_and(kind = 'string') THEN 'string'
                 WHEN bool_and(kind IN ('object', 'array')) THEN 'nested'
@@ -170,7 +171,7 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nested_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every path in the payloads at any depth, which shows what the flat views leave out."""
-    return profiling.nested_paths(spread(change_log(spark, data_dir)))
+    return paths.nested_paths(spread(change_log(spark, data_dir)))
 
 
 def infer_missing_type(spark: SparkSession, data_dir: str) -> DataFrame:

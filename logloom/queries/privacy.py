@@ -58,9 +58,9 @@ def mask_typed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def mask_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sent payload with its listed fields hashed or blanked, and what was done to it."""
     sent = spread(sent_envelopes(spark, data_dir))
-    return masking.mask_fields(sent, read_table(spark, data_dir, "mask_rules")).select(
-        "envelope_id", F.col("entity_data").alias("masked_data"), "n_hashed", "n_blanked", "withheld"
-    )
+    masked = masking.mask_fields(sent, read_table(spark, data_dir, "mask_rules"))
+    payload = F.col("entity_data").alias("masked_data")
+    return masked.select("envelope_id", payload, "n_hashed", "n_blanked", "withheld")
 
 
 MASKED_LOG_FIELDS_SQL = f"""

@@ -14,7 +14,8 @@ DANGLING_REFERENCES_SQL = f"""
       SELECT entity_type, entity_href, json_key AS target_type, {sql.cell("item")} AS target_href
       FROM {sql.fields(sql.newest())}
       WHERE json_key IN (SELECT entity_type FROM entity_log) AND target_href IS NOT NULL) link
-    ANTI JOIN entity_log known ON known.entity_type = target_type AND known.entity_href = target_href
+    ANTI JOIN entity_log known
+      ON known.entity_type = target_type AND known.entity_href = target_href
 """
 
 
@@ -26,7 +27,8 @@ def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
 ORDER_LINES_SQL = f"""
     WITH state AS {sql.newest()},
     lines AS (
-      SELECT entity_href, generate_subscripts(items, 1)::INT AS line_no, unnest(items) AS entity_data
+      SELECT entity_href, generate_subscripts(items, 1)::INT AS line_no,
+             unnest(items) AS entity_data
       FROM (
         SELECT entity_href, {sql.elements("members['lines']")} AS items
         FROM state WHERE entity_type = 'order')),

@@ -90,7 +90,8 @@ def discovered(log: str = "entity_log") -> str:
     """Every type with its discovered `json_keys`."""
     return f"""(
         SELECT entity_type, coalesce(map_keys(members), []) AS json_keys
-        FROM (SELECT DISTINCT entity_type FROM {log}) LEFT JOIN {richest(log)} USING (entity_type))"""
+        FROM (SELECT DISTINCT entity_type FROM {log})
+        LEFT JOIN {richest(log)} USING (entity_type))"""
 
 
 def view_keys(views: str) -> str:
@@ -129,7 +130,8 @@ def masked_fields(rows: str) -> str:
                if(is_masked, 'string', {kind("item")}) AS kind,
                if(is_masked, coalesce(sha256({string("item")}), ''), {cell("item")}) AS cell
         FROM {fields(rows)}
-        LEFT JOIN (SELECT DISTINCT *, true AS listed FROM mask_rules) USING (entity_type, json_key))"""
+        LEFT JOIN (SELECT DISTINCT *, true AS listed FROM mask_rules)
+        USING (entity_type, json_key))"""
 
 
 TIMELINE = "WINDOW timeline AS (PARTITION BY entity_type, entity_href ORDER BY event_moment)"
@@ -155,7 +157,8 @@ RESPONSE_TABLES = f"""
     bodies AS (
       SELECT *, CASE WHEN shape = 'array' THEN {elements("body")} END AS plain,
              CASE WHEN shape = 'keyed' THEN {members("top[records_field]")} END AS by_date
-      FROM (SELECT *, {members("body")} AS top FROM api_responses) LEFT JOIN feed_specs USING (feed)),
+      FROM (SELECT *, {members("body")} AS top FROM api_responses)
+      LEFT JOIN feed_specs USING (feed)),
     arrays AS (
       SELECT response_id, feed, NULL AS date_key, plain AS items FROM bodies
       UNION ALL

@@ -71,11 +71,11 @@ MERGED_STATE_SQL = f"""
 
 
 def upsert_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored state table after the new envelopes are merged in, with what each entity underwent."""
+    """A stored state table after the new envelopes are merged in, with each entity's outcome."""
     table = StateTable(scratch_store(spark).database, "entity_state")
     table.merge(change_log(spark, data_dir), "history")
     table.merge(new_envelopes(spark, data_dir), "feed")
-    table.table.fold()
+    table.fold()
     return table.outcomes("feed")
 
 
@@ -165,7 +165,8 @@ STATUS_DURATIONS_SQL = f"""
       FROM statuses {sql.TIMELINE} QUALIFY [status] IS DISTINCT FROM lag([status]) OVER timeline),
     spells AS (
       SELECT entity_type, status, lead(status) OVER timeline AS next_status,
-             (epoch_us(lead(event_moment) OVER timeline) - epoch_us(event_moment)) // 1000000 AS span
+             (epoch_us(lead(event_moment) OVER timeline) - epoch_us(event_moment)) // 1000000
+             AS span
       FROM starts {sql.TIMELINE})
     SELECT entity_type, status, next_status, count(*) AS spells,
            sum(span)::BIGINT AS total_seconds, max(span) AS max_seconds

@@ -27,11 +27,11 @@ ORDER_KEYS = (
 SALES_REPORT = r"""
     WITH per_company AS (
       SELECT company, status, count(*) AS n_orders,
-             sum(CASE WHEN total RLIKE r'\A-?[0-9]{1,18}\z' THEN total::decimal(38, 0) END) AS amount
+             sum(if(total RLIKE r'\A-?[0-9]{1,18}\z', total, '0')::decimal(38, 0)) AS amount
       FROM current_order
       GROUP BY company, status)
     SELECT c.segment, o.status, sum(o.n_orders) AS n_orders, count(c.entity_href) AS n_companies,
-           coalesce(sum(o.amount), 0) AS total_amount
+           sum(o.amount) AS total_amount
     FROM per_company o LEFT JOIN current_company c ON c.entity_href = o.company
     GROUP BY c.segment, o.status
 """
@@ -45,7 +45,8 @@ VIEW_COVERAGE = """
 """
 
 ORDER_CHURN = """
-    SELECT o.status, count(*) AS orders, sum(h.log_rows) AS log_rows, min(h.created) AS first_created
+    SELECT o.status, count(*) AS orders, sum(h.log_rows) AS log_rows,
+           min(h.created) AS first_created
     FROM current_order o
     JOIN (
       SELECT entity_href, count(*) AS log_rows, min(event_moment) AS created

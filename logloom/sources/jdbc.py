@@ -29,7 +29,7 @@ class JdbcTable:
     connections: int = 8
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> Self:
+    def from_settings(cls, spark: SparkSession, url: str | None = None) -> Self:
         """The table named by the session's `spark.logloom.export.*` settings.
 
         These are `url`, `table`, `connections` and any JDBC option. A local session that names no
@@ -40,7 +40,8 @@ class JdbcTable:
             for key, value in spark.conf.getAll.items()
             if key.startswith(SETTINGS_PREFIX)
         }
-        url = options.pop("url", None)
+        configured_url = options.pop("url", None)
+        url = url or configured_url
         if url is None:
             if not is_local(spark):
                 raise ValueError(f"Set {SETTINGS_PREFIX}url to a database that executors can reach")

@@ -46,4 +46,6 @@ def stream_responses(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The folder's responses as a stream of bounded batches, oldest files first."""
-    return _responses(lambda: spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder)
+    return _responses(
+        lambda: spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder
+    )

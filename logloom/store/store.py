@@ -130,7 +130,8 @@ class Store:
         """Replace the log by a function of itself, and bring the copy in step.
 
         The log changes in one step, so a stop leaves it wholly old or wholly new. If applying
-        `rewrite` twice equals applying it once, a stopped run can simply be started again.
+        `rewrite` twice equals applying it once, a stopped run can simply be started again. All
+        loads are merged into one, so an earlier load that is retried afterwards is logged anew.
         """
         if not self.change_log.exists():
             return
@@ -140,7 +141,7 @@ class Store:
             self.rebuild_copy()
 
     def publish(self, definitions: DataFrame) -> list[View]:
-        """Publish views with the given `(entity_type, json_keys)`. Existing views are left alone."""
+        """Publish views with the given `(entity_type, json_keys)`, unless they exist already."""
         if not self.database.has(self.copy.name):
             self._create_logs()
         return self.views.publish(definitions)

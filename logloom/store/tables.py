@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logloom import files
-from logloom.functions.sql_text import identifier, literal
+from logloom.functions.sql_text import column_definition, identifier, literal
 from logloom.operators.skew import missing_rows
 from logloom.session import local_frame
 from logloom.store.database import Database
@@ -39,7 +39,7 @@ class Table:
         partition_by: str | None = None,
     ):
         if not re.fullmatch("[a-z][a-z0-9_]*", name):
-            raise ValueError(f"Table names hold lower-case letters, digits and '_', unlike {name!r}")
+            raise ValueError(f"A table name takes lower-case letters, digits and '_': {name!r}")
         self.database = database
         self.spark = database.spark
         self.name = name
@@ -122,10 +122,9 @@ class Table:
 
     def _declare(self, version: str, clause: str = "") -> None:
         partitioning = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE {self.database.qualify(version)} ({self.schema.toDDL()}) "
-            f"USING parquet {partitioning} {clause}"
-        )
+        columns = ", ".join(map(column_definition, self.schema))
+        table = self.database.qualify(version)
+        self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {partitioning} {clause}")
 
     def _new_version(self) -> str:
         version = f"{self.name}__v{max(self._numbers(), default=0) + 1}"
@@ -188,7 +187,7 @@ class LoadTable(Table):
     def has_load(self, load_id: str) -> bool:
         """Whether a load with this id was ever begun."""
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", load_id):
-            raise ValueError(f"Load ids hold letters, digits, '_', '.' and '-', unlike {load_id!r}")
+            raise ValueError(f"Load ids take letters, digits, '_', '.' and '-': {load_id!r}")
         version = self._current()
         return bool(version) and files.exists(self.spark, self._partition_folder(version, load_id))
 
@@ -235,7 +234,6 @@ class KeyedTable(Table):
         version = self._writable()
         names = files.children(self.spark, self._folder(version))
         patch = sum(name.startswith("_patch=") for name in names)
-        self._register_partition(version, str(patch))
         self._add_to_partition(rows, version, str(patch))
 
         base_bytes = files.size(self.spark, self._partition_folder(version, "0"))

@@ -6,6 +6,7 @@ registry table keeps each view's keys, and views that a catalog has lost are def
 """
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -22,6 +23,8 @@ from logloom.session import local_frame
 from logloom.store.database import Database
 from logloom.store.tables import Table
 
+_CATALOG_CALLS_AT_ONCE = 8
+
 _REGISTRY_SCHEMA = f"{VIEW_SCHEMA}, column_names array<string>, view_name string"
 
 _CELLS_SCHEMA = (
@@ -94,7 +97,8 @@ class Views:
         if taken := self.database.names() & {view.name for view in views}:
             raise ValueError(f"These names are taken by other tables or views: {sorted(taken)}")
         if views:
-            self.registry.append(local_frame(self.database.spark, rows, _REGISTRY_SCHEMA).coalesce(1))
+            entries = local_frame(self.database.spark, rows, _REGISTRY_SCHEMA)
+            self.registry.append(entries.coalesce(1))
             self._define(views)
         return views
 
@@ -151,8 +155,9 @@ class Views:
         )
 
     def _define(self, views: Sequence[View]) -> None:
-        for view in views:
-            self.database.define_view(view.name, view.query(self._source))
+        names, queries = [v.name for v in views], [v.query(self._source) for v in views]
+        with ThreadPoolExecutor(_CATALOG_CALLS_AT_ONCE) as pool:
+            list(pool.map(self.database.define_view, names, queries))
 
     def _union(
         self, views: Sequence[View] | None, select_list: Callable[[View], str], schema: str

@@ -41,14 +41,14 @@ def bag(rows):
 def assert_same_rows(actual, expected):
     actual, expected = bag(actual), bag(expected)
     extra, missing = list((actual - expected).items()), list((expected - actual).items())
-    report = f"{len(extra)} extra, such as {extra[:3]}; {len(missing)} missing, such as {missing[:3]}"
+    report = f"{len(extra)} extra: {extra[:3]}; {len(missing)} missing: {missing[:3]}"
     assert not extra and not missing, report
 
 
-def plan_of(rows):
+def plan_of(rows, mode="simple"):
     """The physical plan as text."""
     with contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain()
+        rows.explain(mode)
     return text.getvalue()
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from logloom.functions import json_scalar, key_count, nodes
 from logloom.session import local_frame
 from tests import brute_force
+from tests.brute_force import frozen
 
 HARD_TEXTS = [
     None,
@@ -107,7 +108,7 @@ def assert_agrees_with_python(spark, texts):
         values = value.values() if kind == "object" else value
         for child, (child_kind, cell, rendered, strings) in zip(values, children, strict=True):
             assert (child_kind, cell) == (brute_force.kind(child), brute_force.cell(child)), text
-            assert brute_force.frozen(brute_force.parse(rendered)) == brute_force.frozen(child), text
+            assert frozen(brute_force.parse(rendered)) == frozen(child), text
             inside = {item for _, item in brute_force.walk([child]) if isinstance(item, str)}
             assert inside <= set(strings), text
 

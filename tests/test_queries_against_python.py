@@ -127,7 +127,8 @@ def test_masked_payloads(spark, tables):
 
 def test_discovered_columns(spark, tables):
     expected = []
-    for (entity_type,), rows in brute_force.grouped(tables.rows("entity_log"), "entity_type").items():
+    by_type = brute_force.grouped(tables.rows("entity_log"), "entity_type")
+    for (entity_type,), rows in by_type.items():
         keys = brute_force.discovered_keys(rows)
         columns = enumerate(zip(keys, brute_force.column_names(keys)), 1)
         expected += [(entity_type, ordinal, key, name) for ordinal, (key, name) in columns]
@@ -158,7 +159,8 @@ def test_types_of_held_out_envelopes_are_predicted_as_well_as_by_a_lookup(spark,
         return min(counts, key=lambda name: (-counts[name], name))
 
     training, sent = objects("entity_log"), objects("envelope_feed")
-    lookup = {keys: most_common(rows) for keys, rows in brute_force.grouped(training, "keys").items()}
+    by_keys = brute_force.grouped(training, "keys")
+    lookup = {keys: most_common(rows) for keys, rows in by_keys.items()}
     fallback, learned = most_common(training), {row["entity_type"] for row in training}
     result = payloads.infer_missing_type(spark, tables.folder).collect()
     predicted = {row.envelope_id: row.predicted_type for row in result}
