@@ -180,7 +180,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("logloom").setLevel(logging.INFO)
-    settings = dict(pair.split("=", 1) for pair in args.conf)
+    settings = {"spark.log.level": "ERROR"} | dict(pair.split("=", 1) for pair in args.conf)
     if args.uses_store:
         settings = _LASTING_CATALOG | settings
     args.run(SparkSession.getActiveSession() or build_session(settings), args)

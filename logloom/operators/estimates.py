@@ -14,6 +14,7 @@ _QUANTILE_ACCURACY = 2000
 
 # A frequent-items sketch that tracks n items miscounts by at most 3.5 / n of all rows.
 _TRACKED_PER_SHARE = 16
+_SKETCH_LANES = 256
 
 
 def _distinct_sketch(value: Column) -> Column:
@@ -61,16 +62,17 @@ def hot_entities(log: DataFrame, share: float = 0.001) -> DataFrame:
     rows. The sketches of the input splits are merged in lanes, so no task receives them all.
     """
     tracked = round(_TRACKED_PER_SHARE / share)
-    lanes = 256
     entity = F.concat(F.hex("entity_type"), F.lit(" "), "entity_href")
     parts = F.split("item", " ", 2)
     return (
-        log.select(entity.alias("entity"), (F.spark_partition_id() % lanes).alias("lane"))
+        log.select(entity.alias("entity"), (F.spark_partition_id() % _SKETCH_LANES).alias("lane"))
         .groupBy("lane")
         .agg(
             F.expr(f"approx_top_k_accumulate(entity, {tracked})").alias("sketch"),
             F.count("*").alias("rows"),
         )
+        # With a constant key an empty log gives no group. Combining no sketches would fail.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
             F.sum("rows").alias("log_rows"),

@@ -11,6 +11,9 @@ from logloom.operators.flatten import with_parsed
 from logloom.operators.skew import lookup
 from logloom.session import materialize
 
+# Below this similarity, a stray shared key says less than how common a type is.
+_CONVINCING_COSINE = 0.5
+
 
 def _with_key_set(rows: DataFrame) -> DataFrame:
     """The rows whose payload is a JSON object, with its sorted keys in place of the payload."""
@@ -30,7 +33,7 @@ class TypeModel:
 
     A key set seen in training gets the type that had it most often. An unseen one gets the type
     whose key frequencies are most similar to it by cosine, so a new field does not throw the model
-    off. One that shares no key with any type gets the most common type.
+    off. One that resembles no type gets the most common type.
     """
 
     key_sets: DataFrame
@@ -78,6 +81,6 @@ class TypeModel:
             .groupBy("key_set", "entity_type")
             .agg(F.sum("frequency").alias("overlap"))
             .join(lengths, "entity_type")
-            .withColumn("score", F.col("overlap") / F.col("length"))
+            .withColumn("score", F.col("overlap") / F.col("length") / F.sqrt(F.size("key_set")))
         )
-        return _best_type(scores, "key_set")
+        return _best_type(scores.where(F.col("score") >= _CONVINCING_COSINE), "key_set")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.operators.discovery import SAMPLE_ROWS, discover_keys
-from logloom.session import local_frame
+from logloom.session import local_frame, materialize
 from logloom.store.store import Store
 from logloom.store.tables import Table
 from logloom.store.views import View
@@ -36,6 +36,7 @@ def refresh_views(
 def republish_views(store: Store, log: DataFrame | None = None) -> DataFrame:
     """Drop all views and discover their columns afresh, so that new payload keys become columns.
 
+    The old views serve until the rebuild and the discovery are done.
     Returns each type's old and new keys with their ordinals, as 'added', 'dropped' or 'kept'.
     """
 
@@ -44,8 +45,11 @@ def republish_views(store: Store, log: DataFrame | None = None) -> DataFrame:
         return local_frame(store.spark, rows, f"entity_type string, json_key string, {ordinal} int")
 
     old = numbered(store.views.published(), "old_ordinal")
+    if log is not None or store.keeps_copy:
+        store.rebuild_copy(log)
+    discovered = materialize(discover_keys(store.log_by_type()))
     store.reset()
-    new = numbered(refresh_views(store, log), "new_ordinal")
+    new = numbered(store.publish(discovered), "new_ordinal")
     outcome = (
         F.when(F.col("old_ordinal").isNull(), "added")
         .when(F.col("new_ordinal").isNull(), "dropped")

@@ -75,9 +75,9 @@ class Table:
 
     def drop(self) -> None:
         """Remove the table and its rows, if it exists."""
-        if versions := self._versions():
+        if self.exists():
             self.database.drop_view(self.name)
-            self._discard(versions)
+        self._discard(self._versions())
 
     def _view_query(self, table: str) -> str:
         return f"SELECT * FROM {table}"
@@ -105,13 +105,18 @@ class Table:
         return sorted(int(m[1]) for n in names if (m := re.fullmatch(rf"{self.name}__v(\d+)", n)))
 
     def _versions(self) -> list[str]:
-        """The numbered tables, oldest first, including any that a stopped write left unfinished."""
-        versions = [f"{self.name}__v{number}" for number in self._numbers()]
-        return [version for version in versions if not self._is_marked(version, _RETIRED)]
+        """The numbered tables, oldest first, including unfinished and retired ones."""
+        return [f"{self.name}__v{number}" for number in self._numbers()]
+
+    def _ready(self) -> list[str]:
+        return [
+            version
+            for version in self._versions()
+            if self._is_marked(version, _READY) and not self._is_marked(version, _RETIRED)
+        ]
 
     def _current(self) -> str | None:
-        ready = (v for v in reversed(self._versions()) if self._is_marked(v, _READY))
-        return next(ready, None)
+        return next(reversed(self._ready()), None)
 
     def _writable(self) -> str:
         version = self._current()
@@ -141,18 +146,21 @@ class Table:
         A catalog that forgets its tables between sessions gets the current one back as an external
         table. A replacement that stopped just before moving the view is completed.
         """
-        version = self._current()
-        if version is None:
+        ready = self._ready()
+        if not ready:
             return
+        version = ready[-1]
         if not self.database.has(version):
             self._declare(version, f"LOCATION {literal(self._folder(version))}")
             if self.partition_by:
                 self.spark.catalog.recoverPartitions(self.database.qualify(version))
-        if len(self._versions()) > 1 or not self.database.has(self.name):
+        if len(ready) > 1 or not self.database.has(self.name):
             self._publish(version)
 
     def _discard(self, versions: Sequence[str]) -> None:
         for version in versions:
+            if self._is_marked(version, _RETIRED) and not self.database.has(version):
+                continue
             files.touch(self.spark, f"{self._folder(version)}/{_RETIRED}")
             self.spark.sql(f"DROP TABLE IF EXISTS {self.database.qualify(version)} PURGE")
             if files.exists(self.spark, self._folder(version)):

@@ -96,6 +96,7 @@ class Views:
         views = [View(*row) for row in rows]
         if taken := self.database.names() & {view.name for view in views}:
             raise ValueError(f"These names are taken by other tables or views: {sorted(taken)}")
+        self.registry.create()
         if views:
             entries = local_frame(self.database.spark, rows, _REGISTRY_SCHEMA)
             self.registry.append(entries.coalesce(1))

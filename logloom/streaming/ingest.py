@@ -26,8 +26,6 @@ def _publish_new_types(store: Store, sent: DataFrame) -> None:
     first_sent = broadcast_if_small(
         unpublished.groupBy("entity_type").agg(F.min("sent_at").alias("sent_at"))
     )
-    if first_sent.isEmpty():
-        return
     keys = discover_keys(unpublished.join(first_sent, ["entity_type", "sent_at"], "semi"))
     store.publish(keys.join(first_sent, "entity_type").withColumnRenamed("sent_at", "published_at"))
 
