@@ -28,9 +28,17 @@ def payload_member(payload: Column | str, key: str) -> Column:
     return F.when(may_hold_key, nodes.member(nodes.parse_object(payload), key))
 
 
-def json_scalar(payload: Column | str, key: str) -> Column:
-    """The cell of one top-level key. For several keys, `flatten_payload` parses only once."""
-    return nodes.cell(payload_member(payload, key))
+def json_scalar(payload: Column | str, key: str, nested_as_json: bool = False) -> Column:
+    """The cell of one top-level key. For several keys, `flatten_payload` parses only once.
+
+    Objects and arrays give null, or their JSON text with `nested_as_json`.
+    """
+
+    def cell_or_json(node: Column) -> Column:
+        return F.when(node.isNotNull(), F.coalesce(nodes.cell(node), nodes.render(node)))
+
+    node = payload_member(payload, key)
+    return F.transform(F.array(node), cell_or_json)[0] if nested_as_json else nodes.cell(node)
 
 
 def payload_keys(payload: Column | str) -> Column:

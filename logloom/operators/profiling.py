@@ -3,18 +3,25 @@
 `views` is a table of `(entity_type, json_keys)`, such as a store's view registry.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions import nodes
 from logloom.functions.moments import parse_moment
 from logloom.functions.payloads import payload_entries, payload_keys
-from logloom.operators.flatten import with_parsed
+from logloom.model import VIEW_COLUMNS
+from logloom.operators.flatten import flatten_payload, name_columns, with_parsed
 from logloom.operators.skew import broadcast_if_small
-from logloom.operators.state import latest_state
+from logloom.operators.state import latest_state, scan_type
+from logloom.session import materialize
 
 TYPE_AND_KEY = ["entity_type", "json_key"]
 
+# Suggested types that a plain cast reaches, and the Spark types for them.
+_SPARK_TYPES = {"boolean": "boolean", "integer": "decimal(38,0)", "decimal": "double"}
+
 
 def view_columns(views: DataFrame) -> DataFrame:
     """One row per view and key."""
@@ -91,8 +98,8 @@ def fill_rates(log: DataFrame, views: DataFrame) -> DataFrame:
     )
 
 
-def suggest_types(log: DataFrame) -> DataFrame:
-    """For each key of the current payloads, the narrowest type that fits all its values."""
+def suggest_types(versions: DataFrame) -> DataFrame:
+    """For each type and payload key, the narrowest type that fits all its values."""
     node = F.col("node")
     kind = F.col("kind")
     narrowest = (
@@ -115,8 +122,7 @@ def suggest_types(log: DataFrame) -> DataFrame:
         .otherwise("mixed")
     )
     return (
-        latest_state(log)
-        .select("entity_type", F.inline(payload_entries("entity_data")))
+        versions.select("entity_type", F.inline(payload_entries("entity_data")))
         .withColumn("kind", nodes.kind(node))
         .withColumn("narrowest", narrowest)
         .groupBy(*TYPE_AND_KEY, "narrowest")
@@ -128,3 +134,22 @@ def suggest_types(log: DataFrame) -> DataFrame:
         )
         .select(*TYPE_AND_KEY, "n_values", suggestion.alias("suggested_type"))
     )
+
+
+def typed_view(log: DataFrame, entity_type: str, keys: Sequence[str]) -> DataFrame:
+    """One type's current state as a flat table whose columns have their suggested types.
+
+    Columns of mixed or nested values stay strings, so no scalar is lost to a cast.
+    """
+    state = materialize(latest_state(scan_type(log, entity_type)))
+    suggestions = suggest_types(state).where(F.col("json_key").isin(*keys))
+    suggested = {row.json_key: row.suggested_type for row in suggestions.collect()}
+    slots = {key: f"cell_{place}" for place, key in enumerate(keys)}
+
+    def typed(key: str) -> Column:
+        if suggested.get(key) == "timestamp":
+            return parse_moment(slots[key])
+        return F.col(slots[key]).cast(_SPARK_TYPES.get(suggested.get(key), "string"))
+
+    columns = [typed(key).alias(name) for key, name in name_columns(log.sparkSession, keys).items()]
+    return flatten_payload(state, slots).select(*VIEW_COLUMNS, *columns)

@@ -22,10 +22,11 @@ HOT_KEY_SETTING = "spark.logloom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 200
+_PIECES_PER_TASK = 8
 _BROADCAST_ROWS = 100_000
 _BROADCAST_BYTES = 32 << 20
 _SPLITTABLE_BYTES = 4 << 20
-_COPIES_PER_TASK = 100_000
+_COPIES_PER_TASK = 5_000
 
 _GROUP, _PIECES, _SALT, _BLOCK, _PLACE = "_group", "_pieces", "_salt", "_block", "_place"
 
@@ -75,8 +76,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         rows.select(*keys)
         .sample(fraction, seed=0)
         .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / (fraction * limit)).alias(_PIECES))
-        .where(F.col(_PIECES) > 1)
+        .agg(F.ceil(F.count("*") / (fraction * limit) * _PIECES_PER_TASK).alias(_PIECES))
+        .where(F.col(_PIECES) > _PIECES_PER_TASK)
         .orderBy(F.desc(_PIECES))
         .limit(partitions)
         .withColumn(_PIECES, F.least(_PIECES, F.lit(partitions)))
@@ -101,7 +102,7 @@ def lookup(
     how: str = "left",
     row_count: int | None = None,
 ) -> DataFrame:
-    """Join distinct rows to a table that has one row per key, salting the keys that are hot.
+    """Join rows to a table that has one row per key, salting the keys that are hot.
 
     `how` is 'left', 'inner', 'semi' or 'anti'. The rows are read twice, so materialize them if
     they are costly. A known `row_count` spares the search when no key can be hot.
@@ -111,7 +112,7 @@ def lookup(
     if hot_keys is None:
         return rows.join(table, list(keys), how)
     pieces = F.coalesce(_PIECES, F.lit(1))
-    one_piece = F.pmod(F.xxhash64(*rows.columns), pieces)
+    one_piece = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), pieces)
     every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
     salted = _mark_hot(rows, hot_keys, keys).select(*rows.columns, one_piece.alias(_SALT))
     repeated = _mark_hot(table, hot_keys, keys).select(*table.columns, every_piece.alias(_SALT))

@@ -15,6 +15,7 @@ from logloom.functions.moments import moment_literal
 from logloom.model import ENTITY, VERSION, VERSION_ORDER
 from logloom.operators.discovery import discover_keys
 from logloom.operators.flatten import flatten_payload
+from logloom.operators.skew import lookup
 from logloom.session import materialize
 
 
@@ -124,9 +125,11 @@ def tie_conflicts(log: DataFrame) -> DataFrame:
         )
         .where(F.col("count") > 1)
     )
+    variants = log.select(
+        *at_time, F.struct("entity_id").alias("id"), fingerprint("entity_data").alias("payload")
+    )
     return (
-        log.withColumns({"id": F.struct("entity_id"), "payload": fingerprint("entity_data")})
-        .join(tied, at_time)
+        lookup(variants, tied, at_time, "semi")
         .groupBy(*at_time)
         .agg(
             F.count("*").alias("tied_rows"),

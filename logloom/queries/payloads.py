@@ -166,7 +166,7 @@ SUGGESTED_TYPES_SQL = f"""
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested type for each payload key, since reports must cast the views' string columns."""
-    return profiling.suggest_types(change_log(spark, data_dir))
+    return profiling.suggest_types(state.latest_state(change_log(spark, data_dir)))
 
 
 def nested_paths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom import plans
-from logloom.operators import state
+from logloom.operators import profiling, state
 from logloom.queries import shared_sql as sql
 from logloom.queries.inputs import change_log, new_envelopes, published_views, scratch_store
 from logloom.session import local_frame
@@ -23,6 +23,8 @@ ORDER_KEYS = (
     "channel",
 )
 
+PRODUCT_KEYS = ("id", "name", "sku", "price", "weight", "folder", "archived", "added")
+
 # Orders are summed per company before the join, so a company with very many orders skews nothing.
 SALES_REPORT = r"""
     WITH per_company AS (
@@ -76,6 +78,11 @@ def entity_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.entity_view(change_log(spark, data_dir), "order", ORDER_KEYS)
 
 
+def typed_entity_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current state of all products, with each column cast to the type that its values fit."""
+    return profiling.typed_view(change_log(spark, data_dir), "product", PRODUCT_KEYS)
+
+
 ALL_VIEW_CELLS_SQL = sql.view_cells("entity_log", sql.discovered())
 
 

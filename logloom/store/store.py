@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.hashes import TYPE_BUCKET_SQL, type_bucket
-from logloom.model import ENVELOPE, LOG_SCHEMA, SENT_SCHEMA
+from logloom.model import ENTITY, ENVELOPE, LOG_SCHEMA, SENT_SCHEMA
 from logloom.operators.skew import missing_rows
 from logloom.store.database import Database
 from logloom.store.tables import LoadTable, Table
@@ -108,7 +108,7 @@ class Store:
     def append_to_log(self, envelopes: DataFrame, load_id: str | None = None) -> None:
         """Append to the change log alone, as when a rebuild of the copy follows anyway."""
         self._create_logs()
-        self.change_log.append_load(envelopes, load_id or new_load_id())
+        self.change_log.append_load(_complete(envelopes), load_id or new_load_id())
 
     def rebuild_copy(self, log: DataFrame | None = None) -> None:
         """Store `log_by_type` afresh from the whole log. Views stay readable meanwhile.
@@ -185,7 +185,22 @@ def new_load_id() -> str:
     return uuid.uuid4().hex
 
 
+def _complete(envelopes: DataFrame) -> DataFrame:
+    """Fail the write on a missing href, type or time, which would merge unrelated records."""
+    return envelopes.withColumns(
+        {
+            name: F.coalesce(name, F.raise_error(f"An envelope without {name} cannot be logged"))
+            for name in (*ENTITY, "event_moment")
+        }
+    )
+
+
 def _bucketed(log: DataFrame) -> DataFrame:
-    """Rebalancing gives each bucket few files, yet splits a huge type among many tasks."""
-    bucketed = log.withColumn("type_bucket", type_bucket("entity_type"))
-    return bucketed.hint("rebalance", "type_bucket")
+    """Add the bucket, and deal the rows out to tasks in equal ranges of bucket, href and time.
+
+    A small type gets one file and a huge one is split among many tasks, even if all its rows are
+    equal. An entity's versions end up together, so views drop the old ones before they shuffle.
+    """
+    return log.withColumns(
+        {"type_bucket": type_bucket("entity_type"), "salt": F.spark_partition_id()}
+    ).repartitionByRange("type_bucket", "entity_href", "event_moment", "salt")

@@ -167,6 +167,12 @@ def test_keys_are_literal(spark, key, expected):
     assert spark.range(1).select(json_scalar(payload, key)).first()[0] == expected
 
 
+def test_nested_values_are_given_as_json_on_request(spark):
+    payload = F.lit('{"list": [1, {"a": null}], "text": "x", "nothing": null}')
+    cells = [json_scalar(payload, key, nested_as_json=True) for key in ("list", "text", "nothing")]
+    assert spark.range(1).select(*cells).first() == ('[1,{"a":null}]', "x", None)
+
+
 def test_key_count_scores_raw_text(spark):
     scores = {
         '{"a":{"x":1,"y":2,"z":3}}': 4,

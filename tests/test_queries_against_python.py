@@ -8,7 +8,7 @@ from functools import cache
 
 import pytest
 
-from logloom.queries import payloads, privacy, records, sizing
+from logloom.queries import payloads, privacy, records, sizing, views
 from tests import brute_force
 from tests.brute_force import frozen, parse
 from tests.helpers import assert_same_rows
@@ -135,6 +135,35 @@ def test_discovered_columns(spark, tables):
     assert_same_rows(payloads.discover_schema(spark, tables.folder), expected)
 
 
+def test_typed_columns_hold_the_values_of_the_payloads(spark, tables):
+    converters = {
+        "boolean": bool,
+        "decimal(38,0)": Decimal,
+        "double": float,
+        "string": brute_force.cell,
+        "timestamp_ntz": brute_force.moment,
+    }
+    result = views.typed_entity_view(spark, tables.folder)
+    types = dict(result.dtypes)
+    expected = []
+    for row in brute_force.newest(tables.rows("entity_log")):
+        if row["entity_type"] == "product":
+            record = brute_force.members(row["entity_data"])
+            cells = [
+                None if record.get(key) is None else converters[types[key]](record[key])
+                for key in views.PRODUCT_KEYS
+            ]
+            expected.append((row["entity_href"], row["entity_id"], row["event_moment"], *cells))
+    assert_same_rows(result, expected)
+    assert [types[key] for key in ("id", "sku", "weight", "archived", "added")] == [
+        "decimal(38,0)",
+        "string",
+        "double",
+        "boolean",
+        "timestamp_ntz",
+    ]
+
+
 def test_nested_paths(spark, tables):
     occurrences, log_rows = Counter(), Counter()
     for row in tables.rows("entity_log"):

@@ -9,10 +9,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from logloom import session
+from logloom.functions.moments import moment_literal
+from logloom.model import ENVELOPE
 from logloom.operators import estimates, graphs, skew
 from logloom.operators.skew import OrderedGroups
 from logloom.queries import logs, payloads, privacy, records, versions, views
-from tests.helpers import assert_same_rows, log_of, plan_of, version
+from tests.helpers import assert_same_rows, day, log_of, plan_of, version
 
 
 def largest_share(rows):
@@ -70,6 +72,15 @@ def test_a_salted_join_is_balanced_and_equals_a_plain_one(spark, skewed, configu
     assert largest_share(joined) < 0.3
 
 
+@pytest.mark.usefixtures("small_tasks")
+def test_a_huge_type_is_written_by_many_tasks(spark, store):
+    copies = spark.range(0, 2000, 1, 16).select(*map(F.lit, version("a", {}, label="x")[:5]))
+    log = copies.toDF(*ENVELOPE[:5]).withColumn("event_moment", moment_literal(day(1)))
+    store.rebuild_copy(log)
+    per_file = store.log_by_type().select(F.input_file_name().alias("file")).groupBy("file").count()
+    assert max(row["count"] for row in per_file.collect()) < 800
+
+
 def test_missing_rows_equal_a_multiset_difference(skewed, monkeypatch):
     monkeypatch.setattr(skew, "_COPIES_PER_TASK", 7)
     wanted, present = skewed.select("key"), skewed.where("id % 3 = 0").selectExpr("key * 2 AS key")

@@ -79,6 +79,12 @@ def test_an_append_leaves_stored_files_in_place(spark, store):
     assert_both_logs_hold(store, [version("a", {})] * 2)
 
 
+def test_an_envelope_without_an_href_is_never_logged(spark, store):
+    with pytest.raises(Exception, match="without entity_href"):
+        store.append(log_of(spark, version("a", {}), version(None, {})))
+    assert_both_logs_hold(store, [])
+
+
 def test_a_retried_append_adds_only_what_is_missing(spark, store, monkeypatch):
     rows = [version("a", {}), version("a", {}), version("b", None, entity_id=None)]
     monkeypatch.setattr(store.copy, "append", stop)
