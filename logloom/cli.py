@@ -120,6 +120,12 @@ def _reset(spark: SparkSession, args: Arguments) -> None:
     _open(spark, args).reset(args.full)
 
 
+def _retired(spark: SparkSession, args: Arguments) -> None:
+    """List the tables that are no longer used, as the statements that would drop them."""
+    for table, folder in _open(spark, args).retired().items():
+        print(f"DROP TABLE IF EXISTS {table} PURGE; -- {folder}")
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query over a folder of Parquet tables."""
     result = QUERIES[args.name](spark, args.data_dir)
@@ -168,6 +174,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(_mask).add_argument("--rules", required=True, help="mask rules in JSON Lines")
     add(_export).add_argument("url", help="the database's JDBC URL")
     add(_reset).add_argument("--full", action="store_true")
+    add(_retired)
     query = add(_query, uses_store=False)
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="%(choices)s")
     query.add_argument("data_dir")

@@ -22,6 +22,7 @@ def mask_stored_log(store: Store, rules: DataFrame) -> None:
 
     Each row records which of its keys are masked, so no value is hashed twice: not after a stop,
     not after rules are added, and not if the row was masked while it was loaded. Quarantined
-    envelopes and tables derived from the log are not rewritten.
+    envelopes and tables derived from the log are not rewritten. The clear values of a log that an
+    earlier run wrote are gone only once the tables in `store.retired()` have been removed.
     """
     store.rewrite_log(lambda log: mask_fields(log, rules))

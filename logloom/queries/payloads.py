@@ -12,6 +12,7 @@ from logloom.operators.skew import spread
 from logloom.operators.type_model import TypeModel
 from logloom.queries import shared_sql as sql
 from logloom.queries.inputs import change_log, published_views, sent_envelopes
+from logloom.session import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -179,6 +180,6 @@ def infer_missing_type(spark: SparkSession, data_dir: str) -> DataFrame:
     model = TypeModel.fit(spread(change_log(spark, data_dir)))
     stated = F.nullif("entity_type", F.lit(MISSING_TEXT)).alias("stated_type")
     sent = spread(sent_envelopes(spark, data_dir)).select("envelope_id", stated, "entity_data")
-    predictions = model.predict(sent)
+    predictions = materialize(model.predict(sent))
     logger.info("Accuracy on stated, learned types: %s", model.accuracy(predictions, "stated_type"))
     return predictions

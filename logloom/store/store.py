@@ -156,6 +156,10 @@ class Store:
         for table in self.tables():
             table.drop()
 
+    def retired(self) -> dict[str, str]:
+        """Tables of earlier runs that a rewrite or a reset has left to be removed, with folders."""
+        return dict(item for table in self.tables() for item in table.retired().items())
+
     def tables(self) -> list[Table]:
         """The tables that belong to the store, whether or not they exist yet."""
         return [

@@ -1,12 +1,14 @@
 """Parquet tables whose writes can be stopped at any point and run again.
 
 Readers use a view that points at a numbered catalog table, such as `change_log` at
-`change_log__v3`. Replacing the contents fills the next number, moves the view, and only then drops
-the old table, so there is no moment at which rows are missing. Each table has one writer at a time.
+`change_log__v3`. Replacing the contents fills the next number, moves the view, and only then lets
+go of the old table, so rows are never missing. Each table has one writer at a time.
 
-No file is ever deleted by path. Rows go away only when the catalog drops a table that it created.
+A run deletes only the tables that it created itself. One from an earlier run is *retired* instead:
+nothing reads it any more, but its files stay until the store's owner drops it.
 """
 
+import itertools
 import logging
 import re
 from collections.abc import Sequence
@@ -27,6 +29,8 @@ logger = logging.getLogger(__name__)
 _READY = "_READY"
 _RETIRED = "_RETIRED"
 
+_created_in_this_run: set[str] = set()
+
 
 class Table:
     """A table that is created on first use and reads as empty until then."""
@@ -74,20 +78,23 @@ class Table:
         self._discard(outdated)
 
     def drop(self) -> None:
-        """Remove the table and its rows, if it exists."""
+        """Remove the table from the store, if it exists."""
         if self.exists():
             self.database.drop_view(self.name)
         self._discard(self._versions())
 
+    def retired(self) -> dict[str, str]:
+        """The catalog names and folders of the retired tables, which are safe to remove."""
+        unused = [version for version in self._versions() if self._is_marked(version, _RETIRED)]
+        return {self.database.qualify(version): self._folder(version) for version in unused}
+
     def _view_query(self, table: str) -> str:
         return f"SELECT * FROM {table}"
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         present = set(rows.columns)
-        absent = [field for field in self.schema if field.name not in present]
-        return rows.withColumns({f.name: F.lit(None).cast(f.dataType) for f in absent}).to(
-            self.schema
-        )
+        nulls = {f.name: F.lit(None).cast(f.dataType) for f in self.schema if f.name not in present}
+        return rows.withColumns(nulls).to(self.schema)
 
     def _insert(self, rows: DataFrame, version: str) -> None:
         self._conform(rows).write.insertInto(self.database.qualify(version))
@@ -132,8 +139,11 @@ class Table:
         self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {partitioning} {clause}")
 
     def _new_version(self) -> str:
-        version = f"{self.name}__v{max(self._numbers(), default=0) + 1}"
+        numbers = itertools.count(max(self._numbers(), default=0) + 1)
+        names = (f"{self.name}__v{number}" for number in numbers)
+        version = next(name for name in names if not self.database.has(name))
         self._declare(version)
+        _created_in_this_run.add(self.database.qualify(version))
         return version
 
     def _publish(self, version: str) -> None:
@@ -159,16 +169,14 @@ class Table:
 
     def _discard(self, versions: Sequence[str]) -> None:
         for version in versions:
-            if self._is_marked(version, _RETIRED) and not self.database.has(version):
-                continue
-            files.touch(self.spark, f"{self._folder(version)}/{_RETIRED}")
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.database.qualify(version)} PURGE")
-            if files.exists(self.spark, self._folder(version)):
-                logger.warning(
-                    "%s is no longer used. This session's catalog did not create it, so its files "
-                    "are left for you to remove.",
-                    self._folder(version),
-                )
+            table, folder = self.database.qualify(version), self._folder(version)
+            was_retired = self._is_marked(version, _RETIRED)
+            files.touch(self.spark, f"{folder}/{_RETIRED}")
+            if table in _created_in_this_run:
+                self.spark.sql(f"DROP TABLE IF EXISTS {table} PURGE")
+                _created_in_this_run.remove(table)
+            elif not was_retired:
+                logger.warning("Retired %s; files left for you to remove: %s", table, folder)
 
     def _partition_folder(self, version: str, value: str) -> str:
         return f"{self._folder(version)}/{self.partition_by}={value}"

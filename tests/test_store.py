@@ -130,6 +130,20 @@ def test_tables_and_frozen_keys_outlast_the_catalog(spark, store, caplog):
     assert reopened_with_empty_catalog(reopened).database.names() == set()
 
 
+def test_tables_of_an_earlier_run_are_retired_and_not_deleted(spark, store, monkeypatch):
+    store.append(log_of(spark, version("a", {}), version("a", {})))
+    earlier = data_files(store)
+    monkeypatch.setattr("logloom.store.tables._created_in_this_run", set())
+    plans.compact_log(store, day(1))
+    assert_both_logs_hold(store, [version("a", {})])
+    assert earlier < data_files(store)
+
+    for table in store.retired():
+        store.sql(f"DROP TABLE {table}")
+    assert not earlier & data_files(store)
+    assert store.retired() == {}
+
+
 @pytest.mark.parametrize(
     ("table", "step"),
     [("change_log", "_publish"), ("change_log", "_discard"), ("copy", "_publish")],
