@@ -12,7 +12,7 @@ from logloom.functions.hashes import type_bucket
 from logloom.functions.naming import column_names
 from logloom.functions.payloads import key_count, payload_keys
 from logloom.model import VERSION
-from logloom.operators.skew import OrderedGroups
+from logloom.operators.ordered_groups import OrderedGroups
 
 SAMPLE_ROWS = 999
 

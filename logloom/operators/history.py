@@ -14,7 +14,7 @@ from logloom.functions.hashes import fingerprint
 from logloom.functions.moments import seconds_between
 from logloom.functions.payloads import json_scalar
 from logloom.model import ENTITY, VERSION, VERSION_ORDER
-from logloom.operators.skew import OrderedGroups
+from logloom.operators.ordered_groups import OrderedGroups
 from logloom.operators.state import latest_state, newest_per, timed_versions, version_value
 from logloom.session import materialize
 
@@ -60,6 +60,7 @@ def field_changes(log: DataFrame) -> DataFrame:
     versions = (
         _timelines(log)
         .with_column("members", members)
+        .drop("entity_id", "entity_data")
         .with_previous("previous", F.col("members"))
         .rows()
     )
@@ -88,7 +89,7 @@ def status_durations(log: DataFrame, key: str = "status") -> DataFrame:
     """
     statuses = _timelines(log).with_column("status", json_scalar("entity_data", key))
     spells = (
-        _where_changed(statuses, "status")
+        _where_changed(statuses.drop("entity_id", "entity_data"), "status")
         .with_next("next", F.struct("status", "event_moment"))
         .rows()
         .where(F.col("status").isNotNull() & F.col("next").isNotNull())

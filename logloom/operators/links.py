@@ -12,7 +12,8 @@ from logloom.functions import nodes
 from logloom.functions.payloads import payload_entries, payload_member
 from logloom.model import ENTITY
 from logloom.operators.flatten import flatten_payload, with_parsed
-from logloom.operators.skew import OrderedGroups, broadcast_if_small, lookup
+from logloom.operators.ordered_groups import OrderedGroups
+from logloom.operators.skew import broadcast_if_small, lookup
 from logloom.operators.state import latest_state, scan_type, timed_versions
 from logloom.session import materialize
 

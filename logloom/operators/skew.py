@@ -1,22 +1,19 @@
-"""Joins and windows that stay balanced when one key holds a large share of all rows.
+"""Keeping tasks balanced when one key holds a large share of all rows.
 
 Plain aggregations need none of this, because they combine rows before the shuffle. A join or a
 window sends all rows of a key to one task. The helpers here find such keys from a sample and split
 them. The sample only decides how work is divided; it never changes a result.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
-from typing import Self
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom import files
-from logloom.session import materialize
 
 HOT_KEY_SETTING = "spark.logloom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
@@ -28,7 +25,8 @@ _BROADCAST_BYTES = 32 << 20
 _SPLITTABLE_BYTES = 4 << 20
 _COPIES_PER_TASK = 5_000
 
-_GROUP, _PIECES, _SALT, _BLOCK, _PLACE = "_group", "_pieces", "_salt", "_block", "_place"
+# Working columns: a hot key's number, the pieces it is cut into, and a row's piece.
+GROUP, PIECES, SALT = "_group", "_pieces", "_salt"
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -76,18 +74,18 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         rows.select(*keys)
         .sample(fraction, seed=0)
         .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / (fraction * limit) * _PIECES_PER_TASK).alias(_PIECES))
-        .where(F.col(_PIECES) > _PIECES_PER_TASK)
-        .orderBy(F.desc(_PIECES))
+        .agg(F.ceil(F.count("*") / (fraction * limit) * _PIECES_PER_TASK).alias(PIECES))
+        .where(F.col(PIECES) > _PIECES_PER_TASK)
+        .orderBy(F.desc(PIECES))
         .limit(partitions)
-        .withColumn(_PIECES, F.least(_PIECES, F.lit(partitions)))
-        .withColumn(_GROUP, F.monotonically_increasing_id())
+        .withColumn(PIECES, F.least(PIECES, F.lit(partitions)))
+        .withColumn(GROUP, F.monotonically_increasing_id())
     )
     found = largest.toArrow()
     return spark.createDataFrame(found, largest.schema) if found.num_rows else None
 
 
-def _mark_hot(rows: DataFrame, hot_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
+def mark_hot(rows: DataFrame, hot_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add a hot key's group number and piece count to its rows. Null keys can be hot too."""
     renamed = {key: f"_hot_{key}" for key in keys}
     same_key = reduce(and_, [F.col(key).eqNullSafe(F.col(hot)) for key, hot in renamed.items()])
@@ -111,12 +109,12 @@ def lookup(
     hot_keys = None if few else find_hot_keys(rows, keys)
     if hot_keys is None:
         return rows.join(table, list(keys), how)
-    pieces = F.coalesce(_PIECES, F.lit(1))
+    pieces = F.coalesce(PIECES, F.lit(1))
     one_piece = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), pieces)
     every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
-    salted = _mark_hot(rows, hot_keys, keys).select(*rows.columns, one_piece.alias(_SALT))
-    repeated = _mark_hot(table, hot_keys, keys).select(*table.columns, every_piece.alias(_SALT))
-    return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
+    salted = mark_hot(rows, hot_keys, keys).select(*rows.columns, one_piece.alias(SALT))
+    repeated = mark_hot(table, hot_keys, keys).select(*table.columns, every_piece.alias(SALT))
+    return salted.join(repeated, [*keys, SALT], how).drop(SALT)
 
 
 def missing_rows(wanted: DataFrame, present: DataFrame) -> DataFrame:
@@ -138,154 +136,3 @@ def missing_rows(wanted: DataFrame, present: DataFrame) -> DataFrame:
         )
         .select(*wanted.columns)
     )
-
-
-def _before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _sum_before(value: Column, window: WindowSpec) -> Column:
-    return F.sum(value).over(window) - value
-
-
-@dataclass(frozen=True)
-class OrderedGroups:
-    """Window functions over ordered groups of any size.
-
-    Ordinary groups get a plain window and cost one shuffle, however many functions are applied.
-    Hot groups are range-partitioned into consecutive blocks. A function then runs inside each
-    block, and one summary row per block carries its result across the block borders.
-    """
-
-    window: WindowSpec
-    ordinary: DataFrame
-    blocks: DataFrame | None
-    is_filtered: bool = False
-
-    @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[Column | str],
-        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> Self:
-        """Group rows by `keys` and order each group.
-
-        `condense` is an aggregation inside the groups that has to come first, such as dropping
-        ties. Passing it here lets ordinary groups share one shuffle between it and the windows.
-        """
-        window = Window.partitionBy(*keys).orderBy(*order)
-        hot_keys = find_hot_keys(rows, keys)
-        if hot_keys is None:
-            return cls(window, condense(rows.repartition(*keys)), None)
-
-        marked = _mark_hot(rows, hot_keys, keys)
-        ordinary = marked.where(F.col(_GROUP).isNull()).select(*rows.columns)
-        hot = marked.where(F.col(_GROUP).isNotNull()).select(*rows.columns)
-        # The salt lets rows that tie on the whole order fall into different blocks. Range borders
-        # are sampled anew at each execution, so the blocks have to be stored to stay the same.
-        blocks = materialize(
-            _mark_hot(condense(hot), hot_keys, keys)
-            .withColumn(_SALT, F.spark_partition_id())
-            .repartitionByRange(_GROUP, *order, _SALT)
-            .sortWithinPartitions(_GROUP, *order)
-            .withColumns({_BLOCK: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
-            .drop(_PIECES, _SALT)
-        )
-        return cls(window, condense(ordinary.repartition(*keys)), blocks)
-
-    def with_column(self, name: str, value: Column) -> Self:
-        """Add or replace a column that depends on its own row only."""
-        return self._each_part(lambda part: part.withColumn(name, value))
-
-    def where(self, condition: Column) -> Self:
-        """Keep some rows. Later functions see only those."""
-        return replace(self._each_part(lambda part: part.where(condition)), is_filtered=True)
-
-    def with_position(self, name: str) -> Self:
-        """Number each group's rows from 1."""
-        numbered = self._with_window(
-            name,
-            inside=lambda window: F.row_number().over(window).cast("bigint"),
-            summary=F.count("*"),
-            across=_sum_before,
-            combine=lambda number, earlier: number + earlier,
-        )
-        if self.blocks is None or self.is_filtered:
-            return numbered
-
-        # Whole blocks are numbered already and only need shifting, which takes no shuffle. There is
-        # at most one shift per range partition and one more per hot key.
-        earlier = _sum_before(F.count("*"), Window.partitionBy(_GROUP).orderBy(_BLOCK))
-        shifts = self.blocks.groupBy(_GROUP, _BLOCK).agg((earlier + 1 - F.min(_PLACE)).alias(name))
-        shifted = self.blocks.join(F.broadcast(shifts), [_GROUP, _BLOCK])
-        return replace(numbered, blocks=shifted.withColumn(name, F.col(name) + F.col(_PLACE)))
-
-    def with_previous(self, name: str, value: Column) -> Self:
-        """Add the previous row's value. Wrap values that may be null in a struct."""
-        return self._with_window(
-            name,
-            inside=F.lag(value).over,
-            summary=F.max_by(value, _PLACE),
-            across=lambda last, window: F.lag(last).over(window),
-            combine=F.coalesce,
-        )
-
-    def with_next(self, name: str, value: Column) -> Self:
-        """Add the next row's value. Wrap values that may be null in a struct."""
-        return self._with_window(
-            name,
-            inside=F.lead(value).over,
-            summary=F.min_by(value, _PLACE),
-            across=lambda first, window: F.lead(first).over(window),
-            combine=F.coalesce,
-        )
-
-    def with_greatest_before(self, name: str, value: Column) -> Self:
-        """Add the greatest non-null value of all earlier rows of the group."""
-        return self._with_window(
-            name,
-            inside=lambda window: F.max(value).over(_before(window)),
-            summary=F.max(value),
-            across=lambda greatest, window: F.max(greatest).over(_before(window)),
-            combine=F.greatest,
-        )
-
-    def rows(self) -> DataFrame:
-        """All rows with the columns added so far, in no particular order."""
-        if self.blocks is None:
-            return self.ordinary
-        return self.ordinary.unionByName(self.blocks.drop(_GROUP, _BLOCK, _PLACE))
-
-    def _each_part(self, change: Callable[[DataFrame], DataFrame]) -> Self:
-        blocks = None if self.blocks is None else change(self.blocks)
-        return replace(self, ordinary=change(self.ordinary), blocks=blocks)
-
-    def _with_window(
-        self,
-        name: str,
-        inside: Callable[[WindowSpec], Column],
-        summary: Column,
-        across: Callable[[Column, WindowSpec], Column],
-        combine: Callable[[Column, Column], Column],
-    ) -> Self:
-        """Apply `inside` per block and `combine` it with `across` over the blocks' summaries."""
-        ordinary = self.ordinary.withColumn(name, inside(self.window))
-        if self.blocks is None:
-            return replace(self, ordinary=ordinary)
-
-        block_order = Window.partitionBy(_GROUP).orderBy(_BLOCK)
-        row_order = Window.partitionBy(_GROUP, _BLOCK).orderBy(_PLACE)
-        carried = (
-            self.blocks.groupBy(_GROUP, _BLOCK)
-            .agg(summary.alias("_summary"))
-            .select(_GROUP, _BLOCK, across(F.col("_summary"), block_order).alias("_carried"))
-        )
-        blocks = (
-            self.blocks.withColumn(name, inside(row_order))
-            .join(carried.hint("shuffle_hash"), [_GROUP, _BLOCK])
-            .withColumn(name, combine(F.col(name), F.col("_carried")))
-            .drop("_carried")
-        )
-        return replace(self, ordinary=ordinary, blocks=blocks)

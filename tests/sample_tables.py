@@ -77,7 +77,7 @@ ODD_RESPONSES = [
 ]
 
 ODD_ROWS = {
-    "entity_log": ODD_LOG + ODD_LOG[3:6],
+    "entity_log": ODD_LOG + ODD_LOG[3:6] * 5,
     "log_copy": ODD_LOG[:4] * 2,
     "envelope_feed": ODD_FEED,
     "api_responses": ODD_RESPONSES,

@@ -12,7 +12,7 @@ from logloom import session
 from logloom.functions.moments import moment_literal
 from logloom.model import ENVELOPE
 from logloom.operators import estimates, graphs, skew
-from logloom.operators.skew import OrderedGroups
+from logloom.operators.ordered_groups import OrderedGroups
 from logloom.queries import logs, payloads, privacy, records, versions, views
 from tests.helpers import assert_same_rows, day, log_of, plan_of, version
 
