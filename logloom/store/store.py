@@ -102,6 +102,7 @@ class Store:
             return
         lacking = self.change_log.read_load(load_id).select(*ENVELOPE, "load_id")
         if is_retry:
+            self.copy.refresh()
             lacking = missing_rows(lacking, self.copy.read().where(F.col("load_id") == load_id))
         self.copy.append(_bucketed(lacking))
 
@@ -113,7 +114,7 @@ class Store:
     def rebuild_copy(self, log: DataFrame | None = None) -> None:
         """Store `log_by_type` afresh from the whole log. Views stay readable meanwhile.
 
-        Pass `log` to serve a change log that is kept outside this store.
+        To serve a change log that is kept outside this store, pass it as `log` at every rebuild.
         """
         self.copy.replace(_bucketed(self.change_log.read() if log is None else log))
 

@@ -11,6 +11,7 @@ nothing reads it any more, but its files stay until the store's owner drops it.
 import itertools
 import logging
 import re
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -32,6 +33,16 @@ _RETIRED = "_RETIRED"
 _created_in_this_run: set[str] = set()
 
 
+def _add_files(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
+    """Append Parquet files under an attempt number of their own.
+
+    Hadoop's committer publishes all task output that it finds under its attempt number. With the
+    default of 0, that would include what a killed write to the same folder has left behind.
+    """
+    writer = rows.write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
+    writer.parquet(folder, mode="append", partitionBy=partition_by)
+
+
 class Table:
     """A table that is created on first use and reads as empty until then."""
 
@@ -77,6 +88,11 @@ class Table:
         self._publish(version)
         self._discard(outdated)
 
+    def refresh(self) -> None:
+        """Take in files that this session has not seen, such as those of a write that stopped."""
+        if version := self._current():
+            self._notice_files(version)
+
     def drop(self) -> None:
         """Remove the table from the store, if it exists."""
         if self.exists():
@@ -97,9 +113,15 @@ class Table:
         return rows.withColumns(nulls).to(self.schema)
 
     def _insert(self, rows: DataFrame, version: str) -> None:
-        self._conform(rows).write.insertInto(self.database.qualify(version))
-        # The rows may belong to a stream's session, whose writes this session would not notice.
-        self.spark.catalog.refreshTable(self.database.qualify(version))
+        _add_files(self._conform(rows), self._folder(version), self.partition_by)
+        self._notice_files(version)
+
+    def _notice_files(self, version: str) -> None:
+        if self.partition_by:
+            names = files.children(self.spark, self._folder(version))
+            self._register_partitions(version, [n.split("=")[1] for n in names if "=" in n])
+        else:
+            self.spark.catalog.refreshTable(self.database.qualify(version))
 
     def _folder(self, version: str) -> str:
         return f"{self.database.location}/{version}"
@@ -182,16 +204,16 @@ class Table:
         return f"{self._folder(version)}/{self.partition_by}={value}"
 
     def _add_to_partition(self, rows: DataFrame, version: str, value: str) -> None:
-        """Write straight into one partition, without the sort and listing of a dynamic insert."""
+        """Write straight into one partition, which spares sorting the rows by partition."""
         stored = self._conform(rows).drop(self.partition_by)
-        stored.write.parquet(self._partition_folder(version, value), mode="append")
-        self._register_partition(version, value)
+        _add_files(stored, self._partition_folder(version, value))
+        self._register_partitions(version, [value])
 
-    def _register_partition(self, version: str, value: str) -> None:
-        self.spark.sql(
-            f"ALTER TABLE {self.database.qualify(version)} "
-            f"ADD IF NOT EXISTS PARTITION ({self.partition_by} = {literal(value)})"
-        )
+    def _register_partitions(self, version: str, values: Sequence[str]) -> None:
+        """Make partitions known to the catalog, which also refreshes the table's file list."""
+        table = self.database.qualify(version)
+        if specs := [f"PARTITION ({self.partition_by} = {literal(value)})" for value in values]:
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(specs)}")
 
 
 class LoadTable(Table):
@@ -216,7 +238,7 @@ class LoadTable(Table):
         is_retry = self.has_load(load_id)
         version = self._writable()
         if is_retry:
-            self._register_partition(version, load_id)
+            self._register_partitions(version, [load_id])
             rows = missing_rows(self._conform(rows).drop("load_id"), self.read_load(load_id))
         self._add_to_partition(rows, version, load_id)
 

@@ -117,6 +117,12 @@ def test_hard_texts(spark):
     assert_agrees_with_python(spark, HARD_TEXTS)
 
 
+def test_long_texts_are_read_whole(spark):
+    record = {"text": '"é\\' * 100_000, "list": ["x", 1] * 50_000, "last": 2.5e-07}
+    whole = json.dumps({"inner": record, **record})
+    assert_agrees_with_python(spark, [whole, whole[:300_000] + "1e5"])
+
+
 def test_random_texts_and_their_damaged_copies(spark):
     chance = random.Random(7)
     texts = [random_json(chance) for _ in range(2000)]

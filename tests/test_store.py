@@ -85,9 +85,13 @@ def test_an_envelope_without_an_href_is_never_logged(spark, store):
     assert_both_logs_hold(store, [])
 
 
-def test_a_retried_append_adds_only_what_is_missing(spark, store, monkeypatch):
+@pytest.mark.parametrize(
+    ("table", "step"),
+    [("change_log", "_register_partitions"), ("copy", "append"), ("copy", "_register_partitions")],
+)
+def test_a_retried_append_adds_only_what_is_missing(spark, store, monkeypatch, table, step):
     rows = [version("a", {}), version("a", {}), version("b", None, entity_id=None)]
-    monkeypatch.setattr(store.copy, "append", stop)
+    monkeypatch.setattr(getattr(store, table), step, stop)
     with pytest.raises(Stopped):
         store.append(log_of(spark, *rows[1:]), "load-1")
 
@@ -97,6 +101,22 @@ def test_a_retried_append_adds_only_what_is_missing(spark, store, monkeypatch):
         assert_both_logs_hold(restarted, rows)
 
 
+def test_task_output_of_a_killed_write_never_joins_a_later_one(spark, store):
+    rows = [version("a", {}), version("b", {})]
+    store.append(log_of(spark, rows[0]), "load-1")
+    # Made-up leftovers: what tasks have committed when the process dies before their job does.
+    task = Path("_temporary/0/task_202401010000_0001_m_000000")
+    for path in data_files(store):
+        partition = path.parent
+        in_log = partition.name.startswith("load_id=")
+        leftover = partition / task if in_log else partition.parent / task / partition.name
+        leftover.mkdir(parents=True, exist_ok=True)
+        (leftover / f"part-left-{path.name}").write_bytes(path.read_bytes())
+
+    store.append(log_of(spark, *rows), "load-1")
+    assert_both_logs_hold(store, rows)
+
+
 def test_without_a_copy_rows_are_stored_once(spark, store):
     rows = [version("a", {"x": 1}), version("a", {"x": 2}, 2)]
     store.append(log_of(spark, rows[0]))
