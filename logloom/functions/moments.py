@@ -39,6 +39,11 @@ def moment_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def this_moment() -> Column:
+    """The present time as a literal, so that it is the same however often a query is run."""
+    return moment_literal(datetime.now(timezone.utc))
+
+
 def instant_to_moment(instant: Column) -> Column:
     """The UTC time of a zoned timestamp."""
     since_epoch = F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)

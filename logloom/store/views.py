@@ -8,14 +8,14 @@ registry table keeps each view's keys, and views that a catalog has lost are def
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions import nodes
 from logloom.functions.hashes import bucket_of
-from logloom.functions.moments import moment_literal
+from logloom.functions.moments import this_moment
 from logloom.functions.naming import column_names, view_name
 from logloom.functions.sql_text import identifier, literal
 from logloom.model import VERSION_ORDER, VIEW_COLUMNS, VIEW_SCHEMA
@@ -85,8 +85,7 @@ class Views:
         `published_at` is now unless the rows say otherwise. Only names leave the executors.
         """
         if "published_at" not in definitions.columns:
-            now = moment_literal(datetime.now(timezone.utc))
-            definitions = definitions.withColumn("published_at", now)
+            definitions = definitions.withColumn("published_at", this_moment())
         named = definitions.select(
             "entity_type", "json_keys", "published_at", column_names("json_keys")
         )

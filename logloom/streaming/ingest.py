@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logloom.functions.moments import this_moment
 from logloom.operators.discovery import discover_keys
 from logloom.operators.envelopes import valid_envelopes
 from logloom.operators.skew import broadcast_if_small
@@ -20,9 +21,11 @@ from logloom.streaming.schedule import Schedule
 def _publish_new_types(store: Store, sent: DataFrame) -> None:
     """Discover each new type from the envelopes that were sent first.
 
-    Using only those makes the columns the same however the feed is cut into batches.
+    Using only those makes the columns the same however the feed is cut into batches. Envelopes
+    that do not say when they were sent count as sent now.
     """
-    unpublished = without_view(store, valid_envelopes(sent))
+    dated = sent.withColumn("sent_at", F.coalesce("sent_at", this_moment()))
+    unpublished = without_view(store, valid_envelopes(dated))
     first_sent = broadcast_if_small(
         unpublished.groupBy("entity_type").agg(F.min("sent_at").alias("sent_at"))
     )

@@ -82,6 +82,13 @@ def test_a_replayed_batch_is_logged_once_and_columns_stay_frozen(store, feed, ru
     assert_same_rows(store.views.read("order"), [("a", "1", day(5), "1"), ("b", "1", day(1), "2")])
 
 
+def test_envelopes_without_a_sending_time_get_their_view_too(store, feed):
+    envelope = {"entity_href": "a", "entity_type": "lead", "event_moment": "2024-01-01"}
+    write_lines(feed.folder / "bare.jsonl", [envelope | {"entity_data": {"x": 1}}])
+    finish(streaming.ingest_envelopes(store, feed.stream(), feed.schedule, publish=True))
+    assert store.views.read("lead").first().x == "1"
+
+
 def test_late_rows_win_only_if_they_are_newest(store, feed):
     def payloads():
         tracker = finish(streaming.track_latest_state(feed.stream(), store.database, feed.schedule))
