@@ -5,6 +5,7 @@ import hashlib
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The most partitions that the log by type can have.
 TYPE_BUCKETS = 4000
 
 # `type_bucket` of the column `entity_type`, for stored views.

@@ -14,6 +14,7 @@ from logloom.functions.payloads import key_count, payload_keys
 from logloom.model import VERSION
 from logloom.operators.ordered_groups import OrderedGroups
 
+# How many of a type's newest rows discovery looks at.
 SAMPLE_ROWS = 999
 
 # Each type's candidates are narrowed by this many tasks before one task picks the sample.

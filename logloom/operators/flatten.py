@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from logloom.functions import nodes
 from logloom.functions.naming import column_names
 from logloom.functions.payloads import payload_entries
+from logloom.functions.sql_text import literal
 from logloom.model import VIEW_COLUMNS
-from logloom.session import local_frame
 
 
 def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
@@ -23,7 +23,12 @@ def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
 
 def name_columns(spark: SparkSession, keys: Sequence[str]) -> dict[str, str]:
     """The column name that a view would give to each of these keys."""
-    listed = local_frame(spark, [[list(keys)]], "json_keys array<string>")
+    names = [*VIEW_COLUMNS, *keys]
+    cannot_clash = all(map(str.isascii, names)) and len(set(map(str.lower, names))) == len(names)
+    if cannot_clash:
+        return {key: key for key in keys}
+    texts = ", ".join(map(literal, keys))
+    listed = spark.sql(f"VALUES (array({texts})::array<string>) AS listed(json_keys)")
     return dict(zip(keys, listed.select(column_names("json_keys")).first()[0]))
 
 

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from logloom.model import ENVELOPE
 from logloom.session import is_local, scratch_folder
 
+# Rows sent to or fetched from the database at a time.
 BATCH_ROWS = 3000
+
 SETTINGS_PREFIX = "spark.logloom.export."
 
 

@@ -126,6 +126,10 @@ def test_estimates_hold_when_the_sketches_overflow(spark):
         assert row.approx_entities == pytest.approx(299_162, rel=0.05)
 
 
+def test_an_empty_log_has_no_hot_entities(spark):
+    assert estimates.hot_entities(log_of(spark)).collect() == []
+
+
 @pytest.mark.parametrize(
     ("query", "shuffles"),
     [
