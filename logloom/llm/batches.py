@@ -7,8 +7,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
 from logloom.session import materialize
 
@@ -63,16 +63,19 @@ def map_batches(
 
 
 def map_column(
-    rows: DataFrame, column: Column, function: Callable[[pa.Array], np.ndarray]
+    rows: DataFrame, function: Callable[..., Sequence], data_type: str, *columns: Column | str
 ) -> Column:
-    """A double for each value of a column of `rows`, whose other columns stay in the JVM."""
+    """`function` of small batches of some columns of `rows`, whose others stay in the JVM."""
     _send_small_batches(rows)
+    spark_type = DataType.fromDDL(data_type)
+    arrow_type = to_arrow_type(spark_type)
 
-    def run(values: pa.Array) -> pa.Array:
-        parts = [function(part[0]) for part in _slices(pa.record_batch([values], ["value"]))]
-        return pa.array(np.concatenate([[], *parts]))
+    def run(*arrays: pa.Array) -> pa.Array:
+        parts = _slices(pa.record_batch(list(arrays), names=[""] * len(arrays)))
+        results = [pa.array(function(*part.columns), arrow_type) for part in parts]
+        return pa.chunked_array(results, arrow_type).combine_chunks()
 
-    return F.arrow_udf(run, "double")(column)
+    return F.arrow_udf(run, spark_type)(*columns)
 
 
 def stored(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.llm import byte_pairs, languages, quality, simhash, token_counts, toxicity
+from logloom.llm import (
+    byte_pairs,
+    contamination,
+    languages,
+    neighbours,
+    pages,
+    quality,
+    simhash,
+    substrings,
+    token_counts,
+    toxicity,
+)
 from logloom.llm.batches import stored
 from logloom.sources.tables import read_table
 
@@ -46,17 +57,29 @@ def byte_pair_round_trip(
     )
 
 
-def toxicity_model(
-    spark: SparkSession, documents: DataFrame, data_dir: str
-) -> toxicity.ToxicityModel:
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products found among all vectors, for every id divisible by 20."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % 20 == 0)
+    return neighbours.search(neighbours.build_index(embeddings), queries, count=20)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, and its length in code points."""
+    extracted = pages.extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """The toxicity model of the labelled documents that are not held out."""
-    return toxicity.fit(documents, read_table(spark, data_dir, "labels").where(~_in_fold(1, of=3)))
+    labels = read_table(spark, data_dir, "labels").where(~_in_fold(1, of=3))
+    return toxicity.fit(read_table(spark, data_dir, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being toxic, and whether it is rejected for that."""
     documents = read_table(spark, data_dir, "documents")
-    scores = toxicity.score(documents, toxicity_model(spark, documents, data_dir))
+    scores = toxicity.score(documents, toxicity_model(spark, data_dir))
     return _with_decision(scores, _in_fold(1, of=3), toxicity.THRESHOLD)
 
 
@@ -87,3 +110,16 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint in hex, and the least id among its near duplicates."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document less the long passages that an earlier one holds, and what was removed."""
+    cleaned = substrings.remove_repeats(read_table(spark, data_dir, "documents"))
+    lengths = F.expr("aggregate(removed, 0L, (total, span) -> total + span.end - span.start)")
+    return cleaned.withColumn("removed_chars", lengths)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold which benchmark items, how closely and where."""
+    documents = read_table(spark, data_dir, "documents")
+    return contamination.find_leaks(documents, read_table(spark, data_dir, "benchmark"))

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 
 # The golden-ratio increment and the two multipliers of the SplitMix64 generator.
 _BASE, _FIRST_MIX, _SECOND_MIX = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
@@ -32,10 +33,14 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
 
 
+def row_keys(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """One integer for each pair of a row number and a hash."""
+    return hashes ^ mix(rows.astype(np.uint64)).view(np.int64)
+
+
 def distinct_per_row(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a row number and a hash, in their original order."""
-    keys = hashes ^ mix(rows.astype(np.uint64)).view(np.int64)
-    kept = np.sort(np.unique(keys, return_index=True)[1])
+    kept = ~pd.Index(row_keys(rows, hashes)).duplicated()
     return rows[kept], hashes[kept]
 
 
