@@ -59,6 +59,7 @@ class Words:
     """The words of a batch in order: their hashes, their rows and their spans in those rows."""
 
     hashes: np.ndarray
+    stems: np.ndarray
     rows: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
@@ -85,12 +86,17 @@ class Characters:
         table[present] = [function(chr(code)) for code in present.tolist()]
         return table.take(self.codes)
 
-    def words(self, in_word: Callable[[str], bool]) -> Words:
-        """The runs of characters that pass `in_word`. Case does not change a word's hash."""
+    def words(self, in_word: Callable[[str], bool], stem_chars: int | None = None) -> Words:
+        """The runs of characters that pass `in_word`. Case does not change a word's hash.
+
+        A word's stem is the hash of its first `stem_chars` characters, or of all.
+        """
         folded = self.mapped(lambda character: in_word(character) * (ord(character.lower()[0]) + 1))
         borders = np.flatnonzero(np.diff(folded > 0, prepend=False))
         starts, ends = borders[::2], borders[1::2]
         counts = np.diff(np.searchsorted(starts, self.offsets))
         rows = np.repeat(np.arange(len(counts)), counts)
         origins = self.offsets[rows]
-        return Words(hash_spans(folded, starts, ends), rows, starts - origins, ends - origins)
+        cuts = [ends, np.minimum(ends, starts + stem_chars)] if stem_chars else [ends]
+        hashes = hash_spans(folded, starts, np.stack(cuts))
+        return Words(hashes[0], hashes[-1], rows, starts - origins, ends - origins)
