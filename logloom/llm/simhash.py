@@ -5,8 +5,10 @@ of all but k blocks is a join key, and a close pair shares at least one of them
 A bucket too crowded to join is split by the same argument, applied to the bits outside its key.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations, repeat
 
 import numpy as np
@@ -26,7 +28,7 @@ SHINGLE_WORDS, MAX_DISTANCE = 3, 2
 _HASH_SEED = 42
 _KEY_BLOCKS = 3
 _SPLITS = 3
-_TABLE_SCHEMA = "table int, parent int, key_mask bigint, skipped array<bigint>"
+_TABLE_SCHEMA = "table int, key_mask bigint, skipped array<bigint>"
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
@@ -58,11 +60,10 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
 class _Table:
     """One choice of key blocks. A pair that agrees on a `skipped` block has an earlier table."""
 
-    parent: int = 0
     key_mask: int = 0
     skipped: tuple[int, ...] = ()
 
-    def split(self, number: int, max_distance: int) -> Iterator["_Table"]:
+    def split(self, max_distance: int) -> Iterator["_Table"]:
         """The tables that together find every close pair in one of this table's buckets."""
         bits = [*(1 << place for place in range(63)), -(1 << 63)]
         free = [bit for bit in bits if not bit & self.key_mask]
@@ -71,13 +72,13 @@ class _Table:
         for chosen in combinations(range(count), _KEY_BLOCKS):
             skipped = [blocks[index] for index in range(chosen[-1]) if index not in chosen]
             key_mask = self.key_mask | sum(blocks[index] for index in chosen)
-            yield _Table(number, key_mask, (*self.skipped, *skipped))
+            yield _Table(key_mask, (*self.skipped, *skipped))
 
 
 def _shared_buckets(members: DataFrame, tables: DataFrame) -> DataFrame:
-    """File fingerprints in the tables under their `parent`, and keep those that are not alone."""
+    """File each fingerprint in the bucket of its `table`, and keep those that are not alone."""
     key = F.col("fingerprint").bitwiseAND(F.col("key_mask"))
-    entries = members.join(tables, "parent").select("table", key.alias("key"), "fingerprint")
+    entries = members.join(tables, "table").select("table", key.alias("key"), "fingerprint")
     sizes = entries.groupBy("table", "key").agg(F.count("*").alias("size"))
     return stored(lookup(entries, sizes.where(F.col("size") > 1), ["table", "key"], "inner"))
 
@@ -102,21 +103,25 @@ def close_pairs(
     `bucket_limit` only decides which buckets are split again. After the last split, a bucket for
     two bits' distance has at most six free bits, and so at most 64 members.
     """
-    members = distinct.select(F.lit(0).alias("parent"), "fingerprint")
-    parents, pairs = {0: _Table()}, None
-    for splits_left in reversed(range(_SPLITS)):
-        tables = [table for item in parents.items() for table in item[1].split(item[0], max_distance)]
-        listed = [(number, *vars(table).values()) for number, table in enumerate(tables)]
+    fan_out = math.comb(max_distance + _KEY_BLOCKS, _KEY_BLOCKS)
+    first_child = F.col("table") * fan_out
+    every_child = F.explode(F.sequence(first_child, first_child + fan_out - 1))
+    members = distinct.select(F.lit(0).alias("table"), "fingerprint")
+    tables, crowded, pairs = {0: _Table()}, [0], []
+    while crowded:
+        tables = {
+            number: table
+            for parent in crowded
+            for number, table in enumerate(tables[parent].split(max_distance), parent * fan_out)
+        }
+        listed = [(number, table.key_mask, table.skipped) for number, table in tables.items()]
         listing = F.broadcast(local_frame(distinct.sparkSession, listed, _TABLE_SCHEMA))
-        entries = _shared_buckets(members, listing)
-        is_crowded = F.col("size") > bucket_limit if splits_left else F.lit(False)
-        found = _verified_pairs(entries.where(~is_crowded), listing, max_distance)
-        pairs = found if pairs is None else pairs.unionByName(found)
-        members = entries.where(is_crowded).select(F.col("table").alias("parent"), "fingerprint")
-        crowded = members.agg(F.collect_set("parent")).first()[0]
-        if not (parents := {number: tables[number] for number in crowded}):
-            break
-    return pairs
+        entries = _shared_buckets(members.withColumn("table", every_child), listing)
+        is_crowded = (F.col("size") > bucket_limit) & F.lit(len(pairs) + 1 < _SPLITS)
+        pairs.append(_verified_pairs(entries.where(~is_crowded), listing, max_distance))
+        members = entries.where(is_crowded).select("table", "fingerprint")
+        crowded = members.agg(F.collect_set("table")).first()[0]
+    return reduce(lambda found, more: found.unionByName(more), pairs)
 
 
 def _row_key(text_hash: Column) -> Column:
@@ -143,7 +148,8 @@ def near_duplicate_groups(
     and an id links nothing; a component of only null ids has a null id. Other columns are ignored.
     """
     prints = stored(fingerprints(documents, shingle_words))
-    labels = _first_rows(prints, max_distance).selectExpr("fingerprint", "first.doc_id component_id")
+    firsts = _first_rows(prints, max_distance)
+    labels = firsts.select("fingerprint", F.col("first.doc_id").alias("component_id"))
     labelled = lookup(prints.drop("text_hash"), labels, ["fingerprint"], "inner")
     return labelled.select("doc_id", "fingerprint", "component_id")
 
