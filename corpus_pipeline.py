@@ -31,10 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the long passages that an earlier document holds, and count `n_chars` anew."""
-    shortened = substrings.drop_repeated_passages(docs)
-    if "n_chars" not in docs.columns:
-        return shortened
-    return shortened.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
+    return substrings.drop_repeated_passages(docs, length_column="n_chars")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -25,14 +25,18 @@ from logloom.operators.skew import lookup, spread
 
 # The host, and the path with its query.
 _URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^#]*)"
-_SKETCH = "struct<path: string, title: bigint, longest: bigint, lines: array<bigint>>"
+_SKETCH = "struct<path: string, title: bigint, lines: array<bigint>>"
+
+# A neighbour with the same title and this much of a page's text is a copy of the same article.
+_COPY_SHARE = 0.8
 
 
 def _prefix_lengths(lines: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The length of the longest common subsequence of `lines` and each prefix of `others`."""
     lengths = np.zeros(len(others) + 1, np.int32)
     for line in lines:
-        lengths[1:] = np.maximum.accumulate(np.maximum(lengths[1:], lengths[:-1] + (others == line)))
+        with_line = np.maximum(lengths[1:], lengths[:-1] + (others == line))
+        lengths[1:] = np.maximum.accumulate(with_line)
     return lengths
 
 
@@ -41,7 +45,7 @@ def _equal_start(lines: np.ndarray, others: np.ndarray) -> int:
 
 
 def common_subsequence(lines: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The places in `lines` of a longest common subsequence, in linear memory (Hirschberg, 1975)."""
+    """The places in `lines` of a longest common subsequence, by Hirschberg's linear-space method."""
     places = np.flatnonzero(np.isin(lines, others))
     if len(places) <= 1:
         return places
@@ -54,7 +58,7 @@ def common_subsequence(lines: np.ndarray, others: np.ndarray) -> np.ndarray:
     cut = np.argmax(before + _prefix_lengths(lines[half:][::-1], others[::-1])[::-1])
     first = head + common_subsequence(lines[:half], others[:cut])
     second = head + half + common_subsequence(lines[half:], others[cut:])
-    return np.concatenate([places[:head], places[first], places[second], places[len(places) - tail :]])
+    return places[np.concatenate([np.arange(head), first, second, np.arange(-tail, 0)])]
 
 
 def _line_hash(line: str) -> int:
@@ -62,21 +66,26 @@ def _line_hash(line: str) -> int:
 
 
 def _sketches(pages: DataFrame) -> DataFrame:
-    """Each page's lines as hashes, and the places of those that markup leaves `undecided`."""
+    """Each page's line hashes and lengths, and the places that its markup leaves `undecided`."""
+
+    def describe(path: str, html: str) -> tuple:
+        page = outline(html)
+        sketch = path, _line_hash(page.title or path), list(map(_line_hash, page.lines))
+        undecided = [place for place, kept in enumerate(page.verdicts) if kept is None]
+        return sketch, list(map(len, page.lines)), undecided
 
-    def sketch(batch: pa.RecordBatch) -> list:
-        sketches, undecided = [], []
-        for path, page in zip(batch["path"].to_pylist(), map(outline, batch["html"].to_pylist())):
-            longest = max(page.lines, key=len, default="")
-            hashes = list(map(_line_hash, page.lines))
-            sketches.append((path, _line_hash(page.title), _line_hash(longest), hashes))
-            undecided.append([place for place, kept in enumerate(page.verdicts) if kept is None])
-        return [batch["page"], batch["host"], batch["path"], sketches, undecided]
+    def describe_all(batch: pa.RecordBatch) -> list:
+        described = map(describe, batch["path"].to_pylist(), batch["html"].to_pylist())
+        return [batch["page"], batch["host"], batch["path"], *zip(*described)]
 
     host, path = (F.regexp_extract(readable("url"), _URL, group) for group in (1, 2))
     located = pages.select("page", F.lower(host).alias("host"), path.alias("path"), "html")
-    schema = f"page bigint, host string, path string, sketch {_SKETCH}, undecided array<int>"
-    return map_batches(located.where(F.col("host") != ""), sketch, schema)
+    return map_batches(
+        located.where(F.col("host") != ""),
+        describe_all,
+        f"page bigint, host string, path string, sketch {_SKETCH}, lengths array<int>, "
+        "undecided array<int>",
+    )
 
 
 def _neighbours(sketches: DataFrame) -> DataFrame:
@@ -85,8 +94,9 @@ def _neighbours(sketches: DataFrame) -> DataFrame:
     def one_per_path(rows: DataFrame) -> DataFrame:
         return rows.groupBy("host", "path").agg(F.max("sketch").alias("sketch"))
 
+    located = sketches.select("host", "path", "sketch")
     return (
-        OrderedGroups.of(sketches.select("host", "path", "sketch"), ["host"], ["path"], one_per_path)
+        OrderedGroups.of(located, ["host"], ["path"], one_per_path)
         .with_previous("previous", F.col("sketch"))
         .with_next("next", F.col("sketch"))
         .rows()
@@ -94,29 +104,27 @@ def _neighbours(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _shared_lines(page: dict, neighbours: list[dict]) -> np.ndarray:
+def _shared_lines(page: dict, lengths: list[int], neighbours: list[dict]) -> np.ndarray:
     """The lines shared with the nearest neighbour that is not a copy of the same article."""
 
     def distance(neighbour: dict) -> int:
         return -len(commonprefix([page["path"], neighbour["path"]]))
 
     for neighbour in sorted(neighbours, key=distance):
-        if neighbour["lines"] and any(page[part] != neighbour[part] for part in ("title", "longest")):
-            shared = common_subsequence(np.array(page["lines"]), np.array(neighbour["lines"]))
-            if len(shared) < len(page["lines"]):
-                return shared
-    return np.array([], np.int64)
+        shared = common_subsequence(np.int64(page["lines"]), np.int64(neighbour["lines"]))
+        copy_share = _COPY_SHARE if page["title"] == neighbour["title"] else 1
+        if neighbour["lines"] and np.take(lengths, shared).sum() < copy_share * sum(lengths):
+            return shared
+    return np.int64([])
 
 
 def _template_lines(pages: DataFrame) -> DataFrame:
     """The places of the lines to delete, as `template`, for each distinct page that has any."""
 
     def difference(batch: pa.RecordBatch) -> list:
-        deleted = [
-            np.intersect1d(_shared_lines(row["sketch"], row["neighbours"]), row["undecided"])
-            for row in batch.to_pylist()
-        ]
-        return [batch["page"], deleted]
+        rows = batch.to_pydict()
+        shared = map(_shared_lines, rows["sketch"], rows["lengths"], rows["neighbours"])
+        return [batch["page"], list(map(np.intersect1d, shared, rows["undecided"]))]
 
     sketches = stored(_sketches(pages))
     open_pages = sketches.where(F.size("undecided") > 0).distinct()

@@ -23,10 +23,13 @@ from logloom.llm.batches import map_batches, map_column, stored, to_lists
 from logloom.llm.components import least_reachable
 from logloom.llm.documents import doc_id, packed, readable, texts
 from logloom.llm.words import Characters, distinct_per_row, hash_spans, is_visible, ranges, row_keys
+from logloom.operators.flatten import with_parsed
 from logloom.operators.skew import lookup, spread
 
 _SPACE = re.compile(r"\s*")
 
+_Span = tuple[int, int]
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -80,7 +83,8 @@ class _Passages:
         seed_words = self._rules.min_words // 3 + 1
         starts = np.arange(len(self.words.hashes) - seed_words + 1)
         seeds = hash_spans(self.words.hashes, starts, starts + seed_words)
-        return firsts, hashes, _sliding_minimum(seeds, self._rules.min_words - seed_words + 1)[firsts]
+        least = _sliding_minimum(seeds, self._rules.min_words - seed_words + 1)
+        return firsts, hashes, least[firsts]
 
 
 def _sketches(rows: DataFrame, rules: Rules) -> DataFrame:
@@ -106,13 +110,14 @@ def _sketches(rows: DataFrame, rules: Rules) -> DataFrame:
 
 def _shared(holdings: DataFrame) -> DataFrame:
     """The rows of `(doc_id, hash)` whose hash other documents hold too, with its `first` holder."""
-    holders = holdings.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    ends = F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
+    holders = holdings.groupBy("hash").agg(*ends)
     repeated = stored(holders.where(F.col("first") < F.col("last")).drop("last"))
     return lookup(holdings, repeated, ["hash"], "inner")
 
 
 def _per_document(marked: DataFrame) -> DataFrame:
-    """The hashes of each `doc_id` as `marks`. No document has more of them than twice its words."""
+    """The hashes of each `doc_id` as `marks`. A document has fewer of them than twice its words."""
     return stored(marked.groupBy("doc_id").agg(F.collect_set("hash").alias("marks")))
 
 
@@ -130,8 +135,8 @@ def _details(rows: DataFrame, suspects: DataFrame, rules: Rules) -> DataFrame:
         numbers, shingles = distinct_per_row(np.arange(len(counts)).repeat(counts), shingles)
         fields = [passages.paragraphs[chosen], to_lists(shingles, numbers, len(counts))]
         sets = pa.StructArray.from_arrays(fields, ["item", "shingles"])
-        by_row = to_lists(hashes, owners, len(batch)), to_lists(sets, passages.rows[chosen], len(batch))
-        return [batch["doc_id"], *by_row]
+        windows = to_lists(hashes, owners, len(batch))
+        return [batch["doc_id"], windows, to_lists(sets, passages.rows[chosen], len(batch))]
 
     shingle_set = "struct<item: bigint, shingles: array<bigint>>"
     schema = f"doc_id bigint, windows array<bigint>, sets array<{shingle_set}>"
@@ -152,20 +157,22 @@ def _removals(documents: DataFrame, rules: Rules) -> DataFrame:
     sets = stored(details.select(F.inline("sets")).distinct())
     links = minhash.verified_links(buckets, sets, rules.similarity)
     clusters = least_reachable(paragraphs, links, "item", "first")
-    clustered = lookup(held.drop("bands"), clusters, ["item"], "inner").withColumnRenamed("item", "hash")
+    clustered = lookup(held.drop("bands"), clusters, ["item"], "inner")
     repeated = _shared(details.select("doc_id", F.explode("windows").alias("hash")))
-    return _per_document(clustered.unionByName(repeated).where(F.col("first") < F.col("doc_id")))
+    marked = clustered.withColumnRenamed("item", "hash").unionByName(repeated)
+    return _per_document(marked.where(F.col("first") < F.col("doc_id")))
 
 
-def _spans(batch_texts: list[str], marks: pa.ListArray, rules: Rules) -> list[list[tuple[int, int]]]:
+def _spans(batch_texts: list[str], marks: pa.ListArray, rules: Rules) -> list[list[_Span]]:
     """For each text, the longest stretches of words in marked paragraphs and windows."""
     passages = _Passages(batch_texts, rules)
     words = passages.words
     firsts, hashes = words.runs(rules.min_words)
     firsts = firsts[_listed(marks, words.rows[firsts], hashes)]
     chosen = _listed(marks, passages.rows, passages.paragraphs)
-    starts = np.sort(np.append(firsts, passages.firsts[chosen]))
-    ends = np.sort(np.append(firsts + rules.min_words, (passages.firsts + passages.lengths)[chosen]))
+    starts = np.append(firsts, passages.firsts[chosen])
+    lengths = np.append(np.full_like(firsts, rules.min_words), passages.lengths[chosen])
+    starts, ends = np.sort(starts), np.sort(starts + lengths)
     opens = (starts > np.roll(ends, 1)) | (np.diff(words.rows[starts], prepend=-1) != 0)
     spans = [[] for _ in batch_texts]
     for first, end in zip(starts[opens], ends[np.roll(opens, -1)]):
@@ -173,7 +180,7 @@ def _spans(batch_texts: list[str], marks: pa.ListArray, rules: Rules) -> list[li
     return spans
 
 
-def _without(text: str, spans: list[tuple[int, int]]) -> str:
+def _without(text: str, spans: list[_Span]) -> str:
     """Close each gap with a line break if it held or touched one, and with a space otherwise."""
     kept, position = [], 0
     for start, end in spans:
@@ -193,10 +200,11 @@ def _cleaned(documents: DataFrame, rules: Rules) -> DataFrame:
         found = zip(batch_texts, _spans(batch_texts, marks, rules))
         return [(_without(text, spans) if spans else None, spans) for text, spans in found]
 
-    rows = lookup(packed(spread(documents), doc_id=doc_id()), _removals(documents, rules), ["doc_id"])
+    removals = _removals(documents, rules)
+    rows = lookup(packed(spread(documents), doc_id=doc_id()), removals, ["doc_id"])
     marked_text = F.when(F.col("marks").isNotNull(), readable("row.text"))
     result = "struct<text: string, removed: array<struct<start: bigint, end: bigint>>>"
-    return rows.select("row", map_column(rows, clean, result, marked_text, "marks").alias("result"))
+    return with_parsed(rows, "result", map_column(rows, clean, result, marked_text, "marks"))
 
 
 def remove_repeats(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -207,13 +215,24 @@ def remove_repeats(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
     holds it; rows that share an id are parts of one document. Null and empty texts, and rows with
     a null id, stay as they are. Texts of any length are compared whole. Other columns are ignored.
     """
-    return _cleaned(documents, rules).selectExpr(
-        "CAST(row.doc_id AS bigint) doc_id", "coalesce(result.text, row.text) text", "result.removed"
+    return _cleaned(documents, rules).select(
+        F.col("row.doc_id").cast("bigint").alias("doc_id"),
+        F.coalesce("result.text", "row.text").alias("text"),
+        "result.removed",
     )
 
 
-def drop_repeated_passages(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """The rows with all their columns after `remove_repeats`, less those of which nothing is left."""
-    kept = _cleaned(documents, rules).where(~F.col("result.text").eqNullSafe(""))
-    shortened = F.col("row").withField("text", F.coalesce("result.text", "row.text"))
-    return kept.select(shortened.alias("row")).select("row.*")
+def drop_repeated_passages(
+    documents: DataFrame, rules: Rules = Rules(), length_column: str = "n_chars"
+) -> DataFrame:
+    """The rows with all their columns after `remove_repeats`, less those that it has emptied.
+
+    If there is a `length_column`, it is counted anew for the texts that were shortened.
+    """
+    row, text = F.col("row"), F.col("result.text")
+    shortened = row.withField("text", text)
+    if length_column in documents.columns:
+        length = F.length(text).cast(documents.schema[length_column].dataType)
+        shortened = shortened.withField(length_column, length)
+    kept = _cleaned(documents, rules).where(~text.eqNullSafe(""))
+    return kept.select(F.nvl2(text, shortened, row).alias("row")).select("row.*")
