@@ -65,7 +65,8 @@ class Ranks:
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
         """The ids of each pre-token, as the bytes of 32-bit integers."""
         raw = [piece.encode() for piece in pieces]
-        short = [piece for piece in raw if len(piece) <= _LOCKSTEP_BYTES and piece not in self._ranks]
+        unknown = (piece for piece in raw if piece not in self._ranks)
+        short = [piece for piece in unknown if len(piece) <= _LOCKSTEP_BYTES]
         merged = dict(zip(short, self._merge_in_lockstep(short), strict=True))
         return [merged.get(piece) or np.int32(self._merge_alone(piece)).tobytes() for piece in raw]
 
@@ -174,7 +175,8 @@ def _encode_column(
         cache = PieceCache(ranks.encode_pieces)
         for batch in batches:
             encoded = cache.translate([pieces_of(value) for value in batch[column].to_pylist()])
-            yield [batch["doc_id"], batch["copies"], [np.frombuffer(ids, np.int32) for ids in encoded]]
+            token_ids = [np.frombuffer(ids, np.int32) for ids in encoded]
+            yield [batch["doc_id"], batch["copies"], token_ids]
 
     return map_tasks(rows, run, "doc_id bigint, copies bigint, token_ids array<int>")
 

@@ -124,9 +124,10 @@ def _seeds(rows: DataFrame, items: DataFrame, rules: Rules) -> DataFrame:
     def surroundings(batch: pa.RecordBatch) -> list:
         words = _words(batch["text"])
         firsts, found = known.hits(words, rules.seed_words)
-        low, high = (np.searchsorted(words.rows, words.rows[firsts], side) for side in ("left", "right"))
-        ends = np.minimum(firsts + rules.seed_words + _CONTEXT_WORDS, high)
-        return [found, hash_spans(words.hashes, np.maximum(firsts - _CONTEXT_WORDS, low), ends)]
+        origins, owners = words.origins(len(batch)), words.rows[firsts]
+        starts = np.maximum(firsts - _CONTEXT_WORDS, origins[owners])
+        ends = np.minimum(firsts + rules.seed_words + _CONTEXT_WORDS, origins[owners + 1])
+        return [found, hash_spans(words.hashes, starts, ends)]
 
     in_corpus = map_batches(rows.select("text"), surroundings, "gram bigint, context bigint")
     counts = (
@@ -136,24 +137,25 @@ def _seeds(rows: DataFrame, items: DataFrame, rules: Rules) -> DataFrame:
         .selectExpr("gram", "contexts + items AS frequency")
     )
     nearby = Window.partitionBy("item", F.floor(F.col("place") / F.col("stretch")))
-    limit = F.greatest(F.min("frequency").over(nearby), F.lit(_RARE_COUNT + _RARE_SHARE * rows.count()))
-    rated = lookup(grams, stored(counts), ["gram"], "inner").withColumn("limit", limit)
-    return stored(rated.where(F.col("frequency") <= F.col("limit")).select("gram", "item").distinct())
+    rare = F.lit(_RARE_COUNT + _RARE_SHARE * rows.count())
+    is_seed = F.col("frequency") <= F.greatest(F.min("frequency").over(nearby), rare)
+    rated = lookup(grams, stored(counts), ["gram"], "inner").withColumn("is_seed", is_seed)
+    return stored(rated.where("is_seed").select("gram", "item").distinct())
 
 
 def _seeded_passages(rows: DataFrame, seeds: DataFrame, rules: Rules) -> DataFrame:
-    """The passages that hold enough seeds. Neighbours overlap by half, which is twice a full leak."""
+    """The passages that hold enough seeds. Neighbours overlap by twice a full leak's length."""
     known, stride = _BloomFilter.of(seeds), 2 * rules.full_words
 
     def cut(batch: pa.RecordBatch) -> list:
-        words, grams_by_passage = _words(batch["text"]), defaultdict(list)
+        words, by_passage = _words(batch["text"]), defaultdict(list)
         firsts, grams = known.hits(words, rules.seed_words)
-        origins = np.searchsorted(words.rows, np.arange(len(batch) + 1))
+        origins = words.origins(len(batch))
         offsets = firsts - origins[words.rows[firsts]]
         for first, offset, gram in zip(firsts.tolist(), offsets.tolist(), grams.tolist()):
             for back in range(offset % stride, min(offset + 1, 2 * stride), stride):
-                grams_by_passage[first - back].append(gram)
-        seeded = {first: held for first, held in grams_by_passage.items() if len(held) >= _LEAST_SEEDS}
+                by_passage[first - back].append(gram)
+        seeded = {first: held for first, held in by_passage.items() if len(held) >= _LEAST_SEEDS}
         firsts = np.fromiter(seeded, np.int64)
         owners, starts = words.rows[firsts], words.starts[firsts]
         ends = words.ends[np.minimum(firsts + 2 * stride, origins[owners + 1]) - 1]
@@ -172,14 +174,14 @@ def _alignments(candidates: DataFrame, rules: Rules) -> DataFrame:
 
     def measure(batch: pa.RecordBatch) -> list:
         words = _words(batch["text"])
-        origins = np.searchsorted(words.rows, np.arange(len(batch)))
+        origins = words.origins(len(batch))[:-1]
         pairs = zip(from_lists(batch["words"]), np.split(words.hashes, origins[1:]))
         scores, firsts, ends = np.transpose([align(item, passage) for item, passage in pairs])
         full = np.minimum(batch["words"].value_lengths().to_numpy(), rules.full_words) * _MATCH
         span = words.starts[origins + firsts], words.ends[origins + ends - 1]
         return [batch["passage"], batch["item"], scores, np.minimum(scores / full, 1), *span]
 
-    schema = "passage bigint, item bigint, score bigint, similarity double, start bigint, end bigint"
+    schema = "passage bigint, item bigint, score int, similarity double, start bigint, end bigint"
     return map_batches(candidates, measure, schema).where(
         (F.col("similarity") >= rules.similarity) & (F.col("score") >= _MATCH * rules.min_words)
     )

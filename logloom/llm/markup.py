@@ -48,10 +48,10 @@ _ENDED_BY = {
 
 # Words in a class, id or role that name page furniture, and first words that only describe a state.
 _FURNITURE_NAMES = set(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related share sharing sidebar sponsor "
-    "sponsored subscribe".split()
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies footer masthead menu modal nav "
+    "navbar navigation newsletter notice pagination popup promo related share sharing sidebar "
+    "sponsor sponsored subscribe".split()
 )
 _STATE_PREFIXES = {"category", "has", "no", "tag", "with", "without"}
 
@@ -61,7 +61,7 @@ _PAGE, _MAIN, _ARTICLE, _ARTICLE_HEADER, _ASIDE = range(5)
 
 @dataclass(frozen=True)
 class Outline:
-    """A page's title and lines. Each line's verdict is keep, drop, or None if markup cannot tell."""
+    """A page's title and lines. A verdict says to keep or drop a line, or is None for neither."""
 
     title: str
     lines: list[str]
@@ -136,7 +136,7 @@ def _verdict(region: int, block: str, only_links: bool, content: int) -> bool |
 
 
 def _blocks(page: str) -> Iterator[tuple[str, int, str, bool]]:
-    """The text of each block outside the furniture: with its region, tag, and if it is all links."""
+    """Each block outside the furniture: its text, region and tag, and if it is only links."""
     elements, parts, place, only_links, position = _OpenElements(), [], None, True, 0
     for markup in chain(_MARKUP.finditer(page), [None]):
         start, end = markup.span() if markup else (len(page), len(page))

@@ -76,7 +76,8 @@ def _similar_pairs(sets: list[np.ndarray], similarity: float) -> np.ndarray:
         holds = np.zeros((len(sets), columns.max() + 1), np.float32)
         holds[rows[parts == part], columns[parts == part]] = 1
         common += holds @ holds.T
-    return np.stack(np.nonzero(np.triu(common / (sizes + sizes[:, None] - common) >= similarity, 1)))
+    is_similar = common / (sizes + sizes[:, None] - common) >= similarity
+    return np.argwhere(np.triu(is_similar, 1)).T
 
 
 def _links_in_tiles(members: DataFrame, similarity: float, tile_members: int) -> DataFrame:
@@ -87,6 +88,7 @@ def _links_in_tiles(members: DataFrame, similarity: float, tile_members: int) ->
     """
     weight = (1 + F.size("shingles") / _SHINGLES_PER_MEMBER) / tile_members
     loose, blocks = F.col("loose"), F.col("blocks")
+    kept_apart = F.ceil(loose) + F.ceil(blocks - loose)
     layouts = (
         members.groupBy("bucket")
         .agg(F.sum(F.when(~F.col("linked"), weight)).alias("loose"), F.sum(weight).alias("blocks"))
@@ -94,7 +96,7 @@ def _links_in_tiles(members: DataFrame, similarity: float, tile_members: int) ->
         .select(
             "bucket",
             F.ceil(loose).alias("loose"),
-            F.when(blocks <= 1, 1).otherwise(F.ceil(loose) + F.ceil(blocks - loose)).alias("blocks"),
+            F.when(blocks <= 1, 1).otherwise(kept_apart).alias("blocks"),
         )
     )
     is_loose = ~F.col("linked") | (blocks == loose)

@@ -15,7 +15,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from logloom.llm.batches import map_batches, stored, to_lists
@@ -97,7 +97,7 @@ class Pivots:
     def fit(cls, sample: np.ndarray, count: int, prefix_length: int) -> Self:
         """Take pivots from a sample, skipping near copies. Random directions fill any shortfall."""
         sample, random = _directions(sample), np.random.default_rng(0)
-        is_new = [(sample[:row] @ sample[row] < _PARALLEL_COSINE).all() for row in range(len(sample))]
+        is_new = [(sample[:row] @ own < _PARALLEL_COSINE).all() for row, own in enumerate(sample)]
         spare = _directions(random.normal(size=(count, sample.shape[1])))
         directions = np.vstack([sample[is_new], spare])[:count]
 
@@ -123,7 +123,8 @@ class Pivots:
             _matrix(queries["vector"], width),
             _matrix(queries["prefix"], self.prefix_length),
         ):
-            chosen = _greatest(self.expected_cosines[files.footrule(prefix)] * norms, candidates + 1)
+            expected_products = self.expected_cosines[files.footrule(prefix)] * norms
+            chosen = _greatest(expected_products, candidates + 1)
             chosen = chosen[ids[chosen] != query_id]
             scores = (vectors[chosen] * vector).sum(axis=1)
             for place in _greatest(scores, count):
@@ -180,12 +181,15 @@ def build_index(
     return PermutationIndex(_with_prefixes(spread(vectors), pivots), pivots)
 
 
-def _own_part(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
+def _dealt_out(rows: DataFrame, own: str, every: str, parts: dict[str, int]) -> GroupedData:
+    """Give each row one part of the kind `own`, and repeat it for all parts of the other kind."""
+    one = F.pmod(F.xxhash64("vec_id"), F.lit(parts[own])).cast("int").alias(own)
+    each = F.explode(F.sequence(F.lit(0), F.lit(parts[every] - 1))).alias(every)
+    return rows.select("*", one, each).groupBy("shard", "block")
 
 
-def _every_part(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+def _by_id(table: pa.Table) -> pa.RecordBatch:
+    return table.sort_by("vec_id").combine_chunks().to_batches()[0]
 
 
 def search(
@@ -204,12 +208,13 @@ def search(
     lengths. More candidates give higher recall. An empty index or no queries give no rows.
     """
     spark, pivots = queries.sparkSession, index.pivots
+    cores = spark.sparkContext.defaultParallelism
 
     def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
         found = []
         if block.num_rows and shard.num_rows:
-            sides = (side.sort_by("vec_id").combine_chunks().to_batches()[0] for side in (block, shard))
-            found = list(pivots.best_matches(*sides, count, max(count, candidates)))
+            reranked = max(count, candidates)
+            found = list(pivots.best_matches(_by_id(block), _by_id(shard), count, reranked))
         rows = np.array(found, [("query_id", "i8"), ("vec_id", "i8"), ("score", "f8")])
         return pa.table({name: rows[name] for name in rows.dtype.names})
 
@@ -218,14 +223,12 @@ def search(
     else:
         asked = _with_prefixes(_usable(queries), pivots)
         shards, asked_count = math.ceil(index.rows.count() / shard_rows), asked.count()
-        for_every_core = min(2 * spark.sparkContext.defaultParallelism // shards, asked_count // _LEAST_BLOCK)
-        blocks = max(1, math.ceil(asked_count / block_rows), for_every_core)
-        by_block = asked.withColumn("block", _own_part(blocks)).withColumn("shard", _every_part(shards))
-        by_shard = index.rows.withColumn("shard", _own_part(shards))
-        by_shard = by_shard.withColumn("block", _every_part(blocks))
+        to_fill_cores = min(2 * cores // shards, asked_count // _LEAST_BLOCK)
+        blocks = max(1, math.ceil(asked_count / block_rows), to_fill_cores)
+        parts = {"shard": shards, "block": blocks}
         found = (
-            by_block.groupBy("shard", "block")
-            .cogroup(by_shard.groupBy("shard", "block"))
+            _dealt_out(asked, "block", "shard", parts)
+            .cogroup(_dealt_out(index.rows, "shard", "block", parts))
             .applyInArrow(search_shard, _FOUND_SCHEMA)
         )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

@@ -45,7 +45,7 @@ def _equal_start(lines: np.ndarray, others: np.ndarray) -> int:
 
 
 def common_subsequence(lines: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The places in `lines` of a longest common subsequence, by Hirschberg's linear-space method."""
+    """The places in `lines` of a longest common subsequence, in linear space (Hirschberg)."""
     places = np.flatnonzero(np.isin(lines, others))
     if len(places) <= 1:
         return places

@@ -39,8 +39,8 @@ def _in_fold(fold: int, of: int) -> Column:
 
 
 def _with_decision(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
-    predicted = (F.col("score") >= threshold).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def byte_pair_round_trip(
@@ -49,10 +49,11 @@ def byte_pair_round_trip(
     """Encode and decode every document; give its token count and digests of both results."""
     ranks = byte_pairs.Ranks.read(tokenizer_file(BYTE_PAIR_RANKS, tokenizer_dir))
     encoded = byte_pairs.encode(read_table(spark, data_dir, "documents"), ranks)
+    decimal_ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return byte_pairs.decode(encoded, ranks).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(decimal_ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -1,7 +1,7 @@
 """Near-duplicate documents by SimHash.
 
 Two fingerprints that differ in at most k bits agree on all but k of their blocks. So every choice
-of all but k blocks is a join key, and a close pair shares at least one of them (Manku et al., 2007).
+of all but k blocks is a join key, and a close pair shares one of them (Manku et al., 2007).
 A bucket too crowded to join is split by the same argument, applied to the bits outside its key.
 """
 

@@ -42,11 +42,11 @@ class _Lattice:
     def __init__(self, model: bytes):
         tokenizer = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(tokenizer.get_piece_size())
-        reserved = tokenizer.is_control, tokenizer.is_unknown, tokenizer.is_unused, tokenizer.is_byte
+        special = tokenizer.is_control, tokenizer.is_unknown, tokenizer.is_unused, tokenizer.is_byte
         scores = {
             tokenizer.id_to_piece(piece_id): tokenizer.get_score(piece_id)
             for piece_id in ids
-            if not any(test(piece_id) for test in reserved)
+            if not any(test(piece_id) for test in special)
         }
         pieces = sorted(scores, key=len)
         self.words = _WORD if all(map(_WORD.fullmatch, pieces)) else _WHOLE_TEXT

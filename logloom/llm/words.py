@@ -64,6 +64,10 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
 
+    def origins(self, row_count: int) -> np.ndarray:
+        """The number of each row's first word, followed by the number of all words."""
+        return np.searchsorted(self.rows, np.arange(row_count + 1))
+
     def runs(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the hash of every run of `length` words inside one row."""
         last_rows = self.rows[length - 1 :]

@@ -3,7 +3,6 @@
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from logloom.llm import languages, quality, queries, recurrent, toxicity
 from logloom.llm.training import binary_labels, sample_per_label
@@ -100,7 +99,7 @@ def test_padding_changes_no_probability():
 
 def test_the_discriminant_is_the_ratio_of_two_gaussians(spark):
     random, width = np.random.default_rng(7), len(quality.STATISTICS)
-    classes = [random.normal(size=(count, width)) @ random.random((width, width)) for count in (40, 60)]
+    classes = [random.normal(size=(n, width)) @ random.random((width, width)) for n in (40, 60)]
     points = np.vstack(classes)
     schema = "doc_id bigint, statistics array<double>"
     labels = spark.range(100).selectExpr("id AS doc_id", "int(id >= 40) AS quality")
@@ -119,7 +118,7 @@ def test_the_discriminant_is_the_ratio_of_two_gaussians(spark):
 
 def test_training_rows_are_bounded_and_free_of_conflicts(spark):
     rows = spark.range(5_000).selectExpr("id", "int(id < 3) AS label")
-    assert_same_rows(sample_per_label(rows, 50).groupBy("label").agg(F.count("*")), [(0, 50), (1, 3)])
+    assert_same_rows(sample_per_label(rows, 50).groupBy("label").count(), [(0, 50), (1, 3)])
     marks = [(1, 1), (1, 1), (2, 0), (2, 1), (3, None), (3, 0), (4, 2), (None, 1)]
     labels = binary_labels(local_frame(spark, marks, "doc_id int, toxic int"), "toxic")
     assert_same_rows(labels, [(1, 1), (3, 0)])

@@ -49,5 +49,5 @@ def test_verbatim_and_edited_copies_are_found(spark):
     verbatim = [(doc_id, 1, 1.0) for doc_id in (0, None, *range(5, 65))]
     others = [(1, 1, best_score(item, reworded) / 80), (2, 2, 1.0), (2, None, 1.0)]
     assert_same_rows([row[:3] for row in leaks], verbatim + others)
-    spans = {row.doc_id: bodies[row.doc_id][row.start : row.end] for row in leaks if row[0] in (0, 1)}
+    spans = {n: bodies[n][start:end] for n, _, _, start, end in leaks if n in (0, 1)}
     assert spans == {0: ", ".join(item).upper(), 1: text(reworded)}

@@ -22,13 +22,13 @@ def kept_lines(html):
     ("html", "lines"),
     [
         ("<p>a <b>b</b>c\n d<br>e<p>f &amp;lt; &#x41;&nbsp;g", ["a bc d e", "f &lt; A g"]),
-        ('<script>x="</p>"</script><style>p{}</style><!-- <p>no --><p title="a>b">1 < 2', ["1 < 2"]),
+        ('<script>"</p>"</script><style>p{}</style><!-- <p>no --><p title="a>b">1 < 2', ["1 < 2"]),
         ("<TITLE>no</TITLE><NAV><UL><LI>no</NAV>yes<footer>no", ["yes"]),
         ('<div class="has-sidebar"><div id="mainNav">no</div><p class="lead">yes</div>', ["yes"]),
-        ("no<article><header><h1>a</h1>by</header>b<form>no</form><aside>no</aside></article>", ["a", "b"]),
+        ("no<article><header><h1>a</h1>no</header>b<form>no</form><aside>no</article>", ["a", "b"]),
         ('<article><p>a</article><div id="comments"><article><p>no</article></div>', ["a"]),
         ("<form><header>no</header><main><p>a</main></form>", ["a"]),
-        ('<div><a href="/">no</a> | <a>no</a></div><p>see <a>a</a><p hidden>no<p>b', ["see a", "b"]),
+        ("<div><a>no</a> | <a>no</a></div><p>see <a>a</a><p hidden>no<p>b", ["see a", "b"]),
         ('<ul><li class="ad">no<li>a</ul></div></p><svg/>b<p><a href="cut', ["a", "b"]),
         ("<p>&#" + "9" * 5_000 + ";" + "<b>" * 50_000 + "<" * 50_000, ["\ufffd" + "<" * 50_000]),
     ],
@@ -68,7 +68,7 @@ def test_lines_shared_with_the_nearest_url_are_deleted(spark, request, split_hos
     long_lines = [f"line {number}" for number in range(30_000)]
     cases = [
         *[(f"http://a.test/news/{n}", templated("news", f"N{n}"), f"N{n}") for n in range(30)],
-        *[("https://A.test:8/shop/1#x", templated("shop", "S1", "Menu of shop"), "S1\n\nMenu of shop")] * 2,
+        *[("https://A.test:8/shop/1#x", templated("shop", "S", "Imprint"), "S\n\nImprint")] * 2,
         ("http://a.test/shop/2", templated("shop", *long_lines), "\n\n".join(long_lines)),
         ("http://alone.test/", templated("news", "X"), "Menu of news\n\nX\n\nImprint"),
         *[(f"http://copies.test/{n}", "<p>The same story", "The same story") for n in range(2)],

@@ -70,7 +70,7 @@ def test_the_tuned_bands_find_sets_at_the_threshold():
     banding, random = minhash.Banding.tuned(0.8), np.random.default_rng(1)
     shingles = random.integers(-(2**63), 2**63 - 1, (3_000, 100))
     sizes = np.full(3_000, 90)
-    left, right = (banding.keys(part.ravel(), sizes) for part in (shingles[:, :90], shingles[:, 10:]))
+    left, right = (banding.keys(shingles[:, n : n + 90].ravel(), sizes) for n in (0, 10))
     assert (left == right).any(axis=1).mean() >= 0.997
     assert not (left == np.roll(right, 1, axis=0)).any()
 
@@ -80,13 +80,15 @@ def test_a_large_bucket_loses_no_link_among_members_unlike_its_leader(spark):
     starts = chance.sample(range(150), 80)
     sets = {item: frozenset(range(start, start + 18)) for item, start in enumerate(starts)}
     members = [(item, 7, len(sets), 0) for item in sets]
+    listed = [(item, list(shingles)) for item, shingles in sets.items()]
     links = minhash.verified_links(
         local_frame(spark, members, "item bigint, bucket bigint, size bigint, leader bigint"),
-        local_frame(spark, [(n, list(s)) for n, s in sets.items()], "item long, shingles array<long>"),
+        local_frame(spark, listed, "item bigint, shingles array<bigint>"),
         similarity=0.8,
         tile_members=16,
     )
     found = {frozenset(link) for link in links.collect()}
     expected = components(sets, lambda a, b: jaccard(sets[a], sets[b]) >= 0.8)
     assert 5 < len(expected) < 40
-    assert_same_rows(map(sorted, components(sets, lambda *pair: set(pair) in found)), map(sorted, expected))
+    connected = components(sets, lambda *pair: set(pair) in found)
+    assert_same_rows(map(sorted, connected), map(sorted, expected))

@@ -18,7 +18,7 @@ from logloom.session import local_frame
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import ODD_DOCUMENTS, documents_of, prose, text
 
-FRAGMENTS = ["'ll", "'s", "'", "l", "a", " ", "  ", "\n", "\x1c", "\x85", "7", "é", "😀", "▁", "!", "the"]
+FRAGMENTS = ["'ll", "'s", "  ", "the", *"'la \n\x1c\x857é😀▁!"]
 
 LONG_DOCUMENTS = [(-7, text(prose(1, 12_000))), (-8, "ab" * 9_000 + " " * 3_000 + "<|endoftext|>")]
 
