@@ -1,4 +1,4 @@
-"""Column functions. All of them are built from Spark's own expressions and run in the JVM."""
+"""Column functions. Those exported here are Spark's own expressions and run in the JVM."""
 
 from logloom.functions.hashes import sha256_hex, type_bucket
 from logloom.functions.moments import parse_moment

@@ -2,10 +2,12 @@
 
 import hashlib
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logloom.functions.sql_text import bind, literal
 from logloom.model import VIEW_COLUMNS
 
 VIEW_PREFIX = "current_"
@@ -24,27 +26,40 @@ def view_name(entity_type: str) -> str:
     return f"{VIEW_PREFIX}{stem}__{hashlib.sha256(entity_type.encode()).hexdigest()[:12]}"
 
 
-def _caseless(name: Column) -> Column:
+def _caseless_sql(name: str) -> str:
     """A form in which names that Spark would take for the same column are equal."""
-    return F.lower(F.upper(F.translate(name, "İ", "i")))
+    return f"lower(upper(translate({name}, 'İ', 'i')))"
 
 
-def _with_next_name(names: Column, key: Column) -> Column:
-    wanted = F.when(_caseless(key).isin(*VIEW_COLUMNS), F.concat(F.lit("entity_"), key))
-    wanted = wanted.otherwise(key)
-    taken = F.transform(names, _caseless)
-    numbered = F.transform(
-        F.sequence(F.lit(2), F.size(names) + 2), lambda n: F.concat_ws("_", wanted, n)
-    )
-    first_free = F.filter(numbered, lambda name: ~F.array_contains(taken, _caseless(name)))[0]
-    clashes = F.array_contains(taken, _caseless(wanted))
-    return F.array_append(names, F.when(clashes, first_free).otherwise(wanted))
+def _contested_sql(wanted: str) -> str:
+    """The places of the names that equal another but for case and numeric suffixes."""
+    stem = rf"regexp_replace({_caseless_sql('name')}, r'(_\d++)++\z', '')"
+    stems = f"transform({wanted}, name -> {stem})"
+    twice = "array_distinct(filter(sorted, (stem, i) -> stem = get(sorted, i - 1)))"
+    repeated = bind("sorted", "sort_array(stems)", twice)
+    places = "array_compact(transform(stems, (stem, i) -> if(array_contains(seen, stem), i, NULL)))"
+    return bind("stems", stems, bind("seen", repeated, places))
 
 
-def column_names(json_keys: Column | str) -> Column:
-    """The view column names for an array of payload keys.
+def _suffixes_sql(names: str) -> str:
+    """For each name in turn, the first suffix that makes it differ from all before it."""
+    numbered = "transform(sequence(2, size(taken) + 2), n -> concat(name, '_', n))"
+    free = f"if(array_contains(taken, name), array_except({numbered}, taken)[0], name)"
+    start = "CAST(array() AS array<string>)"
+    given = f"aggregate(folded, {start}, (taken, name) -> concat(taken, array({free})))"
+    suffixes = f"zip_with(folded, {given}, (name, whole) -> substring(whole, length(name) + 1))"
+    return bind("folded", f"transform({names}, name -> {_caseless_sql('name')})", suffixes)
 
-    A key that clashes with a fixed view column gets the prefix `entity_`. A name that an earlier
+
+def column_names(json_keys: str, fixed: Sequence[str] = VIEW_COLUMNS) -> Column:
+    """The view column names for the named array of payload keys.
+
+    A key that clashes with a `fixed` column gets the prefix `entity_`. A name that an earlier
     column has, ignoring case, gets the first free suffix of `_2`, `_3` and so on.
     """
-    return F.aggregate(json_keys, F.array().cast("array<string>"), _with_next_name)
+    is_fixed = f"{_caseless_sql('key')} IN ({', '.join(map(literal, fixed))})"
+    wanted = f"transform({json_keys}, key -> if({is_fixed}, concat('entity_', key), key))"
+    suffixes = f"map_from_arrays(places, {_suffixes_sql('transform(places, i -> wanted[i])')})"
+    named = "transform(wanted, (name, i) -> concat_ws('', name, suffixes[i]))"
+    by_place = bind("places", _contested_sql("wanted"), suffixes)
+    return F.expr(bind("wanted", wanted, bind("suffixes", by_place, named)))

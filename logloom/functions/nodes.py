@@ -16,13 +16,23 @@ An object's *members* are a map of nodes in document order, in which a repeated
 place and its last value. Treat nodes and members as opaque and read them with the functions here.
 
 Stored views need these expressions as SQL text, so most are written that way, and the column
-functions are built from that same text. Nesting beyond 1000 levels counts as unreadable.
+functions are built from that same text. Text beyond the limits of Spark's parser goes to
+`unbounded_json`; the containers in such text end in a space, and go there too.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logloom.functions.sql_text import literal
+from logloom.functions.sql_text import bind, literal
+from logloom.functions.unbounded_json import NUMBER, children_sql
+
+# A number with a larger exponent keeps its spelling, so that a few bytes cannot fill the memory.
+LARGEST_EXPONENT = 9_999_999
+
+# No shorter text can reach a limit of Spark's parser.
+_ALWAYS_PARSED_BYTES = 1000
 
 _STANDARD_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
@@ -43,13 +53,19 @@ _CODED_QUOTE = r"\u0022"
 _CODED_BACKSLASH = r"\u005c"
 
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
 
-# A quick test for an exponent, or for eight digits on one side of a decimal point.
-_MAY_ROUND = r"[.eE](?<=\d.)(?:\d{8}|(?<=\d{8}\.)|(?<!\.)[+-]?\d++(?![^\s,}\]]))"
+# A quick test for what a double would round or respell: an exponent, eight digits on one side of a
+# decimal point, a fraction below a thousandth, or a negative zero.
+_MAY_ROUND = (
+    r"[.eE](?<=\d.)"
+    r"(?:\d{8}|(?<=\d{8}\.)|(?<=\D0\.)000|(?<=-0\.)0|(?<!\.)[+-]?\d++(?![^\s,}\]]))"
+)
+
+# Without these, no string can be taken for a container or a number, and cells need no padding.
+_AMBIGUOUS = ('"[', '"{', '.0"', r"\u00")
 
 # Everything up to the next number that is no integer, and then that number.
-_NEXT_FRACTION = rf'\G((?:[^"\d-]++|{_STRING}|-?\d++(?![.eE]))*+)({_NUMBER})(?!\s*:)'
+_NEXT_FRACTION = rf'\G((?:[^"\d-]++|{_STRING}|-?\d++(?![.eE]))*+)({NUMBER})(?!\s*:)'
 
 # The next string in a container that is neither a key nor a quoted number.
 _NEXT_STRING = rf'\G(?:[^"]++|{_STRING}:|"#[^"]*+")*+({_STRING})'
@@ -68,62 +84,105 @@ def _decode_sql(padded: str) -> str:
     return f"""replace(substring({padded}, 2), '" ', '"')"""
 
 
-def _whole_sql(text: str, schema: str, end_mark: str) -> str:
-    """Parse `[text, end_mark]`: text is one whole value only if the mark is the second of two.
-
-    The mark holds a string without a leading space, which no prepared text can imitate.
-    """
+def _prepared_sql(text: str) -> str:
     is_unusual = f"{text} RLIKE r'{_MAY_ROUND}' OR contains({text}, r'{_CODED_QUOTE}')"
     no_backslashes = rf"replace({text}, r'\\', r'{_CODED_BACKSLASH}')"
     plain_quotes = rf"""replace({no_backslashes}, r'{_CODED_QUOTE}', r'\"')"""
     with_care = f"""regexp_replace({_pad_sql(plain_quotes)}, r'{_NEXT_FRACTION}', '$1"#$2"')"""
-    wrapped = f"concat('[', if({is_unusual}, {with_care}, {_pad_sql(text)}), ',{end_mark}]')"
+    return f"if({is_unusual}, {with_care}, {_pad_sql(text)})"
+
+
+def _marked_sql(prepared: str, schema: str, end_mark: str) -> str:
+    """Parse `[text, end_mark]`: text is one whole value only if the mark is the second of two.
+
+    The mark holds the string "[" without a leading space, which no prepared text can imitate.
+    """
+    wrapped = f"concat('[', {prepared}, ',{end_mark}]')"
     return f"from_json({wrapped}, 'array<{schema}>', {_STANDARD_JSON})"
 
 
-def _unique_keys_sql(pairs: str) -> str:
-    keys = f"array_distinct(map_keys({pairs}))"
-    last = f"element_at(map_entries({pairs}), -int(array_position(reverse(map_keys({pairs})), k)))"
-    unique = f"map_from_entries(transform({keys}, k -> {last}))"
-    return f"if(size({keys}) < size({pairs}), {unique}, {pairs})"
+def _is_extreme_sql(prepared: str, opening: str) -> str:
+    """Whether text that Spark's parser has refused may still be a container of this kind."""
+    is_long = f"octet_length({prepared}) > {_ALWAYS_PARSED_BYTES}"
+    return rf"{is_long} AND {prepared} RLIKE r'\A\s*+\{opening}'"
+
+
+def _extreme_entries_sql(prepared: str) -> str:
+    keys = "filter(children, (child, i) -> i % 2 = 0)"
+    entry = "named_struct('key', key, 'value', children[2 * i + 1])"
+    return bind("children", children_sql(prepared), f"transform({keys}, (key, i) -> {entry})")
+
+
+def _has_unique_keys_sql(pairs: str) -> str:
+    return f"size(array_distinct(map_keys({pairs}))) = size({pairs})"
+
+
+def _last_value_wins_sql(entries: str) -> str:
+    """A map of entries. Sorting by key puts each key's first place and last value side by side."""
+    by_key = f"sort_array(transform({entries}, (e, i) -> struct(e.key k, i place, e.value v)))"
+    firsts = "filter(sorted, (e, i) -> NOT e.k <=> get(sorted, i - 1).k)"
+    lasts = "filter(sorted, (e, i) -> NOT e.k <=> get(sorted, i + 1).k)"
+    merged = f"zip_with({firsts}, {lasts}, (a, z) -> struct(a.place place, struct(a.k, z.v) entry))"
+    return bind("sorted", by_key, f"map_from_entries(sort_array({merged}).entry)")
 
 
-def _object_sql(text: str) -> str:
-    parsed = _whole_sql(text, "map<string,string>", '{"":""}')
-    members = f"if(size(p) = 2 AND get(p, 1)[''] = '', {_unique_keys_sql('p[0]')}, NULL)"
-    return f"transform(array({parsed}), p -> {members})[0]"
+def _object_sql(prepared: str) -> str:
+    is_whole = "size(p) = 2 AND get(p, 1)[''] = '['"
+    entries = (
+        f"CASE WHEN {is_whole} THEN map_entries(p[0]) "
+        f"WHEN {_is_extreme_sql('t', '{')} THEN {_extreme_entries_sql('t')} END"
+    )
+    is_ready = f"{is_whole} AND {_has_unique_keys_sql('p[0]')}"
+    pairs = f"if({is_ready}, p[0], {_last_value_wins_sql(entries)})"
+    return bind("t", prepared, bind("p", _marked_sql("t", "map<string,string>", '{"":"["}'), pairs))
 
 
 def _plain_number_sql(number: str) -> str:
-    """Plain decimals for any number whose exponent fits a smallint; others keep their spelling."""
     digits = rf"regexp_replace({number}, r'[eE].*|\D', '')"
-    exponent = f"try_cast(split(concat({number}, 'e0'), '[eE]')[1] AS smallint)"
-    before_point = rf"length(regexp_extract({number}, r'\d+', 0)) + {exponent}"
-    after_point = rf"length(regexp_extract({number}, r'\.(\d+)', 1)) - {exponent}"
+    stated = f"double(split(concat({number}, 'e0'), '[eE]')[1])"
+    before_point = rf"length(regexp_extract({number}, r'\d+', 0)) + int({stated})"
+    after_point = rf"length(regexp_extract({number}, r'\.(\d+)', 1)) - int({stated})"
     spelled = (
-        f"concat(regexp_extract({number}, '^#?(-?)', 1), '0', rpad({digits}, {before_point}, '0'), "
+        f"concat(regexp_extract({number}, '^#(-?)', 1), '0', rpad({digits}, {before_point}, '0'), "
         f"'.', reverse(rpad(reverse({digits}), {after_point}, '0')))"
     )
-    return f"coalesce(regexp_replace({spelled}, r'{_NEEDLESS_DIGITS}', ''), substring({number}, 2))"
+    plain = f"regexp_replace({spelled}, r'{_NEEDLESS_DIGITS}', '')"
+    return f"if(abs({stated}) > {LARGEST_EXPONENT}, substring({number}, 2), {plain})"
+
+
+def _unpadded_cell_sql(value: str) -> str:
+    """A double that needs no care is in plain decimals already, but for a final `.0`."""
+    return (
+        f"CASE WHEN startswith({value}, '{{') OR startswith({value}, '[') THEN NULL "
+        f"WHEN endswith({value}, '.0') THEN substring_index({value}, '.', 1) ELSE {value} END"
+    )
 
 
 def _cell_sql(node: str) -> str:
     return (
         f"CASE WHEN startswith({node}, ' ') THEN {_decode_sql(node)} "
-        f"WHEN substring({node}, 1, 1) IN ('{{', '[') THEN NULL "
-        f"WHEN contains({node}, '.') OR startswith({node}, '#') THEN {_plain_number_sql(node)} "
-        f"ELSE {node} END"
+        f"WHEN startswith({node}, '#') THEN {_plain_number_sql(node)} "
+        f"ELSE {_unpadded_cell_sql(node)} END"
     )
 
 
-def cells_sql(text: str) -> str:
-    """SQL for all cells of a JSON object, as a map that `key_sql` indexes."""
-    return f"transform_values({_object_sql(text)}, (k, v) -> {_cell_sql('v')})"
+def _key_sql(key: str) -> str:
+    return literal(" " + key.replace('"', '" '))
 
 
-def key_sql(key: str) -> str:
-    """SQL for the index of one key in the map of `cells_sql`."""
-    return literal(" " + key.replace('"', '" '))
+def cells_sql(text: str, keys: Sequence[str]) -> str:
+    """SQL for an array with the cell of each key. Most payloads are parsed as they are."""
+    doubts = [f"contains({text}, r'{part}')" for part in _AMBIGUOUS]
+    needs_care = " OR ".join([*doubts, f"{text} RLIKE r'{_MAY_ROUND}'"])
+    parsed = _object_sql(f"if(care, {_prepared_sql(text)}, {text})")
+
+    def converted(key_texts: map, cell: str) -> str:
+        listed = f"CAST(array({', '.join(key_texts)}) AS array<string>)"
+        return f"transform(transform({listed}, k -> pairs[k]), v -> {cell})"
+
+    careful = converted(map(_key_sql, keys), _cell_sql("v"))
+    plain = converted(map(literal, keys), _unpadded_cell_sql("v"))
+    return bind("care", needs_care, bind("pairs", parsed, f"if(care, {careful}, {plain})"))
 
 
 def _each(body: str, values: Column) -> Column:
@@ -138,38 +197,51 @@ def _apply(body: str, value: Column | str) -> Column:
 
 def parse_object(text: Column | str) -> Column:
     """The members of JSON text; null unless it is exactly one standard JSON object."""
-    return _apply(_object_sql("x"), text)
+    return _apply(_object_sql(_prepared_sql("x")), text)
 
 
 def parse_array(text: Column | str) -> Column:
     """The element nodes of JSON text; null unless it is exactly one standard JSON array."""
-    parsed = _apply(_whole_sql("x", "array<string>", '[""]'), text)
-    return _apply("if(size(x) = 2 AND get(x, 1) = array(''), x[0], NULL)", parsed)
+    found = (
+        "CASE WHEN size(p) = 2 AND get(p, 1) = array('[') THEN p[0] "
+        f"WHEN {_is_extreme_sql('t', '[')} THEN {children_sql('t')} END"
+    )
+    parsed = bind("p", _marked_sql("t", "array<string>", '["["]'), found)
+    return _apply(bind("t", _prepared_sql("x"), parsed), text)
 
 
 def parse_kind(text: Column | str) -> Column:
     """The kind of value in JSON text; null unless it is exactly one standard JSON value."""
-    parsed = _apply(_whole_sql("x", "string", '""'), text)
-    whole = _apply("if(size(x) = 2 AND get(x, 1) = '', x, NULL)", parsed)
-    return F.transform(whole, kind)[0]
+    alone = bind("found", children_sql("concat('[', t, ']')"), "if(size(found) = 1, found, NULL)")
+    found = (
+        "CASE WHEN size(p) = 2 AND get(p, 1) = '[' THEN p "
+        f"WHEN octet_length(t) > {_ALWAYS_PARSED_BYTES} THEN {alone} END"
+    )
+    parsed = bind("p", _marked_sql("t", "string", '"["'), found)
+    return F.transform(_apply(bind("t", _prepared_sql("x"), parsed), text), kind)[0]
+
+
+def _children_of_sql(node: str, opening: str, schema: str) -> str:
+    is_ordinary = f"startswith({node}, '{opening}') AND NOT endswith({node}, ' ')"
+    return f"if({is_ordinary}, from_json({node}, '{schema}', {_STANDARD_JSON}), NULL)"
 
 
 def members(node: Column) -> Column:
     """The members of an object node; null for any other node."""
-    pairs = f"if(startswith(x, '{{'), from_json(x, 'map<string,string>', {_STANDARD_JSON}), NULL)"
-    return _apply(_unique_keys_sql("x"), _apply(pairs, node))
+    entries = f"if(x LIKE '{{% ', {_extreme_entries_sql('x')}, map_entries(p))"
+    pairs = f"if(p IS NOT NULL AND {_has_unique_keys_sql('p')}, p, {_last_value_wins_sql(entries)})"
+    return _apply(bind("p", _children_of_sql("x", "{", "map<string,string>"), pairs), node)
 
 
 def elements(node: Column) -> Column:
     """The element nodes of an array node; null for any other node."""
-    return _apply(
-        f"if(startswith(x, '['), from_json(x, 'array<string>', {_STANDARD_JSON}), NULL)", node
-    )
+    ordinary = _children_of_sql("x", "[", "array<string>")
+    return _apply(f"if(x LIKE '[% ', {children_sql('x')}, {ordinary})", node)
 
 
 def _index(key: Column | str) -> Column:
     if isinstance(key, str):
-        return F.expr(key_sql(key))
+        return F.expr(_key_sql(key))
     return F.concat(F.lit(" "), F.replace(key, F.lit('"'), F.lit('" ')))
 
 
@@ -215,9 +287,13 @@ def cell(node: Column) -> Column:
 
 
 def strings_within(node: Column) -> Column:
-    """All decoded string values in a node, at any depth. Keys are not values."""
+    """All decoded string values in a node's text, at any depth. Keys are not values.
+
+    This includes a value that a repeated key overwrites further inside; `payload_strings` does not.
+    """
     quoted = F.regexp_extract_all(node, F.lit(_NEXT_STRING), 1)
-    nested = elements(F.concat(F.lit("["), F.array_join(quoted, ","), F.lit("]")))
+    listed = F.concat(F.lit("["), F.array_join(quoted, ","), F.lit("]"))
+    nested = _apply(_children_of_sql("x", "[", "array<string>"), listed)
     found = (
         F.when(node.startswith(" "), F.array(node))
         .when(node.contains('"'), nested)
@@ -234,13 +310,13 @@ def quote(text: Column) -> Column:
 def render(node: Column) -> Column:
     """A node as compact JSON text that keeps key order and leaves non-ASCII text unescaped."""
     numbers = """if(contains(x, '"#'), regexp_replace(x, '"#([^"]*+)"', '$1'), x)"""
-    container = f"""replace({numbers}, '" ', '"')"""
+    container = f"""rtrim(replace({numbers}, '" ', '"'))"""
     pairs = f"array_distinct(regexp_extract_all(x, r'{_SURROGATE_PAIR}', 0))"
     unescape = """(text, pair) -> replace(text, pair, get_json_object('"' || pair || '"', '$'))"""
     return _apply(
         "CASE WHEN x IS NULL THEN 'null' "
         f"WHEN startswith(x, ' ') THEN btrim(to_json(array({_decode_sql('x')})), '[]') "
-        """WHEN NOT contains(x, '"') THEN trim(LEADING '#' FROM x) """
+        """WHEN NOT contains(x, '"') THEN btrim(x, '# ') """
         rf"WHEN contains(x, r'\uD') THEN aggregate({pairs}, {container}, {unescape}) "
         f"ELSE {container} END",
         node,

@@ -1,9 +1,10 @@
 """Column functions on payloads, the JSON text of whole records."""
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logloom.functions import nodes
+from logloom.functions import nodes, trees
 
 # By default `to_json` drops null fields and cuts times to milliseconds.
 _LOSSLESS_JSON = {
@@ -51,6 +52,16 @@ def payload_entries(payload: Column | str) -> Column:
     return nodes.entries(nodes.parse_object(payload))
 
 
+def payload_strings(payload: Column | str) -> Column:
+    """The distinct string values at any depth of JSON text; none if it is unreadable."""
+
+    def collect(texts: pa.Array) -> pa.Array:
+        found = [list(trees.strings(value)) for value in trees.parse_all(texts.to_pylist())]
+        return pa.array(found, pa.list_(pa.string()))
+
+    return F.arrow_udf(collect, "array<string>")(payload)
+
+
 def key_count(payload: Column | str) -> Column:
     """How rich a payload is: the count of what looks like a key in its raw text, at any depth."""
     return F.regexp_count(F.coalesce(payload, F.lit("")), F.lit(_KEY_LIKE))

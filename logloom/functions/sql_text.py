@@ -19,6 +19,11 @@ def identifier(name: str) -> str:
     return f"IDENTIFIER({literal(quoted)})" if "${" in name else quoted
 
 
+def bind(name: str, value: str, body: str) -> str:
+    """An expression in which `name` stands for a value that is computed only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def _type_name(data_type: DataType) -> str:
     match data_type:
         case StructType():

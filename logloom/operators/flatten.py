@@ -21,15 +21,17 @@ def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(parsed)))
 
 
-def name_columns(spark: SparkSession, keys: Sequence[str]) -> dict[str, str]:
-    """The column name that a view would give to each of these keys."""
-    names = [*VIEW_COLUMNS, *keys]
+def name_columns(
+    spark: SparkSession, keys: Sequence[str], fixed: Sequence[str] = VIEW_COLUMNS
+) -> dict[str, str]:
+    """The column name that a view would give to each of these keys, beside its `fixed` columns."""
+    names = [*fixed, *keys]
     cannot_clash = all(map(str.isascii, names)) and len(set(map(str.lower, names))) == len(names)
     if cannot_clash:
         return {key: key for key in keys}
     texts = ", ".join(map(literal, keys))
     listed = spark.sql(f"VALUES (array({texts})::array<string>) AS listed(json_keys)")
-    return dict(zip(keys, listed.select(column_names("json_keys")).first()[0]))
+    return dict(zip(keys, listed.select(column_names("json_keys", fixed)).first()[0]))
 
 
 def flatten_payload(
@@ -43,8 +45,9 @@ def flatten_payload(
     Keys are literal and case-sensitive. A payload that is no JSON object gives only nulls.
     """
     columns = keys if isinstance(keys, Mapping) else name_columns(rows.sparkSession, keys)
-    cells = [F.expr(f"_cells[{nodes.key_sql(key)}]").alias(name) for key, name in columns.items()]
-    return rows.withColumn("_cells", F.expr(nodes.cells_sql("entity_data"))).select(*keep, *cells)
+    parsed = with_parsed(rows, "_cells", F.expr(nodes.cells_sql("entity_data", list(columns))))
+    cells = [F.col("_cells")[place].alias(name) for place, name in enumerate(columns.values())]
+    return parsed.select(*keep, *cells)
 
 
 def payload_fields(rows: DataFrame, keep: Sequence[str], keep_keyless: bool = False) -> DataFrame:

@@ -1,6 +1,5 @@
 """Taking stock of payloads at every depth."""
 
-import json
 from collections import Counter
 from collections.abc import Iterator
 
@@ -8,17 +7,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_KINDS = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
+from logloom.functions import trees
 
 _COUNTS_SCHEMA = (
-    "entity_type string, json_path string, kind string, occurrences bigint, log_rows bigint"
+    "entity_type string, json_path string, kind string, depth bigint, occurrences bigint, "
+    "log_rows bigint"
 )
 
 
@@ -32,15 +25,8 @@ def nested_paths(log: DataFrame) -> DataFrame:
     The helpers are nested so that they travel with the job and executors need not install anything.
     """
 
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not standard JSON")
-
-    def outline_of(decoder: json.JSONDecoder, payload: str) -> tuple:
+    def outline_of(top: object) -> tuple:
         """The keys and value types of each container, breadth first. Arrays have no keys."""
-        try:
-            top = decoder.decode(payload)
-        except (ValueError, RecursionError):
-            return ()
         outline, containers = [], [top] if type(top) in (dict, list) else []
         for container in containers:
             is_object = type(container) is dict
@@ -49,38 +35,32 @@ def nested_paths(log: DataFrame) -> DataFrame:
             containers += [value for value in values if type(value) in (dict, list)]
         return tuple(outline)
 
-    def paths_of(outline: tuple) -> Iterator[tuple[str, str]]:
+    def paths_of(outline: tuple) -> Iterator[tuple[str, str, int]]:
         container_paths = [""]
         for parent, (keys, types) in zip(container_paths, outline):
             for place, value_type in enumerate(types):
-                step = "~*" if keys is None else keys[place].replace("~", "~0").replace("/", "~1")
-                path = f"{parent}/{step.encode(errors='replace').decode()}"
-                yield path, _KINDS[value_type]
+                path = f"{parent}/{'~*' if keys is None else trees.pointer_step(keys[place])}"
+                yield path, trees.KINDS[value_type], path.count("/")
                 if value_type in (dict, list):
                     container_paths.append(path)
 
     def count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = json.JSONDecoder(parse_int=float, parse_constant=refuse)
         for batch in batches:
-            rows = zip(*batch.to_pydict().values())
-            outlines = Counter((name, outline_of(decoder, payload)) for name, payload in rows)
+            types, texts = batch.to_pydict().values()
+            outlines = Counter(zip(types, map(outline_of, trees.parse_all(texts))))
             occurrences, log_rows = Counter(), Counter()
             for (entity_type, outline), payloads in outlines.items():
                 for found, times in Counter(paths_of(outline)).items():
                     occurrences[entity_type, *found] += payloads * times
                     log_rows[entity_type, *found] += payloads
             if counts := [(*key, total, log_rows[key]) for key, total in occurrences.items()]:
-                names = ["entity_type", "json_path", "kind", "occurrences", "log_rows"]
+                names = ["entity_type", "json_path", "kind", "depth", "occurrences", "log_rows"]
                 yield pa.record_batch(list(zip(*counts)), names)
 
     return (
         log.select("entity_type", "entity_data")
         .dropna()
         .mapInArrow(count_paths, _COUNTS_SCHEMA)
-        .groupBy("entity_type", "json_path", "kind")
-        .agg(
-            F.regexp_count("json_path", F.lit("/")).alias("depth"),
-            F.sum("occurrences").alias("occurrences"),
-            F.sum("log_rows").alias("log_rows"),
-        )
+        .groupBy("entity_type", "json_path", "kind", F.col("depth").cast("int").alias("depth"))
+        .agg(F.sum("occurrences").alias("occurrences"), F.sum("log_rows").alias("log_rows"))
     )

@@ -12,15 +12,15 @@ from logloom.functions import nodes
 from logloom.functions.moments import parse_moment
 from logloom.functions.payloads import payload_entries, payload_keys
 from logloom.model import VIEW_COLUMNS
-from logloom.operators.flatten import flatten_payload, name_columns, with_parsed
+from logloom.operators.flatten import flatten_payload, name_columns, payload_fields, with_parsed
 from logloom.operators.skew import broadcast_if_small
 from logloom.operators.state import latest_state, scan_type
 from logloom.session import materialize
 
 TYPE_AND_KEY = ["entity_type", "json_key"]
 
-# Suggested types that a plain cast reaches, and the Spark types for them.
-_SPARK_TYPES = {"boolean": "boolean", "integer": "decimal(38,0)", "decimal": "double"}
+# The most digits that each of Spark's exact numeric types always holds.
+_INT_DIGITS, _BIGINT_DIGITS, _DECIMAL_DIGITS = 9, 18, 38
 
 
 def view_columns(views: DataFrame) -> DataFrame:
@@ -136,20 +136,51 @@ def suggest_types(versions: DataFrame) -> DataFrame:
     )
 
 
+def unwritten_numbers(log: DataFrame) -> DataFrame:
+    """The fields whose number is too long to write out, so that their `cell` keeps its exponent."""
+    suspects = log.where(F.col("entity_data").rlike(r"\d[eE][+-]?\d{8}"))
+    fields = payload_fields(suspects, ["entity_type", *VIEW_COLUMNS])
+    is_unwritten = (F.col("kind") == "number") & F.col("cell").rlike("[eE]")
+    return fields.where(is_unwritten).drop("ordinal", "kind")
+
+
+def _exact_type(whole_digits: int, scale: int) -> str:
+    """The narrowest type that keeps every digit of such numbers."""
+    if not scale and whole_digits <= _BIGINT_DIGITS:
+        return "int" if whole_digits <= _INT_DIGITS else "bigint"
+    precision = whole_digits + scale
+    return f"decimal({precision},{scale})" if precision <= _DECIMAL_DIGITS else "string"
+
+
 def typed_view(log: DataFrame, entity_type: str, keys: Sequence[str]) -> DataFrame:
-    """One type's current state as a flat table whose columns have their suggested types.
+    """One type's current state as a flat table whose columns have the narrowest exact types.
 
-    Columns of mixed or nested values stay strings, so no scalar is lost to a cast.
+    Columns of mixed or nested values, and of numbers that no numeric type holds exactly, stay
+    strings. So no scalar is lost or rounded by a cast.
     """
     state = materialize(latest_state(scan_type(log, entity_type)))
-    suggestions = suggest_types(state).where(F.col("json_key").isin(*keys))
-    suggested = {row.json_key: row.suggested_type for row in suggestions.collect()}
+    is_wanted = F.col("json_key").isin(*keys)
+    whole_digits, scale = (
+        F.max(F.length(F.regexp_extract("cell", digits, 1))) for digits in (r"^-?(\d+)", r"\.(\d+)")
+    )
+    sizes = (
+        payload_fields(state, keep=[])
+        .where(is_wanted)
+        .groupBy("json_key")
+        .agg(whole_digits.alias("whole_digits"), scale.alias("scale"))
+    )
+    profiles = suggest_types(state).where(is_wanted).join(sizes, "json_key").collect()
     slots = {key: f"cell_{place}" for place, key in enumerate(keys)}
-
-    def typed(key: str) -> Column:
-        if suggested.get(key) == "timestamp":
-            return parse_moment(slots[key])
-        return F.col(slots[key]).cast(_SPARK_TYPES.get(suggested.get(key), "string"))
-
-    columns = [typed(key).alias(name) for key, name in name_columns(log.sparkSession, keys).items()]
+    typed = {key: F.col(slot) for key, slot in slots.items()}
+    for profile in profiles:
+        key = profile.json_key
+        match profile.suggested_type:
+            case "timestamp":
+                typed[key] = parse_moment(slots[key])
+            case "boolean":
+                typed[key] = typed[key].cast("boolean")
+            case "integer" | "decimal":
+                typed[key] = typed[key].cast(_exact_type(profile.whole_digits, profile.scale))
+
+    columns = [typed[key].alias(name) for key, name in name_columns(log.sparkSession, keys).items()]
     return flatten_payload(state, slots).select(*VIEW_COLUMNS, *columns)

@@ -1,5 +1,6 @@
 """JSON handling against Python's parser. All texts, broken ones included, are made up here."""
 
+import contextlib
 import json
 import random
 import re
@@ -10,10 +11,16 @@ from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from logloom.functions import json_scalar, key_count, nodes
+from logloom import plans
+from logloom.functions import json_scalar, key_count, nodes, payload_keys, trees
+from logloom.model import MASK_RULE_SCHEMA, VIEW_SCHEMA
+from logloom.operators.flatten import flatten_payload, name_columns
+from logloom.operators.paths import nested_paths
+from logloom.operators.profiling import unwritten_numbers
 from logloom.session import local_frame
 from tests import brute_force
 from tests.brute_force import frozen
+from tests.helpers import assert_same_rows, log_of, version
 
 HARD_TEXTS = [
     None,
@@ -130,13 +137,107 @@ def test_random_texts_and_their_damaged_copies(spark):
     assert_agrees_with_python(spark, [t for t in texts if not re.search(r"[eE][+-]?\d{5}", t)])
 
 
-def test_numbers_too_long_to_write_out_keep_their_spelling(spark):
-    [(_, _, _, numbers)] = describe(spark, ["[1e32767, 1e32768, -1.5E-99999999999999999999]"])
-    assert [facts[1] for facts in numbers] == [
-        "1" + "0" * 32767,
-        "1e32768",
-        "-1.5E-99999999999999999999",
-    ]
+def test_huge_exponents_are_written_out_or_reported(spark):
+    payload = '{"a": 1e40000, "b": -25E-40001, "c": 1e10000000, "d": -1.5E-99999999999999999999}'
+    [(_, _, _, numbers)] = describe(spark, [payload])
+    cells = ["1" + "0" * 40_000, "-0." + "0" * 39_999 + "25", "1e10000000"]
+    assert [facts[1] for facts in numbers] == [*cells, "-1.5E-99999999999999999999"]
+    reported = unwritten_numbers(log_of(spark, version("a", payload)))
+    assert_same_rows(reported.select("json_key"), [("c",), ("d",)])
+
+
+def nested(depth):
+    return '[{"k":' * (depth // 2) + ("[1]" if depth % 2 else "1") + "}]" * (depth // 2)
+
+
+# Members that Spark's own parser refuses, and some just within its limits.
+EXTREME_MEMBERS = [
+    *(f'"deep":{nested(depth)}' for depth in (997, 998, 999, 1000, 1001, 1100)),
+    f'"long":{"9" * 1001}',
+    f'"inner":[{"9" * 1001},{{"a":-0}}]',
+    f'"{"k" * 60_000}":"x"',
+    f'"inner":{{"{"k" * 60_000}":1.50,"b":null}}',
+]
+
+
+def test_payloads_beyond_the_parsers_limits_are_read_and_masked(spark, store):
+    payloads = [f'{{"id":1,{member},"e":"a"}}' for member in EXTREME_MEMBERS]
+    log = log_of(spark, *[version(str(place), text) for place, text in enumerate(payloads)])
+    read = log.select(json_scalar("entity_data", "id"), F.size(payload_keys("entity_data")))
+    assert_same_rows(read, [("1", 3)] * len(payloads))
+
+    store.append(log)
+    store.publish(local_frame(spark, [("order", ["id", "e"], None)], VIEW_SCHEMA))
+    plans.mask_stored_log(store, local_frame(spark, [("order", "e")], MASK_RULE_SCHEMA))
+    hashed = brute_force.sha256("a")
+    masked = [(text.replace('"e":"a"', f'"e":"{hashed}"'),) for text in payloads]
+    assert_same_rows(store.log().select("entity_data"), masked)
+    assert_same_rows(store.sql("SELECT id, e FROM current_order"), [("1", hashed)] * len(payloads))
+
+
+def test_the_fallback_parser_agrees_with_python(spark):
+    chance = random.Random(11)
+    texts = [random_json(chance, depth) for depth in (0, 3) for _ in range(100)]
+    texts += [*filter(None, HARD_TEXTS), *(damaged(chance, text) for text in texts * 2)]
+    texts = [text for text in texts if not re.search(r"[eE][+-]?\d{5}", text)]
+    long_number = "7" * 1001
+    wrapped = [f'{{"n": {long_number}, "v": {text}}}' for text in texts]
+    assert_agrees_with_python(spark, [*wrapped, *(f"[{text},{long_number}]" for text in texts)])
+
+
+def test_containers_inside_an_extreme_payload_can_be_opened(spark):
+    payload = F.lit(f'{{"list": [{{"a": 1, "a": "x", "b": {nested(1100)}}}, 2.50]}}')
+    elements = nodes.elements(nodes.member(nodes.parse_object(payload), "list"))
+    opened = spark.range(1).select(F.explode(elements).alias("node"))
+    inner = nodes.cell(nodes.member(nodes.members(F.col("node")), "a"))
+    assert_same_rows(opened.select(inner, nodes.cell(F.col("node"))), [("x", None), (None, "2.5")])
+
+
+def test_paths_are_listed_at_any_depth(spark):
+    deep = '{"":' * 11_999 + "1" + "}" * 11_999
+    payloads = [f'{{"id":1,"d":{deep}{end}' for end in ("}", "]", "}1")]
+    paths = nested_paths(log_of(spark, *[version("a", payload) for payload in payloads]))
+    assert paths.agg(F.count("*"), F.max("depth"), F.max("log_rows")).first() == (12_001, 12_000, 1)
+
+
+def test_deep_python_values_are_those_of_the_standard_decoder():
+    chance = random.Random(5)
+    texts = [random_json(chance) for _ in range(500)]
+    texts += [*filter(None, HARD_TEXTS), *(damaged(chance, text) for text in texts * 2)]
+    decoder = json.JSONDecoder(parse_int=str.encode, parse_float=str.encode, parse_constant=int)
+
+    def outcome(parse, *arguments):
+        with contextlib.suppress(ValueError):
+            return [parse(*arguments)]
+
+    for text in texts:
+        assert outcome(trees._parse_deep, decoder, text) == outcome(decoder.decode, text), text
+
+
+def test_flat_cells_agree_with_python_with_and_without_padding(spark):
+    chance = random.Random(13)
+    scalars = r'"1.0" "[1]" "{" "a" "\u005b" "1.\u0030" "\"" "1.50" null'.split()
+    scalars += "1.0 1.50 100.0 -0 -0.0 -0.05 0.0 0.001 0.0005 1234567.0 1e2 true [1] {}".split()
+    texts = [f'{{"v": {first}, "w": {second}}}' for first in scalars for second in scalars]
+    texts += [*HARD_TEXTS, '{"v": 1},{"":"["}]', *(damaged(chance, text) for text in texts)]
+    texts = [text for text in texts if not re.search(r"[eE][+-]?\d{5}", text or "")]
+    keys = ["v", "w", "x", "y", "z", "", 'a"b']
+    rows = local_frame(spark, [[text] for text in texts], "entity_data string")
+    for text, *cells in flatten_payload(rows, keys, keep=["entity_data"]).collect():
+        members = brute_force.members(text)
+        assert cells == [brute_force.cell(members.get(key)) for key in keys], text
+        [value] = trees.parse_all([text])
+        assert not members or cells == [trees.cell(value.get(key)) for key in keys], text
+
+
+def test_wide_payloads_with_repeated_and_clashing_keys(spark):
+    members = [f'"key{n}x":{n}' for n in range(20_000)]
+    wide = log_of(spark, version("a", "{" + ",".join([*members, '"key7x":"last"']) + "}"))
+    assert flatten_payload(wide, ["key7x", "key19999x"], keep=[]).first() == ("last", "19999")
+
+    keys = [f"{name}{n}" for name in ("key", "KEY", "Key") for n in range(200)]
+    keys += ["key1_2", "KEY1_2", "ΑΣ", "ας", "Entity_ID", "entity_entity_id", "_2", "", "_"]
+    assert list(name_columns(spark, keys).values()) == brute_force.column_names(keys)
 
 
 JSON_VALUES = st.recursive(
