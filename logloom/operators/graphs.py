@@ -12,32 +12,25 @@ from pyspark.sql import functions as F
 
 from logloom.model import ENTITY, MISSING_TEXT
 from logloom.operators.flatten import flatten_payload
-from logloom.operators.skew import fits_one_task, lookup
+from logloom.operators.skew import lookup
 from logloom.operators.state import latest_state, scan_type
 from logloom.session import materialize
 
-_HOPS_WHEN_FEW = 7
-
 
 def _extend_walks(open_walks: DataFrame, all_walks: DataFrame, count: int) -> DataFrame:
-    """Continue each open walk with the walk that starts where it is heading.
-
-    With few open walks, a pass costs little but its fixed overhead, so it takes several hops.
-    """
+    """Continue each open walk with the walk that starts where it is heading."""
     ahead = all_walks.select(
         F.col("entity_href").alias("next_href"),
         F.struct("top_href", "next_href", "depth", "outcome").alias("ahead"),
     )
-    for _ in range(_HOPS_WHEN_FEW if fits_one_task(open_walks.sparkSession, count) else 1):
-        open_walks = lookup(open_walks, ahead, ["next_href"], row_count=count).selectExpr(
-            "entity_href",
-            "parent_href",
-            "coalesce(ahead.top_href, top_href) AS top_href",
-            "ahead.next_href",
-            "depth + coalesce(ahead.depth + 1, 0) AS depth",
-            "coalesce(outcome, if(ahead IS NULL, 'orphaned', ahead.outcome)) AS outcome",
-        )
-    return open_walks
+    return lookup(open_walks, ahead, ["next_href"], row_count=count).selectExpr(
+        "entity_href",
+        "parent_href",
+        "coalesce(ahead.top_href, top_href) AS top_href",
+        "ahead.next_href",
+        "depth + coalesce(ahead.depth + 1, 0) AS depth",
+        "coalesce(outcome, if(ahead IS NULL, 'orphaned', ahead.outcome)) AS outcome",
+    )
 
 
 def ancestry(log: DataFrame, entity_type: str, parent_key: str = "parent") -> DataFrame:

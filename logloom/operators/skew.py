@@ -100,7 +100,7 @@ def lookup(
     how: str = "left",
     row_count: int | None = None,
 ) -> DataFrame:
-    """Join rows to a table that has one row per key, salting the keys that are hot.
+    """Join rows to a table that has one or a few rows per key, salting the keys that are hot.
 
     `how` is 'left', 'inner', 'semi' or 'anti'. The rows are read twice, so materialize them if
     they are costly. A known `row_count` spares the search when no key can be hot.

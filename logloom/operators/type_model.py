@@ -67,7 +67,8 @@ class TypeModel:
         return learned.agg(F.sum("hits") / F.sum("tries")).first()[0]
 
     def _most_similar(self, key_sets: DataFrame) -> DataFrame:
-        frequencies = (
+        """Keys such as `id` are in nearly every key set, so the join on keys is salted."""
+        frequencies = materialize(
             self.key_sets.withColumn("json_key", F.explode("key_set"))
             .groupBy("entity_type", "json_key")
             .agg(F.sum("score").cast("double").alias("frequency"))
@@ -75,9 +76,9 @@ class TypeModel:
         lengths = frequencies.groupBy("entity_type").agg(
             F.sqrt(F.sum(F.col("frequency") ** 2)).alias("length")
         )
+        by_key = materialize(key_sets).withColumn("json_key", F.explode("key_set"))
         scores = (
-            key_sets.withColumn("json_key", F.explode("key_set"))
-            .join(frequencies, "json_key")
+            lookup(by_key, frequencies, ["json_key"], "inner")
             .groupBy("key_set", "entity_type")
             .agg(F.sum("frequency").alias("overlap"))
             .join(lengths, "entity_type")
