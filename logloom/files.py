@@ -25,7 +25,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     system, hadoop_path = _resolve(spark, folder)
     if not system.exists(hadoop_path):
         return []
-    return [status.getPath().getName() for status in system.listStatus(hadoop_path)]
+    if not (listed := system.listStatus(hadoop_path)):
+        return []
+    # All paths come over as one text, `{path,path}`, instead of in several calls for each.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(listed)
+    text = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return f",{text[1:-1]}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:]
 
 
 def size(spark: SparkSession, path: str) -> int:

@@ -39,6 +39,12 @@ def load_summary(runs: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
+def incomplete_runs(runs: DataFrame, sent: DataFrame) -> DataFrame:
+    """The `run_id` of each run that sent fewer envelopes, valid or not, than it had announced."""
+    counted = runs.join(sent.groupBy("run_id").count(), "run_id", "left")
+    return counted.where(F.zeroifnull("count") < F.col("expected_rows")).select("run_id")
+
+
 def integration_status(runs: DataFrame, totals: DataFrame) -> DataFrame:
     """`run_totals` summed per integration. Unknown runs are ignored.
 

@@ -6,17 +6,20 @@ value becomes the empty string. Null stays null, and absent fields are not added
 """
 
 from collections.abc import Collection
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from logloom.functions import nodes
-from logloom.functions.hashes import sha256_hex
-from logloom.functions.payloads import payload_entries, payload_member
+from logloom.functions.hashes import fingerprint, sha256_hex
+from logloom.functions.payloads import payload_entries, payload_member, payload_strings
+from logloom.model import ENTITY
 from logloom.operators.flatten import with_parsed
-from logloom.operators.skew import broadcast_if_small
+from logloom.operators.skew import broadcast_if_small, lookup
 from logloom.operators.state import latest_state
+from logloom.session import materialize
 
 
 def mask_columns(table: DataFrame, fields: Collection[str]) -> DataFrame:
@@ -87,24 +90,36 @@ def leak_audit(log: DataFrame, rules: DataFrame) -> DataFrame:
     """For each rule, how often its value would survive masking inside an unlisted field.
 
     A value leaks if it occurs in any string, at any depth, under a key that no rule of the type
-    lists. Each row is searched on its own, so nothing is joined but the rules.
+    lists. Each row is searched on its own, so nothing is joined but the rules. Only a
+    field whose text holds the value is parsed further, in case a repeated key overwrites it.
     """
 
     def is_listed(entry: Column) -> Column:
         return F.array_contains("listed", entry.json_key)
 
-    def finding(entry: Column) -> Column:
-        leaks = F.exists("open_texts", lambda text: text.contains(nodes.string(entry.node)))
-        return F.struct(entry.json_key.alias("json_key"), leaks.alias("leaks"))
+    def holds_secret(text: Column) -> Column:
+        return F.exists("secrets", lambda secret: text.contains(secret.value))
 
-    unlisted = F.filter("entries", lambda entry: ~is_listed(entry))
-    open_texts = F.flatten(F.transform(unlisted, lambda entry: nodes.strings_within(entry.node)))
-    personal = F.filter("entries", lambda e: is_listed(e) & (nodes.string(e.node) != ""))
+    def is_suspect(entry: Column) -> Column:
+        return ~is_listed(entry) & F.exists(nodes.strings_within(entry.node), holds_secret)
+
+    def secret_of(entry: Column) -> Column:
+        return F.struct(entry.json_key.alias("json_key"), nodes.string(entry.node).alias("value"))
+
+    def finding(secret: Column) -> Column:
+        leaks = F.exists("open_texts", lambda text: text.contains(secret.value))
+        return F.struct(secret.json_key.alias("json_key"), leaks.alias("leaks"))
+
+    listed = F.transform(F.filter("entries", is_listed), secret_of)
+    suspects = F.transform(F.filter("entries", is_suspect), lambda entry: nodes.render(entry.node))
+    suspect_json = F.concat(F.lit("["), F.array_join(suspects, ","), F.lit("]"))
     ruled = log.join(_listed_keys(rules), "entity_type")
+    parsed = with_parsed(ruled, "entries", payload_entries("entity_data"))
+    searched = with_parsed(parsed, "secrets", F.filter(listed, lambda secret: secret.value != ""))
     counts = (
-        with_parsed(ruled, "entries", payload_entries("entity_data"))
-        .withColumn("open_texts", open_texts)
-        .select("entity_type", "entity_href", F.inline(F.transform(personal, finding)))
+        with_parsed(searched, "suspects", suspect_json)
+        .withColumn("open_texts", payload_strings("suspects"))
+        .select("entity_type", "entity_href", F.inline(F.transform("secrets", finding)))
         .groupBy("entity_type", "json_key")
         .agg(
             F.count("*").alias("value_rows"),
@@ -116,6 +131,35 @@ def leak_audit(log: DataFrame, rules: DataFrame) -> DataFrame:
     return distinct_rules.join(counts, ["entity_type", "json_key"], "left").fillna(0)
 
 
+def entities_holding(log: DataFrame, values: DataFrame) -> DataFrame:
+    """The entities whose payload ever held one of the strings in `value`, with `matching_rows`.
+
+    Whole string values count, at any depth. They compare without surrounding spaces and with A to Z
+    in lower case. Null and blank values match nothing.
+    """
+    comparable = F.translate(F.trim("value"), ascii_uppercase, ascii_lowercase)
+    wanted = values.select(comparable.alias("comparable")).where("comparable <> ''").distinct()
+    held = log.select(
+        *ENTITY,
+        fingerprint("entity_data").alias("payload"),
+        F.explode(payload_strings("entity_data")).alias("value"),
+    ).withColumn("comparable", comparable)
+    few = broadcast_if_small(wanted)
+    if few is wanted:
+        matches = lookup(materialize(held), wanted, ["comparable"], "semi")
+    else:
+        matches = held.join(few, "comparable", "semi")
+    # Each of a payload's values is counted once for every row that has the payload.
+    return (
+        matches.groupBy(*ENTITY, "payload", "value")
+        .count()
+        .groupBy(*ENTITY, "payload")
+        .agg(F.max("count").alias("copies"))
+        .groupBy(*ENTITY)
+        .agg(F.sum("copies").alias("matching_rows"))
+    )
+
+
 def pseudonym_matches(log: DataFrame, left_type: str, right_type: str, key: str) -> DataFrame:
     """Match the current entities of two types on the hash of a personal field.
 

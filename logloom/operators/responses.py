@@ -14,6 +14,9 @@ from logloom.model import ENVELOPE
 from logloom.operators.flatten import with_parsed
 from logloom.operators.skew import broadcast_if_small
 
+# The reason on a row that only stands for an array without records. Nothing is wrong with it.
+NO_RECORDS = "no_records"
+
 
 def describe_responses(responses: DataFrame) -> DataFrame:
     """Add each body's size in bytes and its JSON `kind`, which may be 'unreadable'."""
@@ -49,7 +52,7 @@ def _record_arrays(responses: DataFrame, specs: DataFrame) -> DataFrame:
     return (
         with_parsed(responses.join(broadcast_if_small(specs), "feed", "left"), "arrays", arrays)
         .withColumn("reason", reason)
-        .drop("body")
+        .withColumn("body", F.when(F.col("reason").isNotNull(), F.coalesce("body", F.lit(""))))
         .select("*", F.inline_outer("arrays"))
         .drop("arrays")
     )
@@ -59,7 +62,6 @@ def _record_nodes(responses: DataFrame, specs: DataFrame) -> DataFrame:
     return (
         _record_arrays(responses, specs)
         .select("*", F.posexplode_outer("records").alias("place", "node"))
-        .where(F.col("place").isNotNull() | F.col("reason").isNotNull())
         .withColumn("ordinal", F.col("place") + 1)
         .drop("records", "place")
     )
@@ -87,7 +89,8 @@ def check_records(responses: DataFrame, specs: DataFrame) -> DataFrame:
 
     Rows whose reason is null can be logged. Otherwise it is the first that applies of
     'unknown_feed', 'unreadable_body', 'wrong_shape', 'not_object', 'no_href' and 'bad_time'.
-    The responses' columns other than the body are kept.
+    `content` is the record, or the whole body if that is what failed. An empty array leaves a row
+    with the reason `NO_RECORDS`. The responses' columns other than the body are kept.
     """
 
     def field(name: str) -> Column:
@@ -101,6 +104,7 @@ def check_records(responses: DataFrame, specs: DataFrame) -> DataFrame:
     )
     reason = (
         F.when(F.col("reason").isNotNull(), F.col("reason"))
+        .when(F.col("ordinal").isNull(), NO_RECORDS)
         .when(F.col("members").isNull(), "not_object")
         .when(F.col("entity_href").isNull(), "no_href")
         .when(F.col("event_moment").isNull(), "bad_time")
@@ -115,10 +119,21 @@ def check_records(responses: DataFrame, specs: DataFrame) -> DataFrame:
                 "event_moment": parse_moment("time_text"),
             }
         )
-        .select(*kept, "date_key", "ordinal", *ENVELOPE, reason.alias("reason"))
+        .withColumns({"reason": reason, "content": F.coalesce("body", "entity_data")})
+        .select(*kept, "date_key", "ordinal", *ENVELOPE, "reason", "content")
     )
 
 
+def is_loadable() -> Column:
+    """Whether a row of `check_records` can be logged."""
+    return F.col("reason").isNull()
+
+
+def is_rejected() -> Column:
+    """Whether a row of `check_records` stands for something that cannot be logged."""
+    return ~is_loadable() & (F.col("reason") != NO_RECORDS)
+
+
 def coverage_gaps(responses: DataFrame, specs: DataFrame) -> DataFrame:
     """For each keyed feed, every date from its first to its last, and what was delivered for it.
 

@@ -1,21 +1,31 @@
 """Batch jobs that change a store. Each can be stopped at any point and started again."""
 
-from logloom.plans.loading import load_and_publish, load_envelopes, load_new_rows, load_responses
-from logloom.plans.maintenance import compact_log, mask_stored_log
+from logloom.plans.child_tables import ChildTables
+from logloom.plans.exporting import export_new_rows
+from logloom.plans.folders import load_and_publish, load_folder
+from logloom.plans.loading import load_envelopes, load_new_rows, load_responses
+from logloom.plans.maintenance import compact_log, erase_entities, mask_stored_log, roll_back_runs
 from logloom.plans.publishing import refresh_views, republish_views, save_report, save_table
+from logloom.plans.replay import replay_quarantine
 from logloom.plans.state_tables import FlatTable, StateTable
 
 __all__ = [
+    "ChildTables",
     "FlatTable",
     "StateTable",
     "compact_log",
+    "erase_entities",
+    "export_new_rows",
     "load_and_publish",
     "load_envelopes",
+    "load_folder",
     "load_new_rows",
     "load_responses",
     "mask_stored_log",
     "refresh_views",
+    "replay_quarantine",
     "republish_views",
+    "roll_back_runs",
     "save_report",
     "save_table",
 ]

@@ -12,20 +12,18 @@ from datetime import datetime
 from typing import NamedTuple
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from logloom import files
 from logloom.functions.moments import moment_literal
 from logloom.model import MISSING_TEXT
 from logloom.operators.envelopes import accepted, check_envelopes, is_faulty, rejected
 from logloom.operators.masking import mask_fields
-from logloom.operators.responses import check_records
+from logloom.operators.responses import check_records, is_loadable, is_rejected
 from logloom.operators.skew import spread
-from logloom.plans.publishing import refresh_views
 from logloom.session import local_frame
-from logloom.sources.responses import read_responses
-from logloom.store.store import PROGRESS_SCHEMA, Store, new_load_id
+from logloom.store.store import PROGRESS_SCHEMA, Store
+from logloom.store.tables import new_load_id
 
 logger = logging.getLogger(__name__)
 
@@ -38,7 +36,7 @@ class LoadResult(NamedTuple):
 
 
 class Progress(NamedTuple):
-    """Where a scheduled loader stands after a run. One row of the `load_progress` table."""
+    """Where a scheduled loader stands after a run, as the `load_progress` table keeps it."""
 
     loader: str
     load_no: int = 0
@@ -64,8 +62,8 @@ def kept(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _tally(checked: DataFrame, is_rejected: Column, load_id: str) -> LoadResult:
-    result = LoadResult(*checked.agg(F.count_if(~is_rejected), F.count_if(is_rejected)).first())
+def _tally(checked: DataFrame, passes: Column, fails: Column, load_id: str) -> LoadResult:
+    result = LoadResult(*checked.agg(F.count_if(passes), F.count_if(fails)).first())
     logger.info("Load %s has %d rows to log and %d to quarantine", load_id, *result)
     return result
 
@@ -79,7 +77,7 @@ def load_envelopes(
     """Log the valid envelopes and quarantine the others. Their time may be text or a timestamp."""
     load_id = load_id or new_load_id()
     with kept(check_envelopes(envelopes, missing_text)) as checked:
-        result = _tally(checked, is_faulty(), load_id)
+        result = _tally(checked, ~is_faulty(), is_faulty(), load_id)
         if result.rejected:
             store.rejected_envelopes.append_load(rejected(checked), load_id)
         if result.loaded:
@@ -88,31 +86,38 @@ def load_envelopes(
 
 
 def prepare_records(
-    responses: DataFrame, specs: DataFrame, rules: DataFrame | None = None
+    responses: DataFrame,
+    specs: DataFrame,
+    rules: DataFrame | None = None,
+    hold_content: bool = False,
 ) -> DataFrame:
     """Unnest, check and mask the records of a table or a stream of responses.
 
-    Href, id and time are taken before masking. Rejected records lose their content here, so no
-    clear value gets as far as a cache or a table.
+    Href, id and time are taken before masking. What is rejected cannot be masked, so it loses its
+    content here and no clear value gets as far as a cache or a table. With `hold_content` it is
+    kept for the quarantine, from which `replay_quarantine` can load it later.
     """
-    records = check_records(responses, specs)
-    is_loadable = F.col("reason").isNull()
-    content = ("entity_href", "entity_id", "entity_data")
-    records = records.withColumns({name: F.when(is_loadable, F.col(name)) for name in content})
+    fields = ("entity_href", "entity_id", "entity_data")
+    screened = {name: F.when(is_loadable(), F.col(name)) for name in fields}
+    screened["content"] = F.when(is_rejected() & F.lit(hold_content), F.col("content"))
+    records = check_records(responses, specs).withColumns(screened)
     return records if rules is None else mask_fields(records, rules)
 
 
+def write_records(store: Store, records: DataFrame, load_id: str) -> LoadResult:
+    """`load_records` for rows that are stored or cached already, as they are read three times."""
+    result = _tally(records, is_loadable(), is_rejected(), load_id)
+    if result.rejected:
+        store.rejected_records.append_load(records.where(is_rejected()), load_id)
+    if result.loaded:
+        store.append(records.where(is_loadable()), load_id)
+    return result
+
+
 def load_records(store: Store, records: DataFrame, load_id: str | None = None) -> LoadResult:
-    """Log the loadable rows of `prepare_records`, and record where the others lie."""
-    load_id = load_id or new_load_id()
-    is_rejected = F.col("reason").isNotNull()
+    """Log the loadable rows of `prepare_records`, and quarantine the others."""
     with kept(records):
-        result = _tally(records, is_rejected, load_id)
-        if result.rejected:
-            store.rejected_records.append_load(records.where(is_rejected), load_id)
-        if result.loaded:
-            store.append(records.where(~is_rejected), load_id)
-    return result
+        return write_records(store, records, load_id or new_load_id())
 
 
 def load_responses(
@@ -121,35 +126,33 @@ def load_responses(
     specs: DataFrame,
     rules: DataFrame | None = None,
     load_id: str | None = None,
+    hold_content: bool = False,
 ) -> LoadResult:
     """Log the records of API responses, with personal fields masked if `rules` are given."""
-    return load_records(store, prepare_records(spread(responses), specs, rules), load_id)
+    records = prepare_records(spread(responses), specs, rules, hold_content)
+    return load_records(store, records, load_id)
 
 
-def load_and_publish(
-    spark: SparkSession,
-    folder: str,
-    destination: str,
-    specs: DataFrame,
-    rules: DataFrame | None = None,
-    database: str | None = None,
-) -> Store:
-    """Go all the way from a folder of saved responses to one flat view per type.
+def _last_run(store: Store, loader: str) -> Row | None:
+    return store.progress.read().where(F.col("loader") == loader).orderBy(F.desc("load_no")).first()
 
-    Running it again on the same folder logs only the records that have been added since.
-    """
-    store = Store(spark, destination, database)
-    load_id = stable_load_id("folder", files.qualified(spark, folder))
-    load_responses(store, read_responses(spark, folder), specs, rules, load_id)
-    refresh_views(store)
-    return store
+
+def _progress_of(run: Row | None, loader: str) -> Progress:
+    return Progress(*run[: len(Progress._fields)]) if run else Progress(loader)
 
 
 def loader_progress(store: Store, loader: str) -> Progress:
     """What a scheduled loader stored at the end of its last successful run."""
-    runs = store.progress.read().where(F.col("loader") == loader)
-    last = runs.orderBy(F.desc("load_no")).first()
-    return Progress(*last) if last else Progress(loader)
+    return _progress_of(_last_run(store, loader), loader)
+
+
+def _log_totals(store: Store, run: Row | None) -> tuple[int, list[str]]:
+    """The log's rows and types. Unless it was rewritten since a run, only newer rows are read."""
+    log = store.change_log
+    goes_on = run is not None and run.counted_until in log.writes()
+    count, types, counted = (run.log_rows, run.types, run.counted_until) if goes_on else (0, [], 0)
+    added, seen = log.written_after(counted).agg(F.count("*"), F.collect_set("entity_type")).first()
+    return count + added, sorted({*types, *seen})
 
 
 def load_new_rows(
@@ -166,7 +169,8 @@ def load_new_rows(
     load, wherever it stopped, without logging anything twice. A run that finds nothing stores
     nothing.
     """
-    last = loader_progress(store, loader)
+    last_run = _last_run(store, loader)
+    last = _progress_of(last_run, loader)
     if last.loaded_until is not None:
         rows = rows.where(F.col(arrival) > moment_literal(last.loaded_until))
     taken, until = rows.agg(F.count(arrival), F.max(arrival)).first()
@@ -175,8 +179,9 @@ def load_new_rows(
 
     load_no = last.load_no + 1
     counted = rows.where(F.col(arrival) <= moment_literal(until))
-    result = load(counted, stable_load_id("schedule", loader, load_no))
-    totals = store.log().agg(F.count("*"), F.count_distinct("entity_type")).first()
-    progress = Progress(loader, load_no, taken, result.loaded, *totals, until)
-    store.progress.append(local_frame(store.spark, [progress], PROGRESS_SCHEMA))
+    result = load(counted, store.open_load_id(stable_load_id("schedule", loader, load_no)))
+    log_rows, types = _log_totals(store, last_run)
+    progress = Progress(loader, load_no, taken, result.loaded, log_rows, len(types), until)
+    row = (*progress, store.change_log.last_write(), types)
+    store.progress.append(local_frame(store.spark, [row], PROGRESS_SCHEMA))
     return progress

@@ -1,28 +1,98 @@
-"""Rewriting a stored change log."""
+"""Rewriting a stored change log: compacting it, masking it, and taking rows out of it.
 
+Every job here returns a `Removal`. If an earlier run wrote the log, its old files are left for the
+store's owner to drop, and until then the job is not `finished`. Quarantined input and tables that
+were derived from the log are not rewritten.
+"""
+
+from collections.abc import Callable
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from logloom.model import ENTITY
+from logloom.operators.masking import entities_holding, mask_fields
+from logloom.operators.skew import lookup
+from logloom.operators.state import compact, version_value
+from logloom.session import materialize
+from logloom.store.store import Removal, Store
+
+
+class Withdrawal(NamedTuple):
+    """What taking rows out did to each entity, and whether they are gone from all files."""
 
-from logloom.operators.masking import mask_fields
-from logloom.operators.state import compact
-from logloom.store.store import Store
+    report: DataFrame
+    removal: Removal
 
 
-def compact_log(store: Store, cutoff: datetime) -> None:
+def compact_log(store: Store, cutoff: datetime) -> Removal:
     """Drop replays, and versions that were already superseded at the cutoff.
 
-    No entity disappears, and the state as of any moment from the cutoff on stays the same.
+    No entity disappears, and the state as of any moment from the cutoff on stays the same. A kept
+    row may stand for several runs, so the runs loaded so far can no longer be rolled back.
     """
-    store.rewrite_log(lambda log: compact(log, cutoff))
+    return store.rewrite_log(lambda log: compact(log.drop("run_id"), cutoff))
 
 
-def mask_stored_log(store: Store, rules: DataFrame) -> None:
+def mask_stored_log(store: Store, rules: DataFrame) -> Removal:
     """Hash or blank the listed fields in every stored version.
 
     Each row records which of its keys are masked, so no value is hashed twice: not after a stop,
-    not after rules are added, and not if the row was masked while it was loaded. Quarantined
-    envelopes and tables derived from the log are not rewritten. The clear values of a log that an
-    earlier run wrote are gone only once the tables in `store.retired()` have been removed.
+    not after rules are added, and not if the row was masked while it was loaded.
+    """
+    return store.rewrite_log(lambda log: mask_fields(log, rules))
+
+
+def _withdraw(store: Store, affected: DataFrame, kept: Callable[[DataFrame], DataFrame]) -> Removal:
+    """Rewrite the log only if it has rows to lose. A stopped run may have left the copy behind."""
+    return store.bring_copy_in_step() if affected.isEmpty() else store.rewrite_log(kept)
+
+
+def erase_entities(store: Store, values: DataFrame) -> Withdrawal:
+    """Remove every version of each entity that ever held one of the strings in `value`.
+
+    The report has each entity of the log with its `rows_before`, `matching_rows` and `rows_after`.
+    """
+    store.change_log.refresh()
+    before = materialize(store.log().groupBy(*ENTITY).agg(F.count("*").alias("rows_before")))
+    erased = materialize(entities_holding(store.log(), values))
+    removal = _withdraw(store, erased, lambda log: lookup(log, erased, ENTITY, "anti"))
+    after = store.log().groupBy(*ENTITY).agg(F.count("*").alias("rows_after"))
+    report = before.join(erased, list(ENTITY), "left").join(after, list(ENTITY), "left")
+    return Withdrawal(report.fillna(0), removal)
+
+
+def roll_back_runs(store: Store, runs: DataFrame) -> Withdrawal:
+    """Remove exactly the rows that the runs in `run_id` added. Equal rows of other runs stay.
+
+    The report has each entity that lost a row, with its `removed_rows`, `kept_rows` and newest
+    remaining version. Its `outcome` is 'removed' if none remains, 'reverted' if its current state
+    went back, and otherwise 'unchanged'.
     """
-    store.rewrite_log(lambda log: mask_fields(log, rules))
+    chosen = materialize(runs.select("run_id", F.lit(True).alias("is_undone")).distinct())
+
+    def summary(log: DataFrame, counted: str, rows: str, newest: str) -> DataFrame:
+        totals = F.count(counted).alias(rows), F.max(version_value()).alias(newest)
+        return log.groupBy(*ENTITY).agg(*totals)
+
+    store.change_log.refresh()
+    marked = lookup(store.change_log.read(), chosen, ["run_id"])
+    before = summary(marked, "is_undone", "removed_rows", "old")
+    before = materialize(before.where(F.col("removed_rows") > 0))
+    removal = _withdraw(store, before, lambda log: lookup(log, chosen, ["run_id"], "anti"))
+    outcome = (
+        F.when(F.col("new").isNull(), "removed")
+        .when(F.col("new") != F.col("old"), "reverted")
+        .otherwise("unchanged")
+    )
+    after = summary(store.log(), "*", "kept_rows", "new")
+    report = before.join(after, list(ENTITY), "left").select(
+        *ENTITY,
+        "removed_rows",
+        F.zeroifnull("kept_rows").alias("kept_rows"),
+        *[f"new.{name}" for name in ("entity_id", "entity_data", "event_moment")],
+        outcome.alias("outcome"),
+    )
+    return Withdrawal(report, removal)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logloom.functions.hashes import bucket_of
 from logloom.operators.discovery import SAMPLE_ROWS, discover_keys
 from logloom.session import local_frame, materialize
 from logloom.store.store import Store
@@ -10,27 +11,39 @@ from logloom.store.tables import Table
 from logloom.store.views import View
 
 
-def without_view(store: Store, rows: DataFrame) -> DataFrame:
-    """The rows whose type has no view yet. The filter reaches the scan."""
-    published = [view.entity_type for view in store.views.published()]
-    return rows.where(~F.col("entity_type").isin(published)) if published else rows
+def _update_copy(store: Store, log: DataFrame | None, rebuild: bool | None) -> None:
+    if log is not None or (rebuild and store.keeps_copy):
+        store.rebuild_copy(log)
+    elif rebuild is None:
+        store.bring_copy_in_step()
+
+
+def _rows_without_view(store: Store) -> DataFrame:
+    """The rows whose type has no view yet. Payloads are read only from those types' buckets."""
+    rows = store.log_by_type()
+    if not store.views.registry.exists():
+        return rows
+    new = store.views.unpublished(rows.select("entity_type").distinct())
+    types = [row.entity_type for row in new.collect()]
+    in_their_buckets = F.col("type_bucket").isin(set(map(bucket_of, types)))
+    return rows.where(in_their_buckets & F.col("entity_type").isin(types))
 
 
 def refresh_views(
     store: Store,
     log: DataFrame | None = None,
-    rebuild: bool = True,
+    rebuild: bool | None = None,
     sample_rows: int = SAMPLE_ROWS,
 ) -> list[View]:
     """Publish a view for every type that lacks one, and return the new views.
 
-    Existing views keep their columns. A stored copy by type is rebuilt first, which repairs drift
-    and merges small files but rewrites the whole log; loads keep it in step, so frequent refreshes
-    can skip that with `rebuild=False`. Pass `log` to publish a change log kept outside the store.
+    Existing views keep their columns. A stored copy by type is rebuilt first if it has missed a
+    write to the log. `rebuild=True` rebuilds it regardless, which repairs outside damage and merges
+    small files, and `rebuild=False` never does. Pass `log` to publish a change log that is kept
+    outside the store.
     """
-    if log is not None or (rebuild and store.keeps_copy):
-        store.rebuild_copy(log)
-    return store.publish(discover_keys(without_view(store, store.log_by_type()), sample_rows))
+    _update_copy(store, log, rebuild)
+    return store.publish(discover_keys(_rows_without_view(store), sample_rows))
 
 
 def republish_views(store: Store, log: DataFrame | None = None) -> DataFrame:
@@ -45,8 +58,7 @@ def republish_views(store: Store, log: DataFrame | None = None) -> DataFrame:
         return local_frame(store.spark, rows, f"entity_type string, json_key string, {ordinal} int")
 
     old = numbered(store.views.published(), "old_ordinal")
-    if log is not None or store.keeps_copy:
-        store.rebuild_copy(log)
+    _update_copy(store, log, rebuild=None)
     discovered = materialize(discover_keys(store.log_by_type()))
     store.reset()
     new = numbered(store.publish(discovered), "new_ordinal")

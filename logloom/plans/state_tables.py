@@ -1,7 +1,8 @@
 """Stored current-state tables that take in loads without going back to the history.
 
-A merge writes only the entities that it inserts or updates. Merging the same envelopes again finds
-nothing to change, so a repeated or restarted merge gives the same table.
+A merge reads only the shards that its entities lie in, and writes only those that it inserts or
+updates. Merging the same envelopes again finds nothing to change, so a repeated or restarted merge
+gives the same table.
 """
 
 from collections.abc import Sequence
@@ -14,8 +15,10 @@ from logloom.operators.flatten import flatten_payload, name_columns
 from logloom.operators.state import latest_state, scan_type, state_changes
 from logloom.session import local_frame
 from logloom.store.database import Database
-from logloom.store.store import new_load_id
-from logloom.store.tables import KeyedTable
+from logloom.store.tables import KeyedTable, new_load_id
+
+# Part of the tables' layout on disk, so it cannot change once they exist.
+SHARDS = 32
 
 
 class StateTable:
@@ -24,11 +27,11 @@ class StateTable:
     def __init__(self, database: Database, name: str):
         versions = local_frame(database.spark, [], f"{LOG_SCHEMA}, outcome string, load_id string")
         schema = versions.select(*VERSION, "outcome", "load_id").schema
-        self.table = KeyedTable(database, name, schema, ENTITY)
+        self.table = KeyedTable(database, name, schema, ENTITY, SHARDS)
 
     def merge(self, envelopes: DataFrame, load_id: str | None = None) -> None:
         """Insert the new entities among valid envelopes, and replace superseded versions."""
-        changes = state_changes(self.table.read(), envelopes)
+        changes = state_changes(self.table.read_near(envelopes), envelopes)
         self.table.put(changes.withColumn("load_id", F.lit(load_id or new_load_id())))
 
     def fold(self) -> None:
@@ -55,17 +58,17 @@ class FlatTable:
         self.entity_type = entity_type
         self.columns = name_columns(database.spark, keys)
         schema = self._flatten(latest_state(local_frame(database.spark, [], LOG_SCHEMA))).schema
-        self.table = KeyedTable(database, name, schema, ["entity_href"])
+        self.table = KeyedTable(database, name, schema, ["entity_href"], SHARDS)
 
     def merge(self, envelopes: DataFrame) -> None:
         """Take in the valid envelopes of the table's type. A winner replaces every column."""
-        stored = self.table.read().select(
+        arrived = scan_type(envelopes, self.entity_type)
+        stored = self.table.read_near(arrived).select(
             *VIEW_COLUMNS,
             F.lit(self.entity_type).alias("entity_type"),
             F.col("_payload").alias("entity_data"),
         )
-        changes = state_changes(stored, scan_type(envelopes, self.entity_type))
-        self.table.put(self._flatten(changes))
+        self.table.put(self._flatten(state_changes(stored, arrived)))
 
     def read(self) -> DataFrame:
         """One row per entity: href, id, time and one cell per key."""

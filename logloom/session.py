@@ -52,15 +52,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch table and read them back.
+def materialize(rows: DataFrame, *more_rows: DataFrame) -> DataFrame:
+    """Compute rows of one schema once into a scratch table and read them back.
 
     This cuts the lineage, survives the loss of any executor, and tells the planner the true size
     of the rows, from which it decides whether they may be broadcast.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder, mode="append")
+    for part in (rows, *more_rows):
+        part.write.parquet(folder, mode="append")
     return spark.read.schema(rows.schema).parquet(folder)
 
 

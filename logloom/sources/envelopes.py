@@ -4,6 +4,8 @@
 `unparsed_line` and given no href, so that a load quarantines it instead of losing it.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -12,25 +14,61 @@ from logloom.model import SENT_SCHEMA
 
 FILES_PER_BATCH = 1000
 
+# By default Spark skips every file that is a week older than the newest one that it has seen.
+_ANY_AGE = "1000000d"
+
+
+def file_stream(
+    spark: SparkSession, files_per_batch: int, bytes_per_batch: int | None
+) -> DataStreamReader:
+    """A reader of files of any age, in batches bounded by bytes if given and else by count."""
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+    if bytes_per_batch is None:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", bytes_per_batch)
+
 
 def _envelopes(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The envelopes with their folder as `inbox` and their file's time, in microseconds."""
     lines = reader.json(
         folder,
         schema=f"{SENT_SCHEMA}, unparsed_line string",
         columnNameOfCorruptRecord="unparsed_line",
         recursiveFileLookup=True,
     )
-    href = F.when(F.col("unparsed_line").isNull(), F.col("entity_href"))
-    return lines.withColumn("entity_href", href)
+    return lines.withColumns(
+        {
+            "entity_href": F.when(F.col("unparsed_line").isNull(), F.col("entity_href")),
+            "inbox": F.lit(folder),
+            "file_time": F.unix_micros("_metadata.file_modification_time"),
+        }
+    )
 
 
 def read_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     """All envelopes that lie in the folder now."""
-    return _envelopes(spark.read, folder)
+    return _envelopes(spark.read, folder).drop("inbox", "file_time")
 
 
 def stream_envelopes(
-    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    folder: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """The folder's envelopes as a stream of bounded batches, oldest files first."""
-    return _envelopes(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder)
+    return _envelopes(file_stream(spark, files_per_batch, bytes_per_batch), folder)
+
+
+def with_waiting_files(batch: DataFrame) -> DataFrame:
+    """A batch of `stream_envelopes`, and all that has arrived but was left to later batches.
+
+    A batch from any other source is returned as it is.
+    """
+    if "inbox" not in batch.columns:
+        return batch
+    waiting = [
+        _envelopes(batch.sparkSession.read, inbox).where(F.col("file_time") >= oldest)
+        for inbox, oldest in batch.groupBy("inbox").agg(F.min("file_time")).collect()
+    ]
+    return reduce(lambda rows, more: rows.unionByName(more), waiting) if waiting else batch

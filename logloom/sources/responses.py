@@ -8,7 +8,9 @@
 Each response keeps its `source_file`. Bodies are not parsed here, so none can fail a scan.
 """
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +18,12 @@ from pyspark.sql.streaming import DataStreamReader
 
 from logloom.functions.moments import instant_to_moment
 from logloom.model import RESPONSE_SCHEMA
-from logloom.sources.envelopes import FILES_PER_BATCH
+from logloom.sources.envelopes import FILES_PER_BATCH, file_stream
 
 
-def _responses(reader: Callable[[], DataFrameReader | DataStreamReader], folder: str) -> DataFrame:
+def _responses(
+    reader: Callable[[], DataFrameReader | DataStreamReader], folder: str | list[str]
+) -> DataFrame:
     path = F.col("_metadata.file_path")
     packed = reader().json(
         folder, RESPONSE_SCHEMA, recursiveFileLookup=True, pathGlobFilter="{*.jsonl*,part-*}"
@@ -42,10 +46,28 @@ def read_responses(spark: SparkSession, folder: str) -> DataFrame:
     return _responses(lambda: spark.read, folder)
 
 
+def list_response_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each `source_file` under the folder with its size and time. No content is read."""
+    names = "{*.json,*.jsonl*,part-*}"
+    listing = spark.read.options(recursiveFileLookup=True, pathGlobFilter=names)
+    return listing.load(folder, "binaryFile").select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("length").alias("file_bytes"),
+        instant_to_moment(F.col("modificationTime")).alias("modified_at"),
+    )
+
+
+def read_response_files(spark: SparkSession, source_files: Iterable[str]) -> DataFrame:
+    """One row per response in the given files. Their names are never taken as patterns."""
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(name)) for name in source_files]
+    return _responses(lambda: spark.read, paths)
+
+
 def stream_responses(
-    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    folder: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """The folder's responses as a stream of bounded batches, oldest files first."""
-    return _responses(
-        lambda: spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder
-    )
+    return _responses(lambda: file_stream(spark, files_per_batch, bytes_per_batch), folder)

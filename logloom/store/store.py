@@ -1,7 +1,7 @@
 """A change log together with its copy by type, its views and its quarantines."""
 
-import uuid
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,28 +10,56 @@ from logloom.functions.hashes import TYPE_BUCKET_SQL, type_bucket
 from logloom.model import ENTITY, ENVELOPE, LOG_SCHEMA, SENT_SCHEMA
 from logloom.operators.skew import missing_rows
 from logloom.store.database import Database
-from logloom.store.tables import LoadTable, Table
+from logloom.store.tables import LoadTable, Table, new_load_id
 from logloom.store.views import View, Views
 
-_STORED_LOG_SCHEMA = f"{LOG_SCHEMA}, masked_keys array<string>"
+_STORED_LOG_SCHEMA = f"{LOG_SCHEMA}, masked_keys array<string>, run_id bigint"
 
 _REJECTED_ENVELOPE_SCHEMA = (
     f"{SENT_SCHEMA}, no_href boolean, no_type boolean, bad_time boolean, reason string, "
     "unparsed_line string"
 )
 
-# Rejected records are only pointed at. Their content may be personal and cannot be masked.
+# The content of a rejected record may be personal and cannot be masked, so it is held on request.
 _REJECTED_RECORD_SCHEMA = (
     "response_id bigint, feed string, date_key string, ordinal int, reason string, "
-    "source_file string"
+    "source_file string, content string"
 )
 
+_MANIFEST_SCHEMA = (
+    "source_file string, file_bytes bigint, modified_at timestamp_ntz, is_reread boolean, "
+    "run_no int, batch_no int, first_key bigint, last_key bigint"
+)
+
+_LEDGER_SCHEMA = (
+    "source_file string, response_key bigint, response_id bigint, feed string, run_no int, "
+    "batch_no int, n_bytes bigint, logged_rows bigint"
+)
+
+EXPORT_SCHEMA = "destination string, export_no int, finished boolean, sent_until bigint"
+
 PROGRESS_SCHEMA = (
     "loader string, load_no int, taken bigint, load_rows bigint, log_rows bigint, "
-    "tables_qty bigint, loaded_until timestamp_ntz"
+    "tables_qty bigint, loaded_until timestamp_ntz, counted_until bigint, types array<string>"
 )
 
 
+@dataclass(frozen=True)
+class Removal:
+    """Whether rows that were taken out of a store are gone from its files too.
+
+    A run deletes only the tables that it created. `leftovers` has the catalog names and folders of
+    the others. Nothing reads them, but they hold the old rows until the store's owner drops them.
+    """
+
+    leftovers: dict[str, str]
+
+    @property
+    def finished(self) -> bool:
+        """Whether no file holds a removed row any more."""
+        return not self.leftovers
+
+
 class Store:
     """The tables and views under one folder, opened as one catalog database.
 
@@ -44,6 +72,9 @@ class Store:
     | `rejected_envelopes` | Envelopes without an href, a type or a readable time         |
     | `rejected_records`   | Where the responses and records lie that could not be loaded |
     | `load_progress`      | How far each scheduled loader has come                       |
+    | `file_manifest`      | The response files that were taken, and by which batches     |
+    | `response_ledger`    | Every response of those files, with its logged rows          |
+    | `export_progress`    | How much of the log each outside database has received       |
 
     Tables are created on first use. A store has one writer at a time and any number of readers.
     """
@@ -63,6 +94,9 @@ class Store:
         )
         self.rejected_records = LoadTable(database, "rejected_records", _REJECTED_RECORD_SCHEMA)
         self.progress = Table(database, "load_progress", PROGRESS_SCHEMA)
+        self.manifest = Table(database, "file_manifest", _MANIFEST_SCHEMA)
+        self.ledger = LoadTable(database, "response_ledger", _LEDGER_SCHEMA)
+        self.exports = Table(database, "export_progress", EXPORT_SCHEMA)
         self.views = Views(database, self.copy.name)
         if not self.keeps_copy and not database.has(self.copy.name):
             self._serve_copy_as_view()
@@ -86,16 +120,23 @@ class Store:
         return rows.select(*ENVELOPE, "type_bucket")
 
     def sql(self, statement: str, args: Mapping[str, object] | None = None) -> DataFrame:
-        """Run any SQL statement over the store's tables and views, and return its result."""
+        """Run any SQL statement over the store's tables and views, and return its result.
+
+        On `log_by_type`, a filter such as `type_bucket = bucket_of('order')` reads only one bucket.
+        """
+        self._define_bucket_function()
         return self.database.sql(statement, args)
 
     def append(self, envelopes: DataFrame, load_id: str | None = None) -> None:
         """Append valid envelopes to both logs. Nothing is merged: repeats and late rows all stay.
 
         The envelopes are computed once; the copy is filled from what the log stored. Repeating a
-        call with the same `load_id` adds to each log only what it still lacks of that load.
+        call with the same `load_id` adds to each log only what it still lacks of that load, and
+        nothing once the log has been rewritten, so that masked or removed rows never come back.
         """
         load_id = load_id or new_load_id()
+        if self.change_log.is_closed(load_id):
+            return
         is_retry = self.change_log.has_load(load_id)
         self.append_to_log(envelopes, load_id)
         if not self.keeps_copy:
@@ -105,20 +146,41 @@ class Store:
             self.copy.refresh()
             lacking = missing_rows(lacking, self.copy.read().where(F.col("load_id") == load_id))
         self.copy.append(_bucketed(lacking))
+        if self._uncopied_loads() == {load_id}:
+            self.copy.add_note("covers", self.change_log.last_write())
+
+    def open_load_id(self, load_id: str) -> str:
+        """This id or, if a rewrite has closed it, a stable successor that can still take rows."""
+        while self.change_log.is_closed(load_id):
+            load_id += "-again"
+        return load_id
 
     def append_to_log(self, envelopes: DataFrame, load_id: str | None = None) -> None:
         """Append to the change log alone, as when a rebuild of the copy follows anyway."""
         self._create_logs()
         self.change_log.append_load(_complete(envelopes), load_id or new_load_id())
 
-    def rebuild_copy(self, log: DataFrame | None = None) -> None:
+    def rebuild_copy(self, log: DataFrame | None = None) -> Removal:
         """Store `log_by_type` afresh from the whole log. Views stay readable meanwhile.
 
         To serve a change log that is kept outside this store, pass it as `log` at every rebuild.
         """
-        self.copy.replace(_bucketed(self.change_log.read() if log is None else log))
+        notes = [("covers", self.change_log.last_write())]
+        if log is None:
+            self._require_own_log()
+            self.copy.replace(_bucketed(self.change_log.read()), notes)
+        else:
+            self.copy.replace(_bucketed(log), [*notes, ("source", "outside")])
+        return _removal(self.copy)
 
-    def drop_copy(self) -> None:
+    def bring_copy_in_step(self) -> Removal:
+        """Rebuild the stored copy if the log has had a write that the copy has not."""
+        if self.keeps_copy and self._uncopied_loads():
+            self.change_log.refresh()
+            self.rebuild_copy()
+        return _removal(self.change_log, self.copy)
+
+    def drop_copy(self) -> Removal:
         """Serve `log_by_type` as a view of the log, until `rebuild_copy` stores it again.
 
         This halves storage and load time. In return every view reads through the whole log.
@@ -126,52 +188,69 @@ class Store:
         self.change_log.create()
         self.copy.drop()
         self._serve_copy_as_view()
+        return _removal(self.copy)
 
-    def rewrite_log(self, rewrite: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite_log(self, rewrite: Callable[[DataFrame], DataFrame]) -> Removal:
         """Replace the log by a function of itself, and bring the copy in step.
 
         The log changes in one step, so a stop leaves it wholly old or wholly new. If applying
-        `rewrite` twice equals applying it once, a stopped run can simply be started again. All
-        loads are merged into one, so an earlier load that is retried afterwards is logged anew.
+        `rewrite` twice equals applying it once, a stopped run can simply be started again.
         """
-        if not self.change_log.exists():
-            return
-        rewritten = rewrite(self.change_log.read().drop("load_id"))
-        self.change_log.replace(rewritten.withColumn("load_id", F.lit(new_load_id())))
-        if self.keeps_copy:
-            self.rebuild_copy()
+        self._require_own_log()
+        if self.change_log.exists():
+            self.change_log.refresh()
+            self.change_log.rewrite(rewrite(self.change_log.read().drop("load_id")))
+        return self.bring_copy_in_step()
 
     def publish(self, definitions: DataFrame) -> list[View]:
         """Publish views with the given `(entity_type, json_keys)`, unless they exist already."""
         if not self.database.has(self.copy.name):
             self._create_logs()
+        self._define_bucket_function()
         return self.views.publish(definitions)
 
-    def reset(self, full: bool = False) -> None:
+    def reset(self, full: bool = False) -> Removal:
         """Drop the views and, if `full`, the store's tables too. Nothing else is touched."""
         self.views.drop()
         if not full:
-            return
+            return _removal()
         if not self.keeps_copy:
             self.database.drop_view(self.copy.name)
         for table in self.tables():
             table.drop()
+        return _removal(*self.tables())
 
     def retired(self) -> dict[str, str]:
         """Tables of earlier runs that a rewrite or a reset has left to be removed, with folders."""
-        return dict(item for table in self.tables() for item in table.retired().items())
+        return _removal(*self.tables()).leftovers
 
     def tables(self) -> list[Table]:
         """The tables that belong to the store, whether or not they exist yet."""
         return [
             self.views.registry,
             self.progress,
+            self.exports,
+            self.manifest,
+            self.ledger,
             self.rejected_envelopes,
             self.rejected_records,
             self.change_log,
             self.copy,
         ]
 
+    def _uncopied_loads(self) -> set[str]:
+        return self.change_log.loads_after(max(map(int, self.copy.notes("covers")), default=0))
+
+    def _require_own_log(self) -> None:
+        if self.copy.notes("source") and not self.change_log.last_write():
+            raise ValueError("The store serves an outside log, which its empty one cannot replace")
+
+    def _define_bucket_function(self) -> None:
+        name = self.database.qualify("bucket_of")
+        if not self.spark.catalog.functionExists(name):
+            signature = f"{name}(entity_type string) RETURNS bigint"
+            self.spark.sql(f"CREATE FUNCTION {signature} RETURN {TYPE_BUCKET_SQL}")
+
     def _create_logs(self) -> None:
         if self.keeps_copy:
             self.copy.create()
@@ -185,9 +264,8 @@ class Store:
         )
 
 
-def new_load_id() -> str:
-    """An id for a load that is not meant to be repeated."""
-    return uuid.uuid4().hex
+def _removal(*tables: Table) -> Removal:
+    return Removal(dict(item for table in tables for item in table.retired().items()))
 
 
 def _complete(envelopes: DataFrame) -> DataFrame:

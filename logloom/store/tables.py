@@ -10,11 +10,13 @@ nothing reads it any more, but its files stay until the store's owner drops it.
 
 import itertools
 import logging
+import math
 import re
 import secrets
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,6 +35,11 @@ _RETIRED = "_RETIRED"
 _created_in_this_run: set[str] = set()
 
 
+def new_load_id() -> str:
+    """An id for a load that is not meant to be repeated."""
+    return uuid.uuid4().hex
+
+
 def _add_files(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
     """Append Parquet files under an attempt number of their own.
 
@@ -80,14 +87,25 @@ class Table:
         """Add rows. Columns that the table lacks are ignored, and those the rows lack are null."""
         self._insert(rows, self._writable())
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole contents in one step. They may be derived from the table itself."""
+    def replace(self, rows: DataFrame, notes: Iterable[tuple[str, object]] = ()) -> None:
+        """Make `rows` and `notes` the whole contents in one step. The rows may read the table."""
         outdated = self._versions()
         version = self._new_version()
         self._insert(rows, version)
+        for topic, note in notes:
+            files.touch(self.spark, f"{self._folder(version)}/_{topic}/{note}")
         self._publish(version)
         self._discard(outdated)
 
+    def add_note(self, topic: str, note: object) -> None:
+        """Keep a word about the present contents, as the name of an empty file beside them."""
+        files.touch(self.spark, f"{self._folder(self._writable())}/_{topic}/{note}")
+
+    def notes(self, topic: str) -> list[str]:
+        """The notes on one topic since the contents were last replaced."""
+        version = self._current()
+        return files.children(self.spark, f"{self._folder(version)}/_{topic}") if version else []
+
     def refresh(self) -> None:
         """Take in files that this session has not seen, such as those of a write that stopped."""
         if version := self._current():
@@ -118,8 +136,7 @@ class Table:
 
     def _notice_files(self, version: str) -> None:
         if self.partition_by:
-            names = files.children(self.spark, self._folder(version))
-            self._register_partitions(version, [n.split("=")[1] for n in names if "=" in n])
+            self._register_partitions(version, self._partitions(version))
         else:
             self.spark.catalog.refreshTable(self.database.qualify(version))
 
@@ -200,15 +217,13 @@ class Table:
             elif not was_retired:
                 logger.warning("Retired %s; files left for you to remove: %s", table, folder)
 
+    def _partitions(self, version: str) -> list[str]:
+        names = files.children(self.spark, self._folder(version))
+        return [name.split("=")[1] for name in names if "=" in name]
+
     def _partition_folder(self, version: str, value: str) -> str:
         return f"{self._folder(version)}/{self.partition_by}={value}"
 
-    def _add_to_partition(self, rows: DataFrame, version: str, value: str) -> None:
-        """Write straight into one partition, which spares sorting the rows by partition."""
-        stored = self._conform(rows).drop(self.partition_by)
-        _add_files(stored, self._partition_folder(version, value))
-        self._register_partitions(version, [value])
-
     def _register_partitions(self, version: str, values: Sequence[str]) -> None:
         """Make partitions known to the catalog, which also refreshes the table's file list."""
         table = self.database.qualify(version)
@@ -217,45 +232,99 @@ class Table:
 
 
 class LoadTable(Table):
-    """An append-only table with one partition per load, which makes loads safe to repeat."""
+    """A table that grows by one partition per load, which makes loads safe to repeat.
+
+    Writes are numbered from 1 and rows keep their `write_no`, so a reader can ask for what is new.
+    """
 
     def __init__(self, database: Database, name: str, schema: str):
-        super().__init__(database, name, f"{schema}, load_id string", "load_id")
+        super().__init__(database, name, f"{schema}, write_no bigint, load_id string", "load_id")
 
     def has_load(self, load_id: str) -> bool:
-        """Whether a load with this id was ever begun."""
+        """Whether a load with this id was begun since the last rewrite."""
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", load_id):
             raise ValueError(f"Load ids take letters, digits, '_', '.' and '-': {load_id!r}")
         version = self._current()
         return bool(version) and files.exists(self.spark, self._partition_folder(version, load_id))
 
+    def has_finished(self, load_id: str) -> bool:
+        """Whether all rows of a load with this id were ever written."""
+        version = self._current()
+        return bool(version) and self._is_marked(version, f"_finished/{load_id}")
+
+    def is_closed(self, load_id: str) -> bool:
+        """Whether a rewrite has taken in this load, so that repeating it would undo the rewrite."""
+        return not self.has_load(load_id) and self.has_finished(load_id)
+
     def read_load(self, load_id: str) -> DataFrame:
         """The rows of one load."""
         return self.read().where(F.col("load_id") == load_id)
 
+    def writes(self) -> dict[int, str]:
+        """The load id of each write by its number, from the last rewrite on."""
+        noted = (note.split("-", 1) for note in self.notes("writes"))
+        return {int(number): load_id for number, load_id in noted}
+
+    def last_write(self) -> int:
+        """The number of the latest write that was begun, or 0."""
+        return max(self.writes(), default=0)
+
+    def loads_after(self, write_no: int) -> set[str]:
+        """The loads that later writes went to."""
+        return {load_id for number, load_id in self.writes().items() if number > write_no}
+
+    def written_after(self, write_no: int) -> DataFrame:
+        """The rows that later writes have added. Earlier loads are not read."""
+        if not write_no:
+            return self.read()
+        in_later_load = F.col("load_id").isin(self.loads_after(write_no))
+        return self.read().where(in_later_load & (F.col("write_no") > write_no))
+
     def append_load(self, rows: DataFrame, load_id: str) -> None:
-        """Add a load's rows. If it was begun before, add only those that are still missing."""
-        is_retry = self.has_load(load_id)
-        version = self._writable()
-        if is_retry:
+        """Add a load's rows: the missing ones if it was begun before, and none if it is closed."""
+        if self.is_closed(load_id):
+            return
+        version, write_no = self._writable(), self.last_write() + 1
+        rows = self._conform(rows).drop("write_no", "load_id")
+        if self.has_load(load_id):
             self._register_partitions(version, [load_id])
-            rows = missing_rows(self._conform(rows).drop("load_id"), self.read_load(load_id))
-        self._add_to_partition(rows, version, load_id)
+            rows = missing_rows(rows, self.read_load(load_id))
+        self.add_note("writes", f"{write_no}-{load_id}")
+        numbered = rows.withColumn("write_no", F.lit(write_no).cast("bigint"))
+        _add_files(numbered, self._partition_folder(version, load_id))
+        self._register_partitions(version, [load_id])
+        self.add_note("finished", load_id)
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Make `rows` the whole contents as one load, and close the loads that had finished."""
+        load_id = new_load_id()
+        notes = [("finished", earlier) for earlier in self.notes("finished")]
+        notes.append(("writes", f"{self.last_write() + 1}-{load_id}"))
+        self.replace(rows.withColumn("load_id", F.lit(load_id)), notes)
 
 
 class KeyedTable(Table):
     """A table with one row per key, in which a write costs about as much as the rows it changes.
 
-    Changed rows are stored as numbered patches that the table's view lays over the base rows. Once
-    patches are many, or large beside the base, they are folded into it.
+    Base rows lie in `shards` partitions by a hash of their key, numbered from 0 downwards. Changed
+    rows are patches, numbered from 1, that the table's view lays over the base. Once patches are
+    many, or large beside the base, they are folded into it.
     """
 
     MAX_PATCHES = 64
     MAX_PATCH_SHARE = 0.25
     FREE_PATCH_BYTES = 8 << 20
 
-    def __init__(self, database: Database, name: str, schema: StructType, keys: Sequence[str]):
+    def __init__(
+        self,
+        database: Database,
+        name: str,
+        schema: StructType,
+        keys: Sequence[str],
+        shards: int = 1,
+    ):
         self.keys = keys
+        self.shards = shards
         self.columns = schema.names
         super().__init__(database, name, StructType([*schema]).add("_patch", "integer"), "_patch")
 
@@ -263,26 +332,47 @@ class KeyedTable(Table):
         """The newest row of every key."""
         return super().read().drop("_patch")
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows`, which hold each key once, the whole contents in one step."""
-        super().replace(rows.withColumn("_patch", F.lit(0)))
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The newest rows of at least the keys in `rows`, reading no shard that none is in."""
+        if not self.exists():
+            return self.read()
+        shards = ", ".join(map(str, [1, *rows.agg(F.collect_set(self._shard())).first()[0]]))
+        table = self.database.qualify(self._current())
+        parts = f"(SELECT * FROM {table} WHERE _patch > 0 OR _patch IN ({shards}))"
+        return self.spark.sql(self._view_query(parts))
 
     def put(self, rows: DataFrame) -> None:
-        """Insert rows, which hold each key once, in place of the stored rows with their keys."""
-        version = self._writable()
-        names = files.children(self.spark, self._folder(version))
-        patch = sum(name.startswith("_patch=") for name in names)
-        self._add_to_partition(rows, version, str(patch))
+        """Insert rows, which hold each key once, in place of the stored rows with their keys.
 
-        base_bytes = files.size(self.spark, self._partition_folder(version, "0"))
-        patch_bytes = files.size(self.spark, self._folder(version)) - base_bytes
-        allowed_bytes = max(self.FREE_PATCH_BYTES, self.MAX_PATCH_SHARE * base_bytes)
-        if patch >= self.MAX_PATCHES or patch_bytes > allowed_bytes:
+        Without rows, nothing is written.
+        """
+        version = self._writable()
+        parts = [int(value) for value in self._partitions(version)]
+        patch = rows.withColumn("_patch", F.lit(max([0, *parts]) + 1))
+        self._insert(patch if parts else self._as_base(rows), version)
+        if self._is_due_to_fold(version):
             self.fold()
 
     def fold(self) -> None:
         """Rewrite the table without its superseded rows."""
-        self.replace(self.read())
+        self.replace(self._as_base(self.read()))
+
+    def _shard(self) -> Column:
+        return -F.pmod(F.xxhash64(*self.keys), F.lit(self.shards)).cast("int")
+
+    def _as_base(self, rows: DataFrame) -> DataFrame:
+        base = rows.withColumn("_patch", self._shard())
+        return base.hint("rebalance", "_patch") if self.shards > 1 else base
+
+    def _is_due_to_fold(self, version: str) -> bool:
+        """A large base waits for more patches, about the square root of its megabytes."""
+        parts = self._partitions(version)
+        shards = [self._partition_folder(version, part) for part in parts if int(part) <= 0]
+        base_bytes = sum(files.size(self.spark, shard) for shard in shards)
+        patch_bytes = files.size(self.spark, self._folder(version)) - base_bytes
+        allowed_bytes = max(self.FREE_PATCH_BYTES, self.MAX_PATCH_SHARE * base_bytes)
+        allowed_patches = max(self.MAX_PATCHES, math.isqrt(base_bytes >> 20))
+        return len(parts) - len(shards) >= allowed_patches or patch_bytes > allowed_bytes
 
     def _view_query(self, table: str) -> str:
         columns = ", ".join(map(identifier, self.columns))
@@ -290,7 +380,7 @@ class KeyedTable(Table):
         same_key = " AND ".join(f"base.{key} <=> patches.{key}" for key in keys)
         return f"""
             SELECT {columns}
-            FROM (SELECT * FROM {table} WHERE _patch = 0) base
+            FROM (SELECT * FROM {table} WHERE _patch <= 0) base
             ANTI JOIN (SELECT * FROM {table} WHERE _patch > 0) patches ON {same_key}
             UNION ALL
             SELECT {columns}

@@ -5,10 +5,11 @@ columns are frozen when it is published: reports built on it do not change shape
 registry table keeps each view's keys, and views that a catalog has lost are defined again from it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +20,12 @@ from logloom.functions.moments import this_moment
 from logloom.functions.naming import column_names, view_name
 from logloom.functions.sql_text import identifier, literal
 from logloom.model import VERSION_ORDER, VIEW_COLUMNS, VIEW_SCHEMA
-from logloom.session import local_frame
+from logloom.session import local_frame, materialize
 from logloom.store.database import Database
 from logloom.store.tables import Table
 
 _CATALOG_CALLS_AT_ONCE = 8
+_VIEWS_PER_PLAN = 32
 
 _REGISTRY_SCHEMA = f"{VIEW_SCHEMA}, column_names array<string>, view_name string"
 
@@ -48,21 +50,22 @@ class View:
     name: str
 
     def query(self, log_by_type: str) -> str:
-        """The view's SQL. It reads one bucket, and parses only each entity's newest payload."""
-        cells = [
-            f"cells[{nodes.key_sql(key)}] AS {identifier(column)}"
-            for key, column in zip(self.json_keys, self.column_names)
-        ]
+        """The view's SQL. It reads one bucket, and parses each entity's newest payload once.
+
+        The parse stands behind a generator, so filters on the view's columns do not repeat it.
+        """
+        names = map(identifier, self.column_names)
+        cells = [f"cells[{place}] AS {name}" for place, name in enumerate(names)]
+        parsed = nodes.cells_sql("newest.entity_data", self.json_keys)
         return f"""
-            SELECT {", ".join([*VIEW_COLUMNS, *cells])}
+            SELECT {", ".join(["entity_href", "newest.entity_id", "newest.event_moment", *cells])}
             FROM (
-              SELECT entity_href, newest.*, {nodes.cells_sql("newest.entity_data")} AS cells
-              FROM (
-                SELECT entity_href, max(struct({", ".join(VERSION_ORDER)})) AS newest
-                FROM {log_by_type}
-                WHERE type_bucket = {bucket_of(self.entity_type)}
-                  AND entity_type = {literal(self.entity_type)}
-                GROUP BY entity_href))"""
+              SELECT entity_href, max(struct({", ".join(VERSION_ORDER)})) AS newest
+              FROM {log_by_type}
+              WHERE type_bucket = {bucket_of(self.entity_type)}
+                AND entity_type = {literal(self.entity_type)}
+              GROUP BY entity_href)
+            LATERAL VIEW explode(array({parsed})) parsed AS cells"""
 
 
 class Views:
@@ -73,24 +76,30 @@ class Views:
         self.registry = Table(database, "view_registry", _REGISTRY_SCHEMA)
         self._source = database.qualify(log_by_type)
 
-    def published(self) -> list[View]:
-        """All views, by type name."""
+    def published(self, condition: Column | None = None) -> list[View]:
+        """All views, or those whose registry row meets a condition, by type name."""
         if not self.registry.exists():
             return []
-        return [View(*row) for row in sorted(self.registry.read().collect())]
+        rows = self.registry.read() if condition is None else self.registry.read().where(condition)
+        return [View(*row) for row in sorted(rows.collect())]
+
+    def unpublished(self, rows: DataFrame) -> DataFrame:
+        """Those of a few rows per type whose type has no view yet."""
+        if not self.registry.exists():
+            return rows
+        return rows.join(self.registry.read(), "entity_type", "anti")
 
     def publish(self, definitions: DataFrame) -> list[View]:
         """Publish the `(entity_type, json_keys)` rows whose type has no view, and return those.
 
-        `published_at` is now unless the rows say otherwise. Only names leave the executors.
+        `published_at` is now unless the rows say otherwise. Only new names leave the executors.
         """
         if "published_at" not in definitions.columns:
             definitions = definitions.withColumn("published_at", this_moment())
-        named = definitions.select(
+        named = self.unpublished(definitions).select(
             "entity_type", "json_keys", "published_at", column_names("json_keys")
         )
-        known = {view.entity_type for view in self.published()}
-        wanted = {row.entity_type: row for row in named.collect() if row.entity_type not in known}
+        wanted = {row.entity_type: row for row in named.collect()}
         rows = [(*row, view_name(entity_type)) for entity_type, row in sorted(wanted.items())]
         views = [View(*row) for row in rows]
         if taken := self.database.names() & {view.name for view in views}:
@@ -104,14 +113,13 @@ class Views:
 
     def restore(self) -> None:
         """Define the registered views that the catalog lacks."""
-        if views := self.published():
-            present = self.database.names()
-            self._define([view for view in views if view.name not in present])
+        if (names := self._names()) and (lost := names - self.database.names()):
+            self._define(self.published(None if lost == names else F.col("view_name").isin(lost)))
 
     def drop(self) -> None:
         """Drop all views and forget their keys."""
-        for view in self.published():
-            self.database.drop_view(view.name)
+        for name in self._names():
+            self.database.drop_view(name)
         self.registry.drop()
 
     def read(self, entity_type: str) -> DataFrame:
@@ -121,29 +129,36 @@ class Views:
     def describe(self, views: Sequence[View] | None = None) -> DataFrame:
         """One row per key of the given views, or of all, with `published_at` and `view_rows`.
 
-        A view without payload columns gets one row with ordinal 0.
+        A view without payload columns gets one row with ordinal 0. All views are counted in one
+        scan of their source, which reads no payload.
         """
-        counts = self._union(views, lambda view: "count(*)", "entity_type string, view_rows bigint")
+        listed = self.registry.read()
+        entities = listed.withColumn("entity_href", F.lit(None))
+        if self.registry.exists():
+            entities = self.database.spark.table(self._source)
+            if views is not None:
+                types = [view.entity_type for view in views]
+                listed = listed.where(F.col("entity_type").isin(types))
+                entities = entities.where(F.col("type_bucket").isin(set(map(bucket_of, types))))
+        counts = entities.groupBy("entity_type").agg(F.count_distinct("entity_href").alias("rows"))
         return (
-            counts.join(self.registry.read(), "entity_type")
+            listed.join(counts, "entity_type", "left")
             .select("*", F.posexplode_outer("json_keys").alias("pos", "json_key"))
+            .withColumn("view_rows", F.zeroifnull("rows"))
             .select("entity_type", _ordinal(), "json_key", "published_at", "view_rows")
         )
 
     def cells(self, views: Sequence[View] | None = None) -> DataFrame:
         """The given views, or all, stacked into one table with a row per entity and column.
 
-        An entity whose view has no payload columns gets one row with ordinal 0.
+        An entity whose view has no payload columns gets one row with ordinal 0. Many views are read
+        in groups, by way of a scratch table, so that no plan grows with their number.
         """
-
-        def select_list(view: View) -> str:
-            keys = ", ".join(map(literal, view.json_keys))
-            cells = ", ".join(map(identifier, view.column_names))
-            return f"{', '.join(VIEW_COLUMNS)}, array({keys}), array({cells})"
-
+        groups = batched(self.published() if views is None else views, _VIEWS_PER_PLAN)
+        parts = [self._stacked(group) for group in groups] or [self._stacked([])]
         pairs = F.posexplode_outer(F.arrays_zip("json_keys", "cells"))
         return (
-            self._union(views, select_list, _CELLS_SCHEMA)
+            (materialize(*parts) if len(parts) > 1 else parts[0])
             .select("entity_type", *VIEW_COLUMNS, pairs)
             .select(
                 "entity_type",
@@ -154,19 +169,24 @@ class Views:
             )
         )
 
+    def _names(self) -> set[str]:
+        if not self.registry.exists():
+            return set()
+        return {row.view_name for row in self.registry.read().select("view_name").collect()}
+
     def _define(self, views: Sequence[View]) -> None:
         names, queries = [v.name for v in views], [v.query(self._source) for v in views]
         with ThreadPoolExecutor(_CATALOG_CALLS_AT_ONCE) as pool:
             list(pool.map(self.database.define_view, names, queries))
 
-    def _union(
-        self, views: Sequence[View] | None, select_list: Callable[[View], str], schema: str
-    ) -> DataFrame:
-        nothing = local_frame(self.database.spark, [], schema)
+    def _stacked(self, views: Sequence[View]) -> DataFrame:
+        nothing = local_frame(self.database.spark, [], _CELLS_SCHEMA)
         selects = [
-            f"SELECT {literal(view.entity_type)}, {select_list(view)} "
+            f"SELECT {literal(view.entity_type)}, {', '.join(VIEW_COLUMNS)}, "
+            f"array({', '.join(map(literal, view.json_keys))}), "
+            f"array({', '.join(map(identifier, view.column_names))}) "
             f"FROM {self.database.qualify(view.name)}"
-            for view in (self.published() if views is None else views)
+            for view in views
         ]
         if not selects:
             return nothing

@@ -13,19 +13,24 @@ from logloom.operators.discovery import discover_keys
 from logloom.operators.envelopes import valid_envelopes
 from logloom.operators.skew import broadcast_if_small
 from logloom.plans.loading import load_envelopes, load_records, prepare_records
-from logloom.plans.publishing import without_view
+from logloom.sources.envelopes import with_waiting_files
 from logloom.store.store import Store
 from logloom.streaming.schedule import Schedule
 
 
-def _publish_new_types(store: Store, sent: DataFrame) -> None:
-    """Discover each new type from the envelopes that were sent first.
+def _publish_new_types(store: Store, batch: DataFrame) -> None:
+    """Discover each type that is new in a batch from its envelopes that were sent first.
 
-    Using only those makes the columns the same however the feed is cut into batches. Envelopes
-    that do not say when they were sent count as sent now.
+    A batch may end in the middle of those, so the files that are still waiting are searched too.
+    The columns then depend on what has arrived and not on the size of batches. Envelopes that do
+    not say when they were sent count as sent now.
     """
-    dated = sent.withColumn("sent_at", F.coalesce("sent_at", this_moment()))
-    unpublished = without_view(store, valid_envelopes(dated))
+    types = valid_envelopes(batch).select("entity_type").distinct()
+    new_types = [row.entity_type for row in store.views.unpublished(types).collect()]
+    if not new_types:
+        return
+    dated = with_waiting_files(batch).withColumn("sent_at", F.coalesce("sent_at", this_moment()))
+    unpublished = valid_envelopes(dated).where(F.col("entity_type").isin(new_types))
     first_sent = broadcast_if_small(
         unpublished.groupBy("entity_type").agg(F.min("sent_at").alias("sent_at"))
     )

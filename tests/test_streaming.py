@@ -89,6 +89,38 @@ def test_envelopes_without_a_sending_time_get_their_view_too(store, feed):
     assert store.views.read("lead").first().x == "1"
 
 
+@pytest.mark.parametrize("limits", [(1, None), (1000, None), (1000, 10)])
+def test_columns_do_not_depend_on_the_size_of_batches(spark, store, feed, limits):
+    sent = [(2, {"late": 1, "a": 1, "b": 1}), (1, {"a": 1}), (1, {"a": 1, "b": 2})]
+    for place, (sent_on, payload) in enumerate(sent, 1):
+        envelope = {"entity_href": "a", "entity_type": "lead", "event_moment": "2024-01-01"}
+        path = feed.folder / f"{place}.jsonl"
+        write_lines(path, [envelope | {"entity_data": payload, "sent_at": day(sent_on)}])
+        os.utime(path, (place, place))
+    stream = sources.stream_envelopes(spark, str(feed.folder), *limits)
+    query = finish(streaming.ingest_envelopes(store, stream, feed.schedule, publish=True))
+    [view] = store.views.published()
+    assert (view.json_keys, view.published_at) == (["a", "b"], day(1))
+    assert query.lastProgress["batchId"] == (0 if limits == (1000, None) else 2)
+
+
+@pytest.mark.parametrize(
+    ("source", "suffixes"),
+    [(sources.stream_envelopes, ["jsonl"]), (sources.stream_responses, ["jsonl", "json"])],
+)
+def test_a_file_from_a_year_ago_is_taken_once(spark, feed, source, suffixes):
+    taken = []
+    for number, age_in_days in enumerate([0, 365]):
+        for suffix in suffixes:
+            path = feed.folder / "feed" / f"{number}.{suffix}"
+            write_lines(path, [{"envelope_id": number, "response_id": number}])
+            os.utime(path, (0, path.stat().st_mtime - age_in_days * 86_400))
+        for _ in range(1 + number):
+            stream = source(spark, str(feed.folder))
+            finish(feed.schedule.start(stream, lambda batch, _: taken.extend(batch.collect())))
+    assert sorted(row[0] for row in taken) == sorted([0, 1] * len(suffixes))
+
+
 def test_late_rows_win_only_if_they_are_newest(store, feed):
     def payloads():
         tracker = finish(streaming.track_latest_state(feed.stream(), store.database, feed.schedule))
