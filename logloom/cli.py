@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -11,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from logloom import plans, sources, streaming
 from logloom.model import FEED_SPEC_SCHEMA, MASK_RULE_SCHEMA
 from logloom.operators.audits import copy_drift
-from logloom.operators.profiling import schema_drift
+from logloom.operators.profiling import schema_drift, unwritten_numbers
 from logloom.queries import logs, payloads, privacy, records, relations, sizing, versions, views
-from logloom.session import build_session
-from logloom.store import Store
+from logloom.session import build_session, local_frame
+from logloom.store import Removal, Store
 
 Arguments = argparse.Namespace
 
@@ -28,6 +29,9 @@ QUERIES = {
 # Every command is a session of its own, so the catalog has to outlast it.
 _LASTING_CATALOG = {"spark.sql.catalogImplementation": "hive"}
 
+# The exit status of a command that has done its part, while old files still hold removed rows.
+UNFINISHED = 3
+
 
 def _open(spark: SparkSession, args: Arguments) -> Store:
     return Store(spark, args.store, args.database)
@@ -41,18 +45,38 @@ def _show(rows: DataFrame, args: Arguments) -> None:
     rows.show(args.rows, truncate=60)
 
 
+def _print_drops(leftovers: dict[str, str]) -> None:
+    for table, folder in leftovers.items():
+        print(f"DROP TABLE IF EXISTS {table} PURGE; -- {folder}")
+
+
+def _conclude(removal: Removal) -> None:
+    if not removal.finished:
+        print("-- Unfinished: these tables of earlier runs hold the old rows until you drop them.")
+        _print_drops(removal.leftovers)
+        sys.exit(UNFINISHED)
+
+
 def _load_responses(spark: SparkSession, args: Arguments) -> None:
-    """Load a folder of saved API responses and publish views for new types."""
+    """Load the new files in a folder of saved API responses and publish views for new types."""
+    specs = _read_settings(spark, args.specs, FEED_SPEC_SCHEMA)
+    rules = _read_settings(spark, args.rules, MASK_RULE_SCHEMA)
+    options = args.database, args.batch_bytes, args.hold_content
+    plans.load_and_publish(spark, args.folder, args.store, specs, rules, *options)
+
+
+def _replay(spark: SparkSession, args: Arguments) -> None:
+    """Load the quarantined responses and records that the given specs make loadable."""
     specs = _read_settings(spark, args.specs, FEED_SPEC_SCHEMA)
     rules = _read_settings(spark, args.rules, MASK_RULE_SCHEMA)
-    plans.load_and_publish(spark, args.folder, args.store, specs, rules, args.database)
+    _show(plans.replay_quarantine(_open(spark, args), specs, rules), args)
 
 
 def _stream_responses(spark: SparkSession, args: Arguments) -> None:
     """Load the response files that have arrived since the checkpoint."""
     streaming.ingest_responses(
         _open(spark, args),
-        sources.stream_responses(spark, args.folder, args.files_per_batch),
+        sources.stream_responses(spark, args.folder, args.files_per_batch, args.batch_bytes),
         _read_settings(spark, args.specs, FEED_SPEC_SCHEMA),
         streaming.Schedule(args.checkpoint, args.every),
         _read_settings(spark, args.rules, MASK_RULE_SCHEMA),
@@ -67,7 +91,7 @@ def _load_envelopes(spark: SparkSession, args: Arguments) -> None:
 
 def _stream_envelopes(spark: SparkSession, args: Arguments) -> None:
     """Load the envelope files that have arrived since the checkpoint, publishing new types."""
-    sent = sources.stream_envelopes(spark, args.folder, args.files_per_batch)
+    sent = sources.stream_envelopes(spark, args.folder, args.files_per_batch, args.batch_bytes)
     schedule = streaming.Schedule(args.checkpoint, args.every)
     streaming.ingest_envelopes(_open(spark, args), sent, schedule, publish=True).awaitTermination()
 
@@ -93,37 +117,59 @@ def _sql(spark: SparkSession, args: Arguments) -> None:
 
 
 def _audit(spark: SparkSession, args: Arguments) -> None:
-    """Show the types whose copy has drifted, and the keys that no view shows."""
+    """Show drift in the copy, keys that no view shows, and numbers too long to write out."""
     store = _open(spark, args)
     _show(copy_drift(store.log(), store.log_by_type()).where("NOT in_step"), args)
     keys = schema_drift(store.log(), store.views.registry.read())
     _show(keys.where("state <> 'published'"), args)
+    _show(unwritten_numbers(store.log()), args)
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Drop replays, and versions that were superseded before a time."""
-    plans.compact_log(_open(spark, args), args.before)
+    _conclude(plans.compact_log(_open(spark, args), args.before))
 
 
 def _mask(spark: SparkSession, args: Arguments) -> None:
     """Hash or blank personal fields in every stored version."""
-    plans.mask_stored_log(_open(spark, args), _read_settings(spark, args.rules, MASK_RULE_SCHEMA))
+    rules = _read_settings(spark, args.rules, MASK_RULE_SCHEMA)
+    _conclude(plans.mask_stored_log(_open(spark, args), rules))
+
+
+def _erase(spark: SparkSession, args: Arguments) -> None:
+    """Remove every entity that ever held one of the given values, such as an email address."""
+    report, removal = plans.erase_entities(_open(spark, args), spark.read.text(args.values))
+    _show(report.where("matching_rows > 0"), args)
+    _conclude(removal)
+
+
+def _roll_back(spark: SparkSession, args: Arguments) -> None:
+    """Remove the rows that the given load runs added."""
+    runs = local_frame(spark, [[run_id] for run_id in args.run_ids], "run_id bigint")
+    report, removal = plans.roll_back_runs(_open(spark, args), runs)
+    _show(report, args)
+    _conclude(removal)
+
+
+def _publish_children(spark: SparkSession, args: Arguments) -> None:
+    """Store what is nested in current payloads as the tables child_rows and child_keys."""
+    store = _open(spark, args)
+    plans.ChildTables(store.database).publish(store.log_by_type())
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
-    """Append the log to a JDBC table. Other options come from spark.logloom.export.* settings."""
-    sources.JdbcTable.from_settings(spark, args.url).append(_open(spark, args).log())
+    """Send the log's new rows to a JDBC table, with the spark.logloom.export.* settings."""
+    plans.export_new_rows(_open(spark, args), sources.JdbcTable.from_settings(spark, args.url))
 
 
 def _reset(spark: SparkSession, args: Arguments) -> None:
     """Drop the views and, with --full, the logs as well."""
-    _open(spark, args).reset(args.full)
+    _conclude(_open(spark, args).reset(args.full))
 
 
 def _retired(spark: SparkSession, args: Arguments) -> None:
     """List the tables that are no longer used, as the statements that would drop them."""
-    for table, folder in _open(spark, args).retired().items():
-        print(f"DROP TABLE IF EXISTS {table} PURGE; -- {folder}")
+    _print_drops(_open(spark, args).retired())
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -155,16 +201,19 @@ def build_parser() -> argparse.ArgumentParser:
     streams = [add(run) for run in (_stream_responses, _stream_envelopes)]
     for command in loads + streams:
         command.add_argument("folder", help="where the files lie")
-    for command in (loads[0], streams[0]):
+    for command in (loads[0], *streams):
+        command.add_argument("--batch-bytes", type=int, help="bound each batch by its size")
+    for command in (loads[0], streams[0], add(_replay)):
         command.add_argument("--specs", required=True, help="feed specs in JSON Lines")
         command.add_argument("--rules", help="mask rules in JSON Lines")
     for command in streams:
         command.add_argument("--checkpoint", required=True, help="where the stream keeps progress")
         command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
         command.add_argument("--files-per-batch", type=int, default=sources.FILES_PER_BATCH)
+    loads[0].add_argument("--hold-content", action="store_true", help="keep rejects, unmasked")
     loads[1].add_argument("--load-id", help="name the load, so that a retry only completes it")
 
-    add(_refresh).add_argument("--rebuild", action=argparse.BooleanOptionalAction, default=True)
+    add(_refresh).add_argument("--rebuild", action=argparse.BooleanOptionalAction)
     add(_republish)
     sql = add(_sql)
     sql.add_argument("statement")
@@ -172,6 +221,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(_audit)
     add(_compact).add_argument("--before", type=datetime.fromisoformat, required=True)
     add(_mask).add_argument("--rules", required=True, help="mask rules in JSON Lines")
+    add(_erase).add_argument("--values", required=True, help="a text file with one on each line")
+    add(_roll_back).add_argument("run_ids", type=int, nargs="+")
+    add(_publish_children)
     add(_export).add_argument("url", help="the database's JDBC URL")
     add(_reset).add_argument("--full", action="store_true")
     add(_retired)

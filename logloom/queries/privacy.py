@@ -1,5 +1,7 @@
 """Masking personal fields, checking that it is enough, and working with the pseudonyms."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,3 +123,34 @@ def pseudonym_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contacts and calls matched on the hash of their phone number."""
     matches = masking.pseudonym_matches(change_log(spark, data_dir), "contact", "call", "phone")
     return matches.drop("left_moment").toDF("phone_hash", "n_contacts", "n_calls", "last_call")
+
+
+_COMPARABLE = f"translate(trim(text, ' '), '{ascii_uppercase}', '{ascii_lowercase}')"
+
+ERASED_ENTITIES_SQL = f"""
+    WITH requested AS (
+      SELECT {_COMPARABLE} AS wanted
+      FROM (SELECT unnest([email, phone]) AS text FROM contact_records WHERE change_kind = 'delete')
+      WHERE wanted <> ''),
+    matching AS (
+      SELECT DISTINCT entity_data, true AS hit FROM (
+        SELECT entity_data, json_extract_string(tree.atom, '$') AS text
+        FROM entity_log, json_tree(if(json_valid(entity_data), entity_data, 'null')) tree
+        WHERE tree.type = 'VARCHAR')
+      WHERE {_COMPARABLE} IN (FROM requested))
+    SELECT entity_type, entity_href, count(*) AS rows_before, count(hit) AS matching_rows,
+           if(matching_rows > 0, 0, rows_before) AS rows_after
+    FROM entity_log LEFT JOIN matching USING (entity_data) GROUP BY entity_type, entity_href
+"""
+
+
+def erase_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase every entity that ever held the email or phone of a deleted address book entry."""
+    store = scratch_store(spark)
+    store.append(spread(change_log(spark, data_dir)))
+    deleted = read_table(spark, data_dir, "contact_records").where(F.col("change_kind") == "delete")
+    requested = deleted.select(F.explode(F.array("email", "phone")).alias("value"))
+    report, removal = plans.erase_entities(store, requested)
+    if not removal.finished:
+        raise RuntimeError(f"Erased rows remain until these are dropped: {removal.leftovers}")
+    return report

@@ -11,10 +11,11 @@ from logloom import plans
 from logloom.functions import moments, payloads
 from logloom.operators import envelopes, responses
 from logloom.operators.skew import spread
+from logloom.plans.loading import prepare_records
 from logloom.queries import shared_sql as sql
 from logloom.queries.inputs import scratch_store, sent_envelopes
 from logloom.sources.tables import read_table
-from logloom.store.store import new_load_id
+from logloom.store.tables import new_load_id
 
 logger = logging.getLogger(__name__)
 
@@ -59,9 +60,9 @@ REJECTED_RECORDS_SQL = f"""
 
 def quarantine_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and list every response and record that cannot be loaded, with the reason."""
-    records = responses.check_records(*_responses_and_specs(spark, data_dir))
+    records = prepare_records(*_responses_and_specs(spark, data_dir))
     quarantine = scratch_store(spark).rejected_records
-    quarantine.append_load(records.dropna(subset="reason"), new_load_id())
+    quarantine.append_load(records.where(responses.is_rejected()), new_load_id())
     return quarantine.read().select("response_id", "feed", "date_key", "ordinal", "reason")
 
 

@@ -110,3 +110,10 @@ IDENTITY_CLUSTERS_SQL = """
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entities grouped by the ids they ever shared, which reveals merged and duplicated records."""
     return graphs.identity_clusters(change_log(spark, data_dir))
+
+
+def publish_child_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all that is nested in current payloads as child tables, and read all their cells."""
+    children = plans.ChildTables(scratch_store(spark).database)
+    children.publish(change_log(spark, data_dir))
+    return children.cells()

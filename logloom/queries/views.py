@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom import plans
+from logloom.functions.sql_text import literal
 from logloom.operators import profiling, state
 from logloom.queries import shared_sql as sql
 from logloom.queries.inputs import change_log, new_envelopes, published_views, scratch_store
@@ -38,12 +39,33 @@ SALES_REPORT = r"""
     GROUP BY c.segment, o.status
 """
 
-VIEW_COVERAGE = """
-    SELECT t.entity_type, t.log_rows, t.last_moment, array_size(v.json_keys) AS view_keys
-    FROM (
-      SELECT entity_type, count(*) AS log_rows, max(event_moment) AS last_moment
-      FROM change_log GROUP BY entity_type) t
-    LEFT JOIN view_registry v USING (entity_type)
+ORDERS_BY_LAST_CHANGE = """
+    SELECT substring(string(event_moment), 1, 7) AS period, count(*) AS orders,
+           sum(log_rows) AS log_rows
+    FROM current_order
+    JOIN (
+      SELECT entity_href, count(*) AS log_rows FROM log_by_type
+      WHERE type_bucket = bucket_of('order') AND entity_type = 'order'
+      GROUP BY entity_href) USING (entity_href)
+    GROUP BY period
+"""
+
+_REPORTED_TYPES = list(map(literal, ["order", "price-list", "заявка", "owner's note", "invoice"]))
+
+TYPE_HISTORY = f"""
+    WITH monthly AS (
+      SELECT entity_type, entity_href, substring(string(event_moment), 1, 7) AS period,
+             count(*) AS log_rows
+      FROM log_by_type
+      WHERE type_bucket IN ({", ".join(f"bucket_of({name})" for name in _REPORTED_TYPES)})
+        AND entity_type IN ({", ".join(_REPORTED_TYPES)})
+      GROUP BY ALL),
+    dated AS (
+      SELECT *, min(period) OVER (PARTITION BY entity_type, entity_href) AS first_period
+      FROM monthly)
+    SELECT entity_type, period, bucket_of(entity_type) AS type_bucket, sum(log_rows) AS log_rows,
+           count(*) AS entities, count_if(period = first_period) AS new_entities
+    FROM dated GROUP BY entity_type, period
 """
 
 ORDER_CHURN = """
@@ -52,7 +74,8 @@ ORDER_CHURN = """
     FROM current_order o
     JOIN (
       SELECT entity_href, count(*) AS log_rows, min(event_moment) AS created
-      FROM log_by_type WHERE entity_type = 'order' GROUP BY entity_href) h USING (entity_href)
+      FROM log_by_type WHERE type_bucket = bucket_of('order') AND entity_type = 'order'
+      GROUP BY entity_href) h USING (entity_href)
     GROUP BY o.status
 """
 
@@ -172,16 +195,40 @@ def run_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sales_store(spark, data_dir).sql(ORDER_CHURN)
 
 
-VIEW_COVERAGE_SQL = """
-    SELECT entity_type, count(*) AS log_rows, max(event_moment) AS last_moment,
-           len(json_keys)::INT AS view_keys
-    FROM entity_log LEFT JOIN published_views USING (entity_type) GROUP BY ALL
+ORDERS_BY_LAST_CHANGE_SQL = """
+    SELECT strftime(changed, '%Y-%m') AS period, count(*) AS orders, sum(size)::BIGINT AS log_rows
+    FROM (
+      SELECT max(event_moment) AS changed, count(*) AS size
+      FROM entity_log WHERE entity_type = 'order' GROUP BY entity_href)
+    GROUP BY period
 """
 
 
-def run_user_sql(spark: SparkSession, data_dir: str, statement: str = VIEW_COVERAGE) -> DataFrame:
-    """Run any statement over the logs and the published views; by default, which types have one."""
+def run_user_sql(
+    spark: SparkSession, data_dir: str, statement: str = ORDERS_BY_LAST_CHANGE
+) -> DataFrame:
+    """Run any statement over the logs and every type's view; by default, orders by last change."""
     store = scratch_store(spark)
     store.append(change_log(spark, data_dir))
     store.publish(published_views(spark, data_dir))
+    plans.refresh_views(store)
     return store.sql(statement)
+
+
+TYPE_HISTORY_SQL = f"""
+    SELECT entity_type, strftime(event_moment, '%Y-%m') AS period, {sql.TYPE_BUCKET},
+           count(*) AS log_rows, count(DISTINCT entity_href) AS entities,
+           count(DISTINCT entity_href) FILTER (event_moment = created) AS new_entities
+    FROM (
+      SELECT *, min(event_moment) OVER (PARTITION BY entity_type, entity_href) AS created
+      FROM entity_log
+      WHERE entity_type IN ('order', 'price-list', 'заявка', 'owner''s note', 'invoice'))
+    GROUP BY ALL
+"""
+
+
+def sql_type_history(spark: SparkSession, data_dir: str, report: str = TYPE_HISTORY) -> DataFrame:
+    """Run a SQL report that reads only the buckets of the types it names; by default, by month."""
+    store = scratch_store(spark)
+    store.rebuild_copy(change_log(spark, data_dir))
+    return store.sql(report)

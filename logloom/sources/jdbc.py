@@ -1,13 +1,17 @@
 """A change log in an outside SQL database."""
 
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from datetime import datetime
 from itertools import pairwise
 from typing import Self
 from urllib.parse import urlparse
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from logloom.model import ENVELOPE
 from logloom.session import is_local, scratch_folder
@@ -17,6 +21,22 @@ BATCH_ROWS = 3000
 
 SETTINGS_PREFIX = "spark.logloom.export."
 
+# By URL scheme: the identifier quote, and the types for text of any length and for microseconds.
+_DIALECTS = {
+    "db2": ('"', "CLOB(2G)", "TIMESTAMP(6)"),
+    "derby": ('"', "CLOB", "TIMESTAMP"),
+    "mariadb": ("`", "LONGTEXT CHARACTER SET utf8mb4", "DATETIME(6)"),
+    "mysql": ("`", "LONGTEXT CHARACTER SET utf8mb4", "DATETIME(6)"),
+    "oracle": ('"', "NCLOB", "TIMESTAMP(6)"),
+    "postgresql": ('"', "TEXT", "TIMESTAMP(6)"),
+    "sqlserver": ('"', "NVARCHAR(MAX)", "DATETIME2(6)"),
+}
+_STANDARD_DIALECT = ('"', "CLOB", "TIMESTAMP(6)")
+
+
+def _exported_columns(rows: DataFrame) -> DataFrame:
+    return rows.select(*ENVELOPE, *{"export_no"}.intersection(rows.columns))
+
 
 @dataclass(frozen=True)
 class JdbcTable:
@@ -45,27 +65,47 @@ class JdbcTable:
         configured_url = options.pop("url", None)
         url = url or configured_url
         if url is None:
-            if not is_local(spark):
+            folder = urlparse(scratch_folder(spark, "export"))
+            if not is_local(spark) or folder.scheme not in ("", "file"):
                 raise ValueError(f"Set {SETTINGS_PREFIX}url to a database that executors can reach")
-            url = f"jdbc:derby:{urlparse(scratch_folder(spark, 'export')).path}/db;create=true"
+            url = f"jdbc:derby:{folder.path}/db;create=true"
         table = options.pop("table", "change_log")
         connections = int(options.pop("connections", cls.connections))
         return cls(url, table, options, connections)
 
+    def definition(self, schema: StructType) -> str:
+        """The statement that creates the table, with types that lose neither text nor time."""
+        quote, text_type, time_type = self._dialect()
+        types = {"string": text_type, "timestamp_ntz": time_type, "int": "INTEGER"}
+        columns = [f"{quote}{f.name}{quote} {types[f.dataType.simpleString()]}" for f in schema]
+        return f"CREATE TABLE {self.table} ({', '.join(columns)})"
+
     def append(self, log: DataFrame, batch_rows: int = BATCH_ROWS) -> None:
-        """Append envelopes in batches, creating the table on first use.
+        """Append envelopes, with any `export_no`, in batches, creating the table on first use.
 
         Each task writes in one transaction, so a task that is lost before it commits leaves
         nothing behind. One that is lost just after repeats its rows, which no view can notice.
         """
+        rows = _exported_columns(log)
+        self.create(log.sparkSession, rows.schema)
         (
-            log.select(*ENVELOPE)
-            .write.format("jdbc")
+            rows.write.format("jdbc")
             .options(url=self.url, dbtable=self.table, **self.options)
             .options(batchsize=batch_rows, numPartitions=self.connections)
             .save(mode="append")
         )
 
+    def create(self, spark: SparkSession, schema: StructType) -> None:
+        """Create the table unless it can be read. Trying that also loads the JDBC driver."""
+        try:
+            spark.read.jdbc(self.url, self.table, properties=dict(self.options))
+        except (Py4JJavaError, PySparkException):
+            properties = getattr(spark._jvm, "java.util.Properties")()
+            properties.update(self.options)
+            manager = getattr(spark._jvm, "java.sql.DriverManager")
+            with closing(manager.getConnection(self.url, properties)) as connection:
+                connection.createStatement().executeUpdate(self.definition(schema))
+
     def read(
         self, spark: SparkSession, first: datetime | None = None, last: datetime | None = None
     ) -> DataFrame:
@@ -73,14 +113,17 @@ class JdbcTable:
         slices = self._time_slices(first, last) if first and last else None
         options = {"preferTimestampNTZ": "true", "fetchsize": str(BATCH_ROWS), **self.options}
         rows = spark.read.jdbc(self.url, self.table, predicates=slices, properties=options)
-        return rows.select(*ENVELOPE)
+        return _exported_columns(rows)
+
+    def _dialect(self) -> tuple[str, str, str]:
+        return _DIALECTS.get(self.url.split(":")[1].lower(), _STANDARD_DIALECT)
 
     def _time_slices(self, first: datetime, last: datetime) -> list[str]:
         """Conditions of which every row meets exactly one, also outside the given range."""
         step = (last - first) / self.connections
         cuts = sorted({first + step * part for part in range(1, max(self.connections, 2))})
         bounds = [f"{{ts '{cut.isoformat(' ')}'}}" for cut in cuts]
-        quote = "`" if self.url.startswith("jdbc:mysql") else '"'
+        quote, *_ = self._dialect()
         moment = f"{quote}event_moment{quote}"
         return [
             f"{moment} < {bounds[0]} OR {moment} IS NULL",

@@ -94,6 +94,19 @@ def walk(value, path=""):
         yield from walk(child, f"{path}/{step}")
 
 
+def children(value, table="", row=""):
+    """`(table path, row path, value)` for every object and array element inside a value."""
+    if isinstance(value, dict):
+        steps = [(*[k.replace("~", "~0").replace("/", "~1")] * 2, v) for k, v in value.items()]
+    else:
+        steps = [("~*", *item) for item in enumerate(value, 1)] if isinstance(value, list) else []
+    for table_step, row_step, child in steps:
+        paths = f"{table}/{table_step}", f"{row}/{row_step}"
+        if isinstance(child, dict) or isinstance(value, list):
+            yield *paths, child
+        yield from children(child, *paths)
+
+
 def grouped(rows, *names):
     groups = defaultdict(list)
     for row in rows:

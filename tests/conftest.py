@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[4]",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": (
                 f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={home}"
@@ -34,9 +35,17 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def tables(tmp_path_factory):
+def data_dir():
+    """The folder of the sample tables at all scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def tables(data_dir, tmp_path_factory):
     """The tables at the scale that TEST_SCALE names, with odd rows added."""
-    source = Path(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_SCALE", "sf0.001"))
+    source = data_dir / os.environ.get("TEST_SCALE", "sf0.001")
     return SampleTables.with_odd_rows(source, tmp_path_factory.mktemp("tables"))
 
 

@@ -1,6 +1,7 @@
 """Reading files, loading them and exporting the result. All files, broken or not, are made up."""
 
 import json
+import os
 from datetime import date, datetime, timezone
 
 import pytest
@@ -12,6 +13,7 @@ from logloom.operators.envelopes import to_envelope
 from logloom.session import local_frame
 from tests.brute_force import sha256
 from tests.helpers import Stopped, assert_same_rows, day, log_of, stop, version, write_lines
+from tests.test_store import data_files
 
 SPECS = [
     ("rocks", "rock", "keyed", "by_date", "id", "id", None),
@@ -68,6 +70,63 @@ def test_the_whole_load_can_be_run_again(spark, saved, tmp_path):
     assert store.views.read("storm").first().event_moment == datetime(2024, 1, 3, 3, 12)
 
 
+def test_a_rerun_reads_only_new_files_and_brings_no_clear_value_back(spark, store, saved):
+    specs = local_frame(spark, SPECS, FEED_SPEC_SCHEMA)
+    rules = local_frame(spark, [("rock", "name")], MASK_RULE_SCHEMA)
+    assert plans.load_folder(store, str(saved), specs) == (4, 2)
+    plans.mask_stored_log(store, rules)
+    plans.compact_log(store, day(9))
+
+    # Other content behind the same size and time shows if a finished file is read again.
+    finished = saved / "2024" / "january.jsonl"
+    before = finished.stat()
+    finished.write_text(finished.read_text().replace("A2", "A3"))
+    os.utime(finished, ns=(before.st_atime_ns, before.st_mtime_ns))
+    (saved / "sun storms+" / "[8] 100%.json").write_text(json.dumps([STORMS[0] | {"code": "b"}]))
+    assert plans.load_folder(store, str(saved), specs, rules) == (1, 0)
+    names = store.sql("SELECT get_json_object(entity_data, '$.name') FROM log_by_type")
+    assert_same_rows(names, [(sha256("A2"),), (sha256("B"),), (None,), (None,)])
+
+
+def test_a_stopped_backfill_is_finished_and_a_grown_file_is_caught_up(
+    spark, store, tmp_path, monkeypatch
+):
+    def save(count):
+        body = json.dumps(STORMS)
+        lines = [{"response_id": n, "feed": "sun storms+", "body": body} for n in range(count)]
+        write_lines(tmp_path / "saved" / "all.jsonl", lines)
+        return len(body)
+
+    specs = local_frame(spark, SPECS, FEED_SPEC_SCHEMA)
+    folder, size = str(tmp_path / "saved"), save(4)
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(store.ledger, "append_load", stop)
+        plans.load_folder(store, folder, specs, batch_bytes=2 * size)
+    plans.load_folder(store, folder, specs)
+    save(5)
+    assert plans.load_folder(store, folder, specs) == (1, 0)
+    batches = store.ledger.read().groupBy("run_no", "batch_no").sum("logged_rows")
+    assert_same_rows(batches, [(1, 1, 2), (1, 2, 2), (2, 1, 1)])
+    assert store.log().count() == store.log_by_type().count() == 5
+
+
+def test_a_replay_logs_what_new_specs_make_loadable_once(spark, store, saved):
+    mistaken = local_frame(spark, [(*SPECS[0][:4], "size", "id", None)], FEED_SPEC_SCHEMA)
+    responses = sources.read_responses(spark, str(saved))
+    assert plans.load_responses(store, responses, mistaken, hold_content=True) == (0, 6)
+
+    specs = local_frame(spark, SPECS, FEED_SPEC_SCHEMA)
+    first = plans.replay_quarantine(store, specs).drop("feed")
+    assert_same_rows(first, [(1, 4, 3, 1), (2, 1, 0, 1), (7, 1, 1, 0)])
+    second = plans.replay_quarantine(store, specs).drop("feed")
+    assert_same_rows(second, [(1, 1, 0, 1), (2, 1, 0, 1)])
+    assert store.log_by_type().count() == 4
+    assert_same_rows(
+        store.sql("SELECT ordinal, reason, content FROM rejected_records"),
+        [(2, "no_href", '{"name":"without an id"}'), (None, "unreadable_body", "<html>")],
+    )
+
+
 def test_fields_masked_at_load_are_not_masked_again(spark, store, saved):
     specs = local_frame(spark, SPECS, FEED_SPEC_SCHEMA)
     rules = local_frame(spark, [("rock", "name")], MASK_RULE_SCHEMA)
@@ -75,6 +134,7 @@ def test_fields_masked_at_load_are_not_masked_again(spark, store, saved):
     plans.mask_stored_log(store, rules)
     names = store.sql("SELECT get_json_object(entity_data, '$.name') name FROM change_log").dropna()
     assert result == (4, 2)
+    assert store.sql("SELECT count(content) FROM rejected_records").first()[0] == 0
     assert_same_rows(names, [(sha256(name),) for name in ("A", "B", "A2")])
 
 
@@ -119,6 +179,12 @@ def test_progress_is_stored_only_after_a_load_succeeds(spark, store, monkeypatch
     assert store.log_by_type().count() == 2
     assert store.progress.read().count() == 1
 
+    for earlier in data_files(store):
+        if "change_log__v1" in earlier.parts:
+            # Made-up damage: any read of an earlier load fails.
+            earlier.write_bytes(b"not parquet")
+    assert run(*rows, version("a", {}, 3, "deal")) == ("nightly", 2, 1, 1, 3, 2, day(3))
+
 
 @pytest.mark.parametrize(
     ("moment", "expected"),
@@ -149,6 +215,41 @@ def test_an_export_keeps_the_rows_that_are_there(spark, tmp_path):
     assert_same_rows(table.read(spark, day(3), day(4)), rows * 2)
 
 
+def test_exports_send_each_logged_row_once(spark, store, tmp_path, monkeypatch):
+    table = sources.JdbcTable(f"jdbc:derby:{tmp_path}/db;create=true", "exported")
+    old, late = version("a", {}, 5), version("b", None, datetime(2001, 1, 1, 0, 0, 0, 7))
+    store.append(log_of(spark, old))
+    assert plans.export_new_rows(store, table) == 1
+    store.append(log_of(spark, old, late))
+    plans.mask_stored_log(store, local_frame(spark, [], MASK_RULE_SCHEMA))
+
+    def send_a_part(destination, rows, _batch_rows, send=sources.JdbcTable.append):
+        send(destination, rows.where("entity_href = 'a'"))
+        raise Stopped
+
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(sources.JdbcTable, "append", send_a_part)
+        plans.export_new_rows(store, table)
+    assert [plans.export_new_rows(store, table) for _ in range(2)] == [2, 3]
+    assert_same_rows(table.read(spark), [(*old, 1), (*old, 2), (*late, 2)])
+
+
+@pytest.mark.parametrize(
+    ("scheme", "columns"),
+    [
+        ("mysql", "`data` LONGTEXT CHARACTER SET utf8mb4, `moment` DATETIME(6)"),
+        ("sqlserver", '"data" NVARCHAR(MAX), "moment" DATETIME2(6)'),
+        ("oracle:thin", '"data" NCLOB, "moment" TIMESTAMP(6)'),
+        ("postgresql", '"data" TEXT, "moment" TIMESTAMP(6)'),
+        ("other", '"data" CLOB, "moment" TIMESTAMP(6)'),
+    ],
+)
+def test_exported_tables_have_types_that_lose_nothing(spark, scheme, columns):
+    schema = local_frame(spark, [], "data string, moment timestamp_ntz").schema
+    table = sources.JdbcTable(f"jdbc:{scheme}://db.invalid", "log")
+    assert table.definition(schema) == f"CREATE TABLE log ({columns})"
+
+
 def test_the_command_line_loads_and_answers(spark, saved, tmp_path, capsys):
     specs = local_frame(spark, SPECS, FEED_SPEC_SCHEMA)
     write_lines(tmp_path / "specs.jsonl", [row.asDict() for row in specs.collect()])

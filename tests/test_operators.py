@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logloom.functions import moments, type_bucket
 from logloom.functions.hashes import TYPE_BUCKET_SQL, bucket_of, fingerprint
 from logloom.model import MASK_RULE_SCHEMA
-from logloom.operators import discovery, masking, paths, state
+from logloom.operators import discovery, masking, paths, profiling, state
 from logloom.operators.flatten import name_columns
 from logloom.operators.type_model import TypeModel
 from logloom.session import local_frame
@@ -130,3 +130,29 @@ def test_an_unseen_key_set_gets_the_most_similar_type(spark):
     expected = [("call", "call"), ("order", "order")]
     assert_same_rows(predicted.select("entity_href", "predicted_type"), expected)
     assert model.accuracy(predicted, "entity_type") == 0.5
+
+
+def test_typed_columns_keep_every_digit(spark):
+    huge = "1" * 42
+    log = log_of(
+        spark,
+        version("a", f'{{"small": 1, "large": 1, "mixed": 0.25, "huge": {huge}}}'),
+        version("b", '{"small": 2.0, "large": -9007199254740993, "mixed": 9007199254740993}'),
+    )
+    typed = profiling.typed_view(log, "order", ["small", "large", "mixed", "huge"])
+    assert [kind for _, kind in typed.dtypes[3:]] == ["int", "bigint", "decimal(18,2)", "string"]
+    assert_same_rows(
+        [row[3:] for row in typed.collect()],
+        [(1, 1, 0.25, huge), (2, -9007199254740993, 9007199254740993, None)],
+    )
+
+
+def test_an_overwritten_value_is_no_leak(spark):
+    # The address is made up for the test.
+    log = log_of(
+        spark,
+        version("a", '{"e": "a@b", "x": {"k": "a@b", "k": "z"}}'),
+        version("b", '{"e": "a@b", "x": [{"k": "z", "k": "to a@b"}]}'),
+    )
+    audit = masking.leak_audit(log, local_frame(spark, [("order", "e")], MASK_RULE_SCHEMA))
+    assert_same_rows(audit, [("order", "e", 2, 1, 1)])

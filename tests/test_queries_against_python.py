@@ -1,14 +1,14 @@
 """The queries that SQL cannot state, checked against plain Python or within their error bounds."""
 
 from bisect import bisect_left, bisect_right
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date, datetime
 from decimal import Decimal
 from functools import cache
 
 import pytest
 
-from logloom.queries import payloads, privacy, records, sizing, views
+from logloom.queries import payloads, privacy, records, relations, sizing, views
 from tests import brute_force
 from tests.brute_force import frozen, parse
 from tests.helpers import assert_same_rows
@@ -136,13 +136,9 @@ def test_discovered_columns(spark, tables):
 
 
 def test_typed_columns_hold_the_values_of_the_payloads(spark, tables):
-    converters = {
-        "boolean": bool,
-        "decimal(38,0)": Decimal,
-        "double": float,
-        "string": brute_force.cell,
-        "timestamp_ntz": brute_force.moment,
-    }
+    converters = defaultdict(
+        lambda: Decimal, boolean=bool, string=brute_force.cell, timestamp_ntz=brute_force.moment
+    )
     result = views.typed_entity_view(spark, tables.folder)
     types = dict(result.dtypes)
     expected = []
@@ -155,13 +151,26 @@ def test_typed_columns_hold_the_values_of_the_payloads(spark, tables):
             ]
             expected.append((row["entity_href"], row["entity_id"], row["event_moment"], *cells))
     assert_same_rows(result, expected)
-    assert [types[key] for key in ("id", "sku", "weight", "archived", "added")] == [
-        "decimal(38,0)",
-        "string",
-        "double",
-        "boolean",
-        "timestamp_ntz",
+    kinds = [types[key].partition("(")[0] for key in ("id", "sku", "weight", "archived", "added")]
+    assert kinds == ["int", "string", "decimal", "boolean", "timestamp_ntz"]
+
+
+def test_child_tables(spark, tables):
+    children = [
+        {"type": row["entity_type"], "href": row["entity_href"], "table": table, "child": child}
+        for row in brute_force.newest(tables.rows("entity_log"))
+        for table, *child in brute_force.children(parse(row["entity_data"]))
     ]
+    expected = []
+    for (entity_type, table), rows in brute_force.grouped(children, "type", "table").items():
+        keys = {key for row in rows if isinstance(row["child"][1], dict) for key in row["child"][1]}
+        for row in rows:
+            path, value = row["child"]
+            cells = {key: value.get(key) for key in keys} if isinstance(value, dict) else {}
+            for key, item in (cells or {None: value}).items():
+                cell = brute_force.cell(item)
+                expected.append((entity_type, row["href"], table, path, key, cell))
+    assert_same_rows(relations.publish_child_tables(spark, tables.folder), expected)
 
 
 def test_nested_paths(spark, tables):

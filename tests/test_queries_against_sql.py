@@ -58,7 +58,11 @@ OTHER_QUERIES = [
     (views.live_views_after_load, views.LIVE_VIEW_CELLS_SQL),
     (views.sql_report_table, views.SALES_BY_SEGMENT_SQL),
     (views.run_sql, views.ORDER_CHURN_SQL),
-    (views.run_user_sql, views.VIEW_COVERAGE_SQL),
+    (views.run_user_sql, views.ORDERS_BY_LAST_CHANGE_SQL),
+    (views.sql_type_history, views.TYPE_HISTORY_SQL),
+    (logs.export_new_loads, logs.NUMBERED_EXPORTS_SQL),
+    (logs.rollback_runs, logs.ROLLED_BACK_ENTITIES_SQL),
+    (privacy.erase_persons, privacy.ERASED_ENTITIES_SQL),
     (privacy.sha256_hex, privacy.PSEUDONYMS_SQL),
     (privacy.mask_typed_columns, privacy.MASKED_CONTACTS_SQL),
     (privacy.mask_stored_log, privacy.MASKED_LOG_FIELDS_SQL),

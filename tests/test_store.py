@@ -3,12 +3,15 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from logloom import plans
+from logloom import cli, plans
 from logloom.functions.hashes import bucket_of
 from logloom.functions.naming import view_name
 from logloom.model import ENVELOPE, MASK_RULE_SCHEMA
+from logloom.operators.masking import entities_holding
 from logloom.operators.state import scan_type
 from logloom.session import local_frame
 from logloom.store import KeyedTable, Store, Table
@@ -68,7 +71,45 @@ def test_a_type_is_read_from_its_bucket_alone(spark, store):
 
     assert_same_rows(scan_type(store.log_by_type(), "order"), [order])
     assert store.views.read("order").count() == 1
-    assert plan_of(store.views.read("order")).count("from_json") == 1
+    filtered = store.sql("SELECT * FROM current_order WHERE x > '0' AND x < '2' AND x LIKE '1%'")
+    assert plan_of(filtered).count("from_json") == 1
+    history = "FROM log_by_type WHERE type_bucket IN (bucket_of('order'), bucket_of('none'))"
+    assert store.sql(f"SELECT max(entity_href) {history}").first()[0] == "b"
+
+
+def test_many_views_are_counted_in_one_scan_and_read_in_groups(spark, store, monkeypatch):
+    monkeypatch.setattr("logloom.store.views._VIEWS_PER_PLAN", 2)
+    rows = [version(str(n), {"x": n}, 1, f"t{size}") for size in range(1, 6) for n in range(size)]
+    store.append(log_of(spark, *rows, *rows))
+    plans.refresh_views(store)
+    described = store.views.describe()
+    assert plan_of(described).count("log_by_type__v1[") == 1
+    assert_same_rows(described.select("view_rows"), [(size,) for size in range(1, 6)])
+    assert_same_rows(store.views.cells().select("cell"), [row[:1] for row in rows])
+
+
+def test_a_refresh_rebuilds_only_a_copy_that_is_behind(spark, store):
+    rows = [version("a", {"x": 1}), version("b", {"x": 2})]
+    store.append(log_of(spark, rows[0]))
+    plans.refresh_views(store)
+    before = data_files(store)
+    plans.refresh_views(reopened_with_empty_catalog(store))
+    assert data_files(store) == before
+
+    store.append_to_log(log_of(spark, rows[1]))
+    store.append(log_of(spark, rows[0]))
+    plans.refresh_views(store)
+    assert_both_logs_hold(store, [*rows, rows[0]])
+
+
+def test_views_of_an_outside_log_are_never_emptied(spark, store):
+    plans.refresh_views(store, log_of(spark, version("a", {"x": 1})))
+    plans.refresh_views(store)
+    with pytest.raises(ValueError, match="outside log"):
+        plans.refresh_views(store, rebuild=True)
+    with pytest.raises(ValueError, match="outside log"):
+        plans.compact_log(store, day(1))
+    assert store.views.read("order").count() == 1
 
 
 def test_an_append_leaves_stored_files_in_place(spark, store):
@@ -144,7 +185,7 @@ def test_tables_and_frozen_keys_outlast_the_catalog(spark, store, caplog):
     assert_same_rows(reopened.views.read("order"), [("a", "1", day(2), "2")])
 
     found = data_files(store)
-    reopened.reset(full=True)
+    assert not reopened.reset(full=True).finished
     assert {path for path in found if "change_log" in str(path)} <= data_files(store)
     assert "left for you to remove" in caplog.text
     assert reopened_with_empty_catalog(reopened).database.names() == set()
@@ -154,14 +195,67 @@ def test_tables_of_an_earlier_run_are_retired_and_not_deleted(spark, store, monk
     store.append(log_of(spark, version("a", {}), version("a", {})))
     earlier = data_files(store)
     monkeypatch.setattr("logloom.store.tables._created_in_this_run", set())
-    plans.compact_log(store, day(1))
+    removal = plans.compact_log(store, day(1))
     assert_both_logs_hold(store, [version("a", {})])
     assert earlier < data_files(store)
+    assert not removal.finished
 
-    for table in store.retired():
+    for table in removal.leftovers:
         store.sql(f"DROP TABLE {table}")
     assert not earlier & data_files(store)
     assert store.retired() == {}
+    assert store.reset(full=True).finished
+
+
+def test_the_command_line_says_when_old_rows_are_left(spark, store, monkeypatch, capsys):
+    store.append(log_of(spark, version("a", {})))
+    monkeypatch.setattr("logloom.store.tables._created_in_this_run", set())
+    with pytest.raises(SystemExit) as ending:
+        cli.main(["reset", store.database.location, "--full"])
+    assert ending.value.code == cli.UNFINISHED
+    assert "change_log__v1" in capsys.readouterr().out
+
+
+def test_an_erasure_that_stopped_is_completed(spark, store, monkeypatch):
+    # The address is made up for the test.
+    kept = [
+        version("key", {"ann@example.com": 1, "text": "to ann@example.com", "blank": " "}),
+        version("overwritten", '{"x": {"k": "ann@example.com", "k": "z"}}'),
+        version("unreadable", '{"k": "ann@example.com"'),
+    ]
+    matching = version("ann", {"x": [{"k": " Ann@Example.com "}], "y": "ann@example.com"})
+    erased = [matching, matching, version("ann", {}, 2), version("bare", '"ann@example.com"')]
+    store.append(log_of(spark, *kept, *erased), "load-1")
+    values = local_frame(spark, [["ANN@example.com"], [None], ["  "]], "value string")
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(store.copy, "_publish", stop)
+        assert_same_rows(
+            entities_holding(store.log(), values), [("order", "ann", 2), ("order", "bare", 1)]
+        )
+        plans.erase_entities(store, values)
+
+    assert plans.erase_entities(store, values).removal.finished
+    store.append(log_of(spark, *kept, *erased), "load-1")
+    assert_both_logs_hold(store, kept)
+    assert sum(pq.read_metadata(path).num_rows for path in data_files(store)) == 2 * len(kept)
+
+
+def test_a_rollback_takes_out_exactly_the_rows_of_its_runs(spark, store):
+    kept = [version("same", {"x": 1}), version("changed", {"x": 1})]
+    undone = [kept[0], version("changed", {"x": 2}, 2), version("new", {}), version("new", {})]
+    for run_id, rows in ((1, kept), (2, undone)):
+        store.append(log_of(spark, *rows).withColumn("run_id", F.lit(run_id)))
+    runs = local_frame(spark, [[2], [3]], "run_id bigint")
+    assert_same_rows(
+        plans.roll_back_runs(store, runs).report.drop("entity_type", "entity_id", "event_moment"),
+        [
+            ("same", 1, 1, '{"x": 1}', "unchanged"),
+            ("changed", 1, 1, '{"x": 1}', "reverted"),
+            ("new", 2, 0, None, "removed"),
+        ],
+    )
+    assert plans.roll_back_runs(store, runs).report.isEmpty()
+    assert_both_logs_hold(store, kept)
 
 
 @pytest.mark.parametrize(
@@ -254,6 +348,26 @@ def test_a_keyed_table_writes_only_changes_until_it_folds(spark, store, monkeypa
     assert_same_rows(store.sql("SELECT * FROM amounts"), expected)
     assert base < data_files(store)
 
+    patched = data_files(store)
     table.put(rows())
+    assert data_files(store) == patched
+
+    table.put(rows(("c", 1)))
     assert_same_rows(table.read(), expected)
     assert spark.read.parquet(*map(str, data_files(store))).count() == 4
+
+
+def test_a_merge_reads_only_the_shard_of_its_entity(spark, store):
+    state = plans.StateTable(store.database, "state")
+    state.merge(log_of(spark, *[version(str(n), {}, 5) for n in range(40)]))
+    hrefs = {path: pq.read_table(path)["entity_href"].to_pylist() for path in data_files(store)}
+    others = [path for path in hrefs if "7" not in hrefs[path]]
+    for other in others:
+        # Made-up damage: any read that strays into this shard fails.
+        other.write_bytes(b"not parquet")
+
+    newer = log_of(spark, version("7", {"x": 1}, 6))
+    state.merge(newer)
+    merged = state.table.read_near(newer).where("entity_href = '7'")
+    assert len(others) > 10
+    assert_same_rows(merged.select("event_moment", "outcome"), [(day(6), "updated")])
