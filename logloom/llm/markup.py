@@ -61,11 +61,11 @@ _PAGE, _MAIN, _ARTICLE, _ARTICLE_HEADER, _ASIDE = range(5)
 
 @dataclass(frozen=True)
 class Outline:
-    """A page's title and lines. A verdict says to keep or drop a line, or is None for neither."""
+    """A page's title and lines. A ruling says to keep or drop a line, or is None for neither."""
 
     title: str
     lines: list[str]
-    verdicts: list[bool | None]
+    rulings: list[bool | None]
 
 
 def _decoded(text: str) -> str:
@@ -124,7 +124,7 @@ class _OpenElements:
             self.counts[self._stack.pop()[0]] -= 1
 
 
-def _verdict(region: int, block: str, only_links: bool, content: int) -> bool | None:
+def _ruling(region: int, block: str, only_links: bool, content: int) -> bool | None:
     """`content` is the narrowest of the page, main and article regions that holds any text."""
     if region == _ARTICLE_HEADER:
         return block in _HEADINGS
@@ -170,4 +170,4 @@ def outline(page: str) -> Outline:
             lines.append(line)
             places.append((region, block, only_links))
     content = max((region for region, *_ in places if region <= _ARTICLE), default=_PAGE)
-    return Outline(title, lines, [_verdict(*place, content) for place in places])
+    return Outline(title, lines, [_ruling(*place, content) for place in places])

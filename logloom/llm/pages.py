@@ -71,7 +71,7 @@ def _sketches(pages: DataFrame) -> DataFrame:
     def describe(path: str, html: str) -> tuple:
         page = outline(html)
         sketch = path, _line_hash(page.title or path), list(map(_line_hash, page.lines))
-        undecided = [place for place, kept in enumerate(page.verdicts) if kept is None]
+        undecided = [place for place, kept in enumerate(page.rulings) if kept is None]
         return sketch, list(map(len, page.lines)), undecided
 
     def describe_all(batch: pa.RecordBatch) -> list:
@@ -136,7 +136,7 @@ def _template_lines(pages: DataFrame) -> DataFrame:
 def _main_texts(batch: pa.RecordBatch) -> Iterator[str]:
     for html, template in zip(batch["html"].to_pylist(), batch["template"].to_pylist()):
         page, deleted = outline(html), set(template or ())
-        deleted.update(place for place, kept in enumerate(page.verdicts) if kept is False)
+        deleted.update(place for place, kept in enumerate(page.rulings) if kept is False)
         yield "\n\n".join(line for place, line in enumerate(page.lines) if place not in deleted)
 
 
@@ -144,7 +144,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """The `page_id`, `url` and main `text` of every row: its blocks, joined by blank lines.
 
     Null and empty `html` give an empty text; broken markup and pages of any length are read whole.
-    A page without a host, alone on its host, or next to copies only, is judged by its markup. Of
+    A page without a host, alone on its host, or next to copies only, is left to its markup. Of
     two equally near URLs the earlier counts. Null ids and repeated rows are kept, and other columns
     are ignored. Pairing shuffles only line hashes, and cuts a large host into ranges.
     """

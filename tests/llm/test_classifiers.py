@@ -24,7 +24,7 @@ def folder(spark, data_dir, tmp_path_factory):
     return target
 
 
-def judged(result, folder, table, column):
+def scored(result, folder, table, column):
     """The odd rows of a result, and its held-out rows beside the `truth`."""
     rows = result.toArrow().to_pandas()
     assert len(rows) == pq.read_table(folder / "documents.parquet").num_rows
@@ -35,7 +35,7 @@ def judged(result, folder, table, column):
 
 
 def test_toxicity_on_held_out_documents(spark, folder):
-    odd, held_out = judged(queries.toxicity_scores(spark, str(folder)), folder, "labels", "toxic")
+    odd, held_out = scored(queries.toxicity_scores(spark, str(folder)), folder, "labels", "toxic")
     rejected = held_out.groupby("truth")["predicted"].mean()
     assert rejected[1] >= 0.85 and rejected[0] <= 0.02
     assert odd["score"][[-1, -2, -3]].tolist() == [0, 0, 0]
@@ -43,13 +43,13 @@ def test_toxicity_on_held_out_documents(spark, folder):
 
 def test_languages_of_held_out_documents(spark, folder):
     result = queries.document_languages(spark, str(folder))
-    odd, held_out = judged(result, folder, "documents", "lang")
+    odd, held_out = scored(result, folder, "documents", "lang")
     assert (held_out["lang_pred"] == held_out["truth"]).mean() >= 0.98
     assert sorted(odd.index[odd["lang_pred"] == languages.UNDETERMINED]) == [-4, -3, -2, -1]
 
 
 def test_quality_of_held_out_documents(spark, folder):
-    _, held_out = judged(queries.quality_scores(spark, str(folder)), folder, "labels", "quality")
+    _, held_out = scored(queries.quality_scores(spark, str(folder)), folder, "labels", "quality")
     passed = held_out.groupby("truth")["predicted"].mean()
     assert passed[1] >= 0.95 and passed[0] <= 0.1
 
