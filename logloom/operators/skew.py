@@ -5,6 +5,7 @@ window sends all rows of a key to one task. The helpers here find such keys from
 them. The sample only decides how work is divided; it never changes a result.
 """
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -110,7 +111,8 @@ def lookup(
     if hot_keys is None:
         return rows.join(table, list(keys), how)
     pieces = F.coalesce(PIECES, F.lit(1))
-    one_piece = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), pieces)
+    hashable = [name for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+    one_piece = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), pieces)
     every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
     salted = mark_hot(rows, hot_keys, keys).select(*rows.columns, one_piece.alias(SALT))
     repeated = mark_hot(table, hot_keys, keys).select(*table.columns, every_piece.alias(SALT))

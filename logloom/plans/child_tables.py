@@ -51,10 +51,8 @@ class ChildTables:
         Any other child, and an object in a table without keys, has one row with a null key.
         """
         children, is_object = self.rows.read(), F.col("cells").isNotNull()
-        objects = children.where(is_object).withColumn("cells", F.map_entries("cells"))
-        by_key = lookup(objects, self.keys.read(), CHILD_TABLE).withColumn(
-            "value", F.map_from_entries("cells")[F.col("json_key")]
-        )
+        by_key = lookup(children.where(is_object), self.keys.read(), CHILD_TABLE)
+        by_key = by_key.withColumn("value", F.col("cells")[F.col("json_key")]).drop("cells")
         others = children.where(~is_object).drop("cells")
         return by_key.unionByName(others, allowMissingColumns=True).select(
             *ENTITY, "table_path", "row_path", "json_key", F.col("value").alias("cell")

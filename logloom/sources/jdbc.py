@@ -96,7 +96,7 @@ class JdbcTable:
         )
 
     def create(self, spark: SparkSession, schema: StructType) -> None:
-        """Create the table unless it can be read. Trying that also loads the JDBC driver."""
+        """Create the table unless it can be read. Trying that also loads the JDBC classes."""
         try:
             spark.read.jdbc(self.url, self.table, properties=dict(self.options))
         except (Py4JJavaError, PySparkException):

@@ -167,15 +167,16 @@ class Store:
         """
         notes = [("covers", self.change_log.last_write())]
         if log is None:
-            self._require_own_log()
+            if self._serves_outside_log() and not self.change_log.notes("finished"):
+                raise ValueError("The store serves an outside log, and its own log is empty")
             self.copy.replace(_bucketed(self.change_log.read()), notes)
         else:
             self.copy.replace(_bucketed(log), [*notes, ("source", "outside")])
         return _removal(self.copy)
 
     def bring_copy_in_step(self) -> Removal:
-        """Rebuild the stored copy if the log has had a write that the copy has not."""
-        if self.keeps_copy and self._uncopied_loads():
+        """Rebuild the stored copy if it has missed a write, unless it is of an outside log."""
+        if self.keeps_copy and self._uncopied_loads() and not self._serves_outside_log():
             self.change_log.refresh()
             self.rebuild_copy()
         return _removal(self.change_log, self.copy)
@@ -196,7 +197,8 @@ class Store:
         The log changes in one step, so a stop leaves it wholly old or wholly new. If applying
         `rewrite` twice equals applying it once, a stopped run can simply be started again.
         """
-        self._require_own_log()
+        if self._serves_outside_log():
+            raise ValueError("The store serves an outside log, which it cannot rewrite")
         if self.change_log.exists():
             self.change_log.refresh()
             self.change_log.rewrite(rewrite(self.change_log.read().drop("load_id")))
@@ -241,9 +243,8 @@ class Store:
     def _uncopied_loads(self) -> set[str]:
         return self.change_log.loads_after(max(map(int, self.copy.notes("covers")), default=0))
 
-    def _require_own_log(self) -> None:
-        if self.copy.notes("source") and not self.change_log.last_write():
-            raise ValueError("The store serves an outside log, which its empty one cannot replace")
+    def _serves_outside_log(self) -> bool:
+        return "outside" in self.copy.notes("source")
 
     def _define_bucket_function(self) -> None:
         name = self.database.qualify("bucket_of")

@@ -52,7 +52,7 @@ def test_statuses_last_until_another_is_set(log):
     assert_same_rows(counts, [(day(n).date(), "order", name, 1) for n, name in statuses.items()])
 
 
-def test_each_arrival_is_judged_against_all_before_it(spark):
+def test_each_arrival_is_compared_with_all_before_it(spark):
     versions = [version(href, {}, on) for href, on in zip("aaaab", (2, 4, 3, 4, 1))]
     sent = [(*row, number, day(9)) for number, row in enumerate(versions)]
     arrivals = local_frame(spark, sent, f"{LOG_SCHEMA}, envelope_id bigint, sent_at timestamp_ntz")

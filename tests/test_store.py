@@ -104,6 +104,8 @@ def test_a_refresh_rebuilds_only_a_copy_that_is_behind(spark, store):
 
 def test_views_of_an_outside_log_are_never_emptied(spark, store):
     plans.refresh_views(store, log_of(spark, version("a", {"x": 1})))
+    with pytest.raises(Exception, match="without entity_href"):
+        store.append(log_of(spark, version(None, {})))
     plans.refresh_views(store)
     with pytest.raises(ValueError, match="outside log"):
         plans.refresh_views(store, rebuild=True)
