@@ -15,7 +15,7 @@ from tests.llm.corpus import with_clashing_columns
 
 def kept_lines(html):
     page = outline(html)
-    return [line for line, kept in zip(page.lines, page.verdicts) if kept is not False]
+    return [line for line, kept in zip(page.lines, page.rulings) if kept is not False]
 
 
 @pytest.mark.parametrize(
