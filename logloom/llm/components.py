@@ -30,7 +30,7 @@ def spanning_stars(links: np.ndarray) -> np.ndarray:
 def _contract_in_tasks(links: DataFrame, links_per_task: int) -> DataFrame:
     """Replace the links that meet in a task by stars, holding a bounded number at a time."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         held, count = [], 0
         for batch in batches:
             held.append(np.stack([batch["high"], batch["low"]]))
@@ -42,7 +42,7 @@ def _contract_in_tasks(links: DataFrame, links_per_task: int) -> DataFrame:
             yield spanning_stars(np.hstack(held))
 
     tasks = max(1, math.ceil(links.count() / links_per_task))
-    return map_tasks(links.coalesce(tasks), contract, "high bigint, low bigint")
+    return map_tasks(links.coalesce(tasks), to_stars, "high bigint, low bigint")
 
 
 def _are_stars(links: DataFrame) -> bool:

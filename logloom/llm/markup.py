@@ -10,6 +10,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
+from string import digits
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -22,7 +23,7 @@ _MARKUP = re.compile(
 _PAGE_END = "", "", "/", "html", ""
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_NAME_PART = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Elements by the part that they play in a page's text.
@@ -56,7 +57,7 @@ _FURNITURE_NAMES = set(
 _STATE_PREFIXES = {"category", "has", "no", "tag", "with", "without"}
 
 # Where a line stands. A region passes from an element to everything inside it.
-_PAGE, _MAIN, _ARTICLE, _ARTICLE_HEADER, _ASIDE = range(5)
+_NAMED_HEADER, _PAGE, _MAIN, _ARTICLE, _ARTICLE_HEADER, _ASIDE = range(6)
 
 
 @dataclass(frozen=True)
@@ -73,13 +74,14 @@ def _decoded(text: str) -> str:
     return html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
 
-def _is_named_furniture(attributes: dict[str, str]) -> bool:
-    names = " ".join(attributes.get(key, "") for key in ("class", "id", "role"))
-    for name in names.split():
-        parts = [part.lower() for part in _NAME_PART.findall(name)]
-        if not _FURNITURE_NAMES.isdisjoint(parts) and parts[0] not in _STATE_PREFIXES:
-            return True
-    return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+def _name_words(attributes: dict[str, str]) -> set[str]:
+    """The words in an element's classes, id and role, such as 'main' and 'nav' in 'mainNav2'."""
+    words = set()
+    for name in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
+        parts = [part.lower().rstrip(digits) for part in _NAME_PART.findall(name)]
+        if _STATE_PREFIXES.isdisjoint(parts[:1]):
+            words.update(parts)
+    return words
 
 
 def _region(tag: str, attribute_text: str, outer: int) -> int:
@@ -89,11 +91,15 @@ def _region(tag: str, attribute_text: str, outer: int) -> int:
         return _ARTICLE if outer == _ARTICLE or tag == "article" else _MAIN
     if outer == _ASIDE or tag in ("html", "body"):
         return outer
-    if tag in _FURNITURE or tag in _NOT_TEXT or attributes and _is_named_furniture(attributes):
+    words = _name_words(attributes) if attributes else set()
+    is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
+    if tag in _FURNITURE or tag in _NOT_TEXT or words & _FURNITURE_NAMES or is_hidden:
         return _ASIDE
-    if tag == "header":
-        return _ASIDE if outer == _PAGE else _ARTICLE_HEADER
-    return _ARTICLE if tag == "article" else outer
+    if tag == "article":
+        return _ARTICLE
+    if tag == "header" or "header" in words:
+        return _ARTICLE_HEADER if outer > _PAGE else _ASIDE if tag == "header" else _NAMED_HEADER
+    return outer
 
 
 class _OpenElements:
@@ -101,6 +107,7 @@ class _OpenElements:
 
     def __init__(self):
         self._stack = [("", _PAGE, "")]
+        self._has_headline = False
         self.counts = Counter()
 
     def place(self) -> tuple[int, str]:
@@ -111,6 +118,8 @@ class _OpenElements:
         """Start an element, after ending those that it ends by implication."""
         while tag in _ENDED_BY.get(self._stack[-1][2], ()):
             self.close(self._stack[-1][2])
+        if tag == "h1" and self.counts["article"] and not self._has_headline:
+            self._take_as_main_article()
         if tag not in _VOID and not (tag in _NOT_TEXT and attribute_text.endswith("/")):
             region, block = self.place()
             inner = _region(tag, attribute_text, region)
@@ -123,13 +132,23 @@ class _OpenElements:
         while self.counts[tag] > left:
             self.counts[self._stack.pop()[0]] -= 1
 
+    def _take_as_main_article(self) -> None:
+        """The first article with a headline is no furniture, whatever its wrappers are called."""
+        if any(self.counts[tag] for tag in _FURNITURE - {"form"} | _NOT_TEXT):
+            return
+        self._has_headline, region = True, _PAGE
+        if self.place()[0] == _ASIDE:
+            for depth, (tag, _, block) in enumerate(self._stack):
+                region = region if tag == "form" else _region(tag, "", region)
+                self._stack[depth] = tag, region, block
 
-def _ruling(region: int, block: str, only_links: bool, content: int) -> bool | None:
+
+def _ruling(region: int, block: str, only_links: bool, content: int, has_h1: bool) -> bool | None:
     """`content` is the narrowest of the page, main and article regions that holds any text."""
     if region == _ARTICLE_HEADER:
         return block in _HEADINGS
     if region < content:
-        return None if block == "h1" else False
+        return None if block == "h1" and not (has_h1 or only_links) else False
     if region == _ARTICLE and block in _PROSE:
         return True
     return False if only_links and block not in _HEADINGS else None
@@ -169,5 +188,6 @@ def outline(page: str) -> Outline:
         elif line := " ".join(text.split()):
             lines.append(line)
             places.append((region, block, only_links))
-    content = max((region for region, *_ in places if region <= _ARTICLE), default=_PAGE)
-    return Outline(title, lines, [_ruling(*place, content) for place in places])
+    content = max([_PAGE, *(region for region, *_ in places if region <= _ARTICLE)])
+    has_h1 = any(block == "h1" and region >= content for region, block, _ in places)
+    return Outline(title, lines, [_ruling(*place, content, has_h1) for place in places])

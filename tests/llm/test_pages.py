@@ -27,12 +27,15 @@ def kept_lines(html):
         ('<div class="has-sidebar"><div id="mainNav">no</div><p class="lead">yes</div>', ["yes"]),
         ("no<article><header><h1>a</h1>no</header>b<form>no</form><aside>no</article>", ["a", "b"]),
         ('<article><p>a</article><div id="comments"><article><p>no</article></div>', ["a"]),
+        ('<form><div class="left-sidebar"><article><h1>a</h1>b</article>no', ["a", "b"]),
+        ('<div class="site-header">no<h1><a>no</a></h1></div><div class="c3ad1">a</div>', ["a"]),
+        ('<div class="post-header"><h1>a</h1>no</div><p>b', ["a", "b"]),
         ("<form><header>no</header><main><p>a</main></form>", ["a"]),
         ("<div><a>no</a> | <a>no</a></div><p>see <a>a</a><p hidden>no<p>b", ["see a", "b"]),
         ('<ul><li class="ad">no<li>a</ul></div></p><svg/>b<p><a href="cut', ["a", "b"]),
         ("<p>&#" + "9" * 5_000 + ";" + "<b>" * 50_000 + "<" * 50_000, ["\ufffd" + "<" * 50_000]),
     ],
-    ids=range(10),
+    ids=range(13),
 )
 def test_what_markup_keeps(html, lines):
     assert kept_lines(html) == lines
