@@ -8,8 +8,9 @@ such boundaries, and then every pre-token is merged into tokens on its own.
 
 import base64
 import heapq
+from array import array
 from bisect import bisect_left
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
 from pathlib import Path
 from typing import Self
@@ -95,25 +96,27 @@ class Ranks:
         """Merge one piece of any length in n log n steps. A piece that is a token stays whole."""
         if piece in self._ranks:
             return [self._ranks[piece]]
-        end_of = {start: start + 1 for start in range(len(piece))}
-        start_of = {end: start for start, end in end_of.items()}
-        offers: list[tuple[int, int, int]] = []
-
-        def offer(start: int | None) -> None:
-            end = end_of.get(end_of.get(start))
-            if end is not None and piece[start:end] in self._ranks:
-                heapq.heappush(offers, (self._ranks[piece[start:end]], start, end))
-
-        for start in range(len(piece)):
-            offer(start)
+        # The parts as a linked list. A part that was merged into the one before it ends at 0.
+        size = len(piece)
+        end_of, start_of = array("i", range(1, size + 1)), array("i", range(-1, size))
+
+        def offers_at(starts: Iterable[int]) -> Iterator[int]:
+            """The rank and the start, as one number, of each part's merge with the next."""
+            for start in starts:
+                if start >= 0 and 0 < end_of[start] < size:
+                    if (merged := piece[start : end_of[end_of[start]]]) in self._ranks:
+                        yield self._ranks[merged] << 32 | start
+
+        offers = sorted(offers_at(range(size)))
         while offers:
-            _, start, end = heapq.heappop(offers)
-            if end_of.get(end_of.get(start)) == end:
-                del end_of[end_of[start]]
-                end_of[start], start_of[end] = end, start
-                offer(start)
-                offer(start_of.get(start))
-        return [self._ranks[piece[start:end]] for start, end in end_of.items()]
+            best = heapq.heappop(offers)
+            if best in offers_at([start := best & 0xFFFFFFFF]):
+                middle = end_of[start]
+                end_of[start], end_of[middle] = end_of[middle], 0
+                start_of[end_of[start]] = start
+                for offer in offers_at([start_of[start], start]):
+                    heapq.heappush(offers, offer)
+        return [self._ranks[piece[start:end]] for start, end in enumerate(end_of) if end]
 
 
 def _cut_into_chunks(long_texts: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFrame:

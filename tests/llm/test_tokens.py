@@ -6,6 +6,7 @@ import random
 import struct
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 import regex
@@ -53,6 +54,13 @@ def test_stitched_chunks_give_the_pre_tokens_of_the_whole(size, overlap):
         assert byte_pairs._stitch(chunks, size) == regex.findall(byte_pairs.SPLIT_PATTERN, body)
 
 
+def test_short_and_long_pre_tokens_merge_as_in_tiktoken(ranks, tiktoken_ids):
+    chance = random.Random(3)
+    pieces = ["".join(chance.choices("aaethné東", k=chance.randint(1, 120))) for _ in range(500)]
+    merged = [np.frombuffer(ids, np.int32).tolist() for ids in ranks.encode_pieces(pieces)]
+    assert merged == list(map(tiktoken_ids, pieces))
+
+
 def test_odd_rows_encode_as_tiktoken_does_and_decode_to_themselves(spark, ranks, tiktoken_ids):
     rows = [*ODD_DOCUMENTS, *LONG_DOCUMENTS, *enumerate(tricky_texts(200))]
     encoded = byte_pairs.encode(documents_of(spark, rows), ranks, chunk_chars=12, overlap_chars=6)
