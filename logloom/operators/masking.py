@@ -90,8 +90,8 @@ def leak_audit(log: DataFrame, rules: DataFrame) -> DataFrame:
     """For each rule, how often its value would survive masking inside an unlisted field.
 
     A value leaks if it occurs in any string, at any depth, under a key that no rule of the type
-    lists. Each row is searched on its own, so nothing is joined but the rules. Only a
-    field whose text holds the value is parsed further, in case a repeated key overwrites it.
+    lists. Each row is searched on its own, so nothing is joined but the rules. Only a field whose
+    text holds the value is parsed further, in case a repeated key overwrites it.
     """
 
     def is_listed(entry: Column) -> Column:
