@@ -102,17 +102,19 @@ def _links_in_tiles(members: DataFrame, similarity: float, tile_members: int) ->
     is_loose = ~F.col("linked") | (blocks == loose)
     own = F.when(is_loose, F.pmod("item", loose)).otherwise(loose + F.pmod("item", blocks - loose))
     partners = F.sequence(F.lit(0), F.when(is_loose, blocks).otherwise(loose) - 1)
+    # As one value, the key makes Spark shuffle anew instead of keeping a bucket's tiles together.
+    tile = F.struct("bucket", F.least(own, "partner"), F.greatest(own, "partner"))
     tiles = (
         lookup(members, layouts, ["bucket"], "inner")
         .withColumn("partner", F.explode(partners))
-        .groupBy("bucket", F.least(own, "partner"), F.greatest(own, "partner"))
+        .groupBy(tile)
         .agg(F.collect_list(F.struct("item", "shingles")).alias("members"))
     )
 
     def connect(batch: pa.RecordBatch) -> np.ndarray:
         links = []
-        for tile in batch["members"]:
-            items, sets = tile.values.flatten()
+        for gathered in batch["members"]:
+            items, sets = gathered.values.flatten()
             links.append(items.to_numpy()[_similar_pairs(from_lists(sets), similarity)])
         return spanning_stars(np.hstack(links))
 
