@@ -14,13 +14,12 @@ from os.path import commonprefix
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.llm.batches import map_batches, stored
 from logloom.llm.documents import readable
 from logloom.llm.markup import outline
-from logloom.operators.ordered_groups import OrderedGroups
 from logloom.operators.skew import lookup, spread
 
 # The host, and the path with its query.
@@ -89,19 +88,24 @@ def _sketches(pages: DataFrame) -> DataFrame:
 
 
 def _neighbours(sketches: DataFrame) -> DataFrame:
-    """For each host and path, the sketches of one page at the previous path and one at the next."""
-
-    def one_per_path(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("host", "path").agg(F.max("sketch").alias("sketch"))
-
-    located = sketches.select("host", "path", "sketch")
-    return (
-        OrderedGroups.of(located, ["host"], ["path"], one_per_path)
-        .with_previous("previous", F.col("sketch"))
-        .with_next("next", F.col("sketch"))
-        .rows()
-        .select("host", "path", F.array_compact(F.array("previous", "next")).alias("neighbours"))
+    """For each host and path, the sketches of one page at the previous path and one at the next.
+
+    The addresses are cut into equal ranges, whatever the size of their hosts. Only the first and
+    the last sketch of a host in each range cross the ranges' borders.
+    """
+    addresses = sketches.groupBy("host", "path").agg(F.max("sketch").alias("sketch"))
+    in_ranges = addresses.repartitionByRange("host", "path")
+    addresses = stored(in_ranges.withColumn("range", F.spark_partition_id()))
+    across = Window.partitionBy("host").orderBy("range")
+    inside = Window.partitionBy("host", "range").orderBy("path")
+    borders = addresses.groupBy("host", "range").agg(
+        F.lag(F.max("sketch")).over(across).alias("before"),
+        F.lead(F.min("sketch")).over(across).alias("after"),
     )
+    earlier = F.coalesce(F.lag("sketch").over(inside), "before")
+    later = F.coalesce(F.lead("sketch").over(inside), "after")
+    both = F.array_compact(F.array(earlier, later)).alias("neighbours")
+    return addresses.join(borders, ["host", "range"]).select("host", "path", both)
 
 
 def _shared_lines(page: dict, lengths: list[int], neighbours: list[dict]) -> np.ndarray:

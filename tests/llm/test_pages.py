@@ -63,10 +63,9 @@ def templated(section, *paragraphs):
     return f"<title>{paragraphs[0]}</title><div>Menu of {section}</div>{body}<div>Imprint</div>"
 
 
-@pytest.mark.parametrize("split_hosts", [False, True])
-def test_lines_shared_with_the_nearest_url_are_deleted(spark, request, split_hosts):
-    if split_hosts:
-        request.getfixturevalue("small_tasks")
+@pytest.mark.usefixtures("small_tasks")
+def test_lines_shared_with_the_nearest_url_are_deleted(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "24"})
     quoting = "<article><div>Share this</div><p>{}<p>A quotation</article>".format
     long_lines = [f"line {number}" for number in range(30_000)]
     cases = [
