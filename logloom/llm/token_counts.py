@@ -13,6 +13,7 @@ from pathlib import Path
 
 import ahocorasick
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -58,9 +59,13 @@ class _Lattice:
         )
         self._scores = np.full((len(self._lengths), self._lengths[-1]), -np.inf, np.float32)
         self._scores[:, 0] = np.float32(min(scores.values())) - _UNKNOWN_PENALTY
+        # Nearly half of all matches are single characters, which a table finds faster. The last
+        # piece goes to the automaton whatever its length, as an empty one cannot search.
+        self._characters = pd.Index([ord(piece) for piece in pieces if len(piece) == 1], np.int32)
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for row, piece in enumerate(pieces, start=4):
-            self._automaton.add_word(piece, row)
+            if len(piece) > 1 or piece == pieces[-1]:
+                self._automaton.add_word(piece, row)
             for length in range(1, len(piece) + 1):
                 if piece[:length] in scores:
                     self._scores[row, length - 1] = scores[piece[:length]]
@@ -69,12 +74,13 @@ class _Lattice:
     def match(self, words: list[str]) -> list[bytes]:
         """For every character of every word, the row of the longest piece that starts there."""
         joined, lengths = "".join(words), np.fromiter(map(len, words), np.int64)
-        found = np.fromiter(chain.from_iterable(self._automaton.iter(joined)), np.int32)
+        found = np.fromiter(chain.from_iterable(self._automaton.iter(joined)), np.int64)
         ends, rows = found[::2] + 1, found[1::2]
         starts = ends - self._lengths[rows]
         inside = ends <= np.repeat(np.cumsum(lengths), lengths)[starts]
         codes = np.frombuffer(joined.encode("utf-32-le"), np.int32)
-        longest = np.searchsorted(_UTF8_LIMITS, codes, side="right").astype(np.int32)
+        known = self._characters.get_indexer(codes)
+        longest = np.where(known < 0, np.searchsorted(_UTF8_LIMITS, codes, side="right"), known + 4)
         np.maximum.at(longest, starts[inside], rows[inside])
         return cut_bytes(longest.astype(self._row_type), lengths)
 
@@ -105,13 +111,14 @@ class _Lattice:
         Without byte pieces, a run of unknown characters is one token. A negative count marks a
         path that ends in such a run.
         """
-        reach = len(best)
+        pending, reaches = len(best), self._lengths[block].max(axis=1).tolist()
         best = np.concatenate([best, np.full(block.shape, -np.inf, np.float32)])
         counts = np.concatenate([counts, np.zeros(block.shape, np.int32)])
-        for here, (rows, unknown) in enumerate(zip(block, self._unknown_bytes[block])):
+        steps = zip(block, reaches, self._unknown_bytes[block])
+        for here, (rows, reach, unknown) in enumerate(steps):
             ahead = slice(here + 1, here + 1 + reach)
-            best[here : ahead.stop] -= best[here] * (np.abs(best[here]) > _REBASE_BEYOND)
-            offered = np.add(self._scores.take(rows, axis=0).T, best[here], order="C")
+            best[here : here + pending] -= best[here] * (np.abs(best[here]) > _REBASE_BEYOND)
+            offered = np.add(self._scores.take(rows, axis=0).T[:reach], best[here], order="C")
             wins = offered > best[ahead]
             np.maximum(best[ahead], offered, out=best[ahead])
             after_piece = np.abs(counts[here]) + 1
