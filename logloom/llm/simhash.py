@@ -162,6 +162,7 @@ def drop_near_duplicates(
     It is the row with the least id, nulls last. The texts' hashes break ties.
     """
     firsts = _first_rows(stored(fingerprints(documents, shingle_words)), max_distance)
-    rows = packed(documents, first=_row_key(F.xxhash64(readable("text"))))
-    kept = rows.dropDuplicates(["first"]).join(firsts.select("first").distinct(), "first", "semi")
-    return kept.select("row.*")
+    # As text the keys have one type on both sides, so the join reuses the shuffle before it.
+    keys = firsts.select(F.col("first").cast("string").alias("key")).distinct()
+    rows = packed(documents, key=_row_key(F.xxhash64(readable("text"))).cast("string"))
+    return rows.dropDuplicates(["key"]).join(keys, "key", "semi").select("row.*")

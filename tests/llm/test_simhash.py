@@ -40,11 +40,13 @@ def test_groups_of_odd_rows_and_near_copies(spark, tmp_path):
     assert_same_rows(queries.simhash_groups(spark, str(tmp_path)), expected)
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(spark):
+def test_one_row_of_each_group_stays_with_all_its_columns(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     documents = documents_of(spark, [*ODD_DOCUMENTS, (None, "A Repeated  ROW"), (5, "12 ?! 34")])
     gone = {None, "", "A Repeated  ROW"}
     expected = documents_of(spark, [row for row in set(ODD_DOCUMENTS) if row[1] not in gone])
     kept = simhash.drop_near_duplicates(documents)
+    assert plan_of(kept).count("Exchange hashpartitioning(key") == 2
     assert kept.columns == documents.columns
     assert_same_rows(kept, expected)
 
