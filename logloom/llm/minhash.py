@@ -1,11 +1,20 @@
-"""Linking similar sets of shingles: MinHash bands find candidates, and exact Jaccard decides."""
+"""Linking similar sets of shingles: MinHash bands find candidates, and exact Jaccard decides.
+
+A bucket is settled without comparing all its pairs. Every member is compared with its leader, and
+after that only its *probes* are compared with the others. Either of two choices loses no link, so
+each bucket takes the smaller:
+
+- The members unlike the leader, since all others are connected already. Near copies leave few.
+- The members that are not *peculiar*. A peculiar set has so many shingles of its own that it is
+  similar to no other peculiar one. Fillings of one template with unique values leave few.
+"""
 
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.llm.batches import from_lists, map_batches, stored
@@ -17,6 +26,7 @@ TILE_MEMBERS = 512
 
 _SHINGLES_PER_MEMBER = 1_024
 _MATRIX_COLUMNS = 4_096
+_TIE_BITS = 48
 
 
 @dataclass(frozen=True)
@@ -53,15 +63,21 @@ class Banding:
 def collisions(signatures: DataFrame) -> DataFrame:
     """The buckets in which each distinct `item` meets others, from its list of `bands`.
 
-    A bucket has a `size` and its least item as `leader`. Its id depends only on its members, so
-    items that collide in many bands make one bucket.
+    A bucket has a `size`, and as `leader` its item with the most `copies`, which is the likeliest
+    original of the others. Its id depends only on its members, so items that collide in many bands
+    make one bucket.
     """
-    entries = signatures.select("item", F.explode("bands").alias("band"))
+    # One integer orders by copies and then by item; a struct would make Spark sort to aggregate.
+    copies = F.least(F.col("copies").cast("bigint"), F.lit((1 << 63 - _TIE_BITS) - 1))
+    standing = F.shiftleft(copies, _TIE_BITS) + F.col("item").bitwiseAND((1 << _TIE_BITS) - 1)
+    entries = signatures.select("item", "copies", F.explode("bands").alias("band"))
     buckets = entries.groupBy("band").agg(
-        F.bit_xor("item").alias("bucket"), F.count("*").alias("size"), F.min("item").alias("leader")
+        F.bit_xor("item").alias("bucket"),
+        F.count("*").alias("size"),
+        F.max_by("item", standing).alias("leader"),
     )
-    shared = lookup(entries, stored(buckets.where(F.col("size") > 1)), ["band"], "inner")
-    return shared.drop("band").distinct()
+    shared = stored(buckets.where(F.col("size") > 1))
+    return lookup(entries.drop("copies"), shared, ["band"], "inner").drop("band").distinct()
 
 
 def _similar_pairs(sets: list[np.ndarray], similarity: float) -> np.ndarray:
@@ -80,33 +96,60 @@ def _similar_pairs(sets: list[np.ndarray], similarity: float) -> np.ndarray:
     return np.argwhere(np.triu(is_similar, 1)).T
 
 
-def _links_in_tiles(members: DataFrame, similarity: float, tile_members: int) -> DataFrame:
-    """Compare each member that is not `linked` to its leader with all others in its bucket.
+def _peculiar(sets: DataFrame, similarity: float) -> DataFrame:
+    """The items of which no two can be similar, because of the shingles that each holds alone.
 
-    A large bucket is cut into blocks, the unlinked members first. A tile is a pair of blocks of
-    which one is unlinked, and yields only enough links to connect what is similar in it.
+    The similarity of two sets is at most the greater of their `(length - own) / (length + own)`.
     """
-    weight = (1 + F.size("shingles") / _SHINGLES_PER_MEMBER) / tile_members
-    loose, blocks = F.col("loose"), F.col("blocks")
-    kept_apart = F.ceil(loose) + F.ceil(blocks - loose)
-    layouts = (
-        members.groupBy("bucket")
-        .agg(F.sum(F.when(~F.col("linked"), weight)).alias("loose"), F.sum(weight).alias("blocks"))
-        .where(loose > 0)
-        .select(
-            "bucket",
-            F.ceil(loose).alias("loose"),
-            F.when(blocks <= 1, 1).otherwise(kept_apart).alias("blocks"),
-        )
+    held = sets.selectExpr("item", "size(shingles) AS length", "explode(shingles) AS shingle")
+    holders = held.groupBy("shingle").agg(
+        F.count("*").alias("holders"), F.min("item").alias("item"), F.min("length").alias("length")
     )
-    is_loose = ~F.col("linked") | (blocks == loose)
-    own = F.when(is_loose, F.pmod("item", loose)).otherwise(loose + F.pmod("item", blocks - loose))
-    partners = F.sequence(F.lit(0), F.when(is_loose, blocks).otherwise(loose) - 1)
+    owned = holders.where(F.col("holders") == 1).groupBy("item", "length").count()
+    length, own = F.col("length"), F.col("count")
+    return owned.where((length - own) / (length + own) < similarity).select("item")
+
+
+def _blocks(members: DataFrame, tile_members: int) -> DataFrame:
+    """Each member's `block`, and the number of blocks it `meets`, in the buckets that have probes.
+
+    The probes fill the first blocks, which meet all. The others meet only those first ones.
+    """
+
+    def blocks_filled_by(chosen: Column) -> Column:
+        # Integers add up alike in any order, so a recomputed task lays a bucket out the same way.
+        weight = F.when(chosen, F.col("length") + _SHINGLES_PER_MEMBER).otherwise(0)
+        return F.sum(weight) / (tile_members * _SHINGLES_PER_MEMBER)
+
+    is_unlike, is_plain = ~F.col("linked"), F.col("peculiar").isNull()
+    unlike, plain, whole = map(blocks_filled_by, (is_unlike, is_plain, F.lit(True)))
+    probes = F.least(unlike, plain)
+    layouts = members.groupBy("bucket", "size").agg(
+        (plain < unlike).alias("plain_probe"),
+        F.ceil(probes).alias("probing"),
+        F.when(whole <= 1, 1).otherwise(F.ceil(probes) + F.ceil(whole - probes)).alias("blocks"),
+    )
+    probing, blocks, salts = F.col("probing"), F.col("blocks"), F.floor(F.sqrt("size"))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    repeated = layouts.where(probing > 0).withColumn("salt", every_salt)
+    salted = members.withColumn("salt", F.pmod("item", salts))
+
+    is_first = F.when(F.col("plain_probe"), is_plain).otherwise(is_unlike) | (blocks == probing)
+    later_block = probing + F.pmod("item", blocks - probing)
+    return salted.join(repeated, ["bucket", "size", "salt"]).select(
+        "bucket",
+        "item",
+        F.when(is_first, F.pmod("item", probing)).otherwise(later_block).alias("block"),
+        F.when(is_first, blocks).otherwise(probing).alias("meets"),
+    )
+
+
+def _links_in_tiles(members: DataFrame, similarity: float) -> DataFrame:
+    """A tile is two blocks that meet. It yields just enough links to connect its similar sets."""
     # As one value, the key makes Spark shuffle anew instead of keeping a bucket's tiles together.
-    tile = F.struct("bucket", F.least(own, "partner"), F.greatest(own, "partner"))
+    tile = F.struct("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
     tiles = (
-        lookup(members, layouts, ["bucket"], "inner")
-        .withColumn("partner", F.explode(partners))
+        members.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
         .groupBy(tile)
         .agg(F.collect_list(F.struct("item", "shingles")).alias("members"))
     )
@@ -126,20 +169,21 @@ def verified_links(
 ) -> DataFrame:
     """Links `(high, low)` that connect exactly what the similar pairs in the buckets connect.
 
-    `sets` holds the distinct `shingles` of each `item` of `collisions`. Members are first compared
-    with their leader, which settles a group of near copies in linear time.
+    `sets` holds the distinct `shingles` of each `item` of `collisions`. `tile_members` bounds the
+    sets that a task compares at once, and never changes what is connected.
     """
     leaders = sets.select(F.col("item").alias("leader"), F.col("shingles").alias("leading"))
     pairs = buckets.select("item", "leader").distinct().join(sets, "item")
-    common = F.size(F.array_intersect("shingles", "leading"))
-    is_similar = common / (F.size("shingles") + F.size("leading") - common) >= similarity
+    length, common = F.size("shingles"), F.size(F.array_intersect("shingles", "leading"))
+    linked = (common / (length + F.size("leading") - common) >= similarity).alias("linked")
     compared = lookup(pairs, leaders, ["leader"], "inner")
-    compared = stored(compared.select("item", "leader", is_similar.alias("linked")))
+    compared = stored(compared.select("item", "leader", length.alias("length"), linked))
 
     members = buckets.where(F.col("size") > 2).join(compared, ["item", "leader"])
-    unsettled = members.where(~F.col("linked")).select("bucket").distinct()
-    members = lookup(members, unsettled, ["bucket"], "semi").select("bucket", "item", "linked")
+    crowded = members.where(~F.col("linked") & (F.col("size") > tile_members))
+    peculiar = stored(_peculiar(sets.join(crowded, "item", "semi"), similarity))
+    members = members.join(peculiar.withColumn("peculiar", F.lit(True)), "item", "left")
     to_leaders = compared.where(F.col("linked") & (F.col("item") != F.col("leader")))
     return to_leaders.selectExpr("item AS high", "leader AS low").unionByName(
-        _links_in_tiles(stored(members).join(sets, "item"), similarity, tile_members)
+        _links_in_tiles(stored(_blocks(members, tile_members)).join(sets, "item"), similarity)
     )

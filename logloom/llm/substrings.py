@@ -148,7 +148,8 @@ def _removals(documents: DataFrame, rules: Rules) -> DataFrame:
     rows = texts(documents).where(F.col("doc_id").isNotNull())
     sketches = _sketches(rows, rules)
     held = sketches.select("doc_id", F.inline("paragraphs"))
-    paragraphs = stored(held.groupBy("item", "bands").agg(F.min("doc_id").alias("first")))
+    holders = F.min("doc_id").alias("first"), F.count("*").alias("copies")
+    paragraphs = stored(held.groupBy("item", "bands").agg(*holders))
     buckets = stored(minhash.collisions(paragraphs))
     colliding = paragraphs.join(buckets, "item", "semi").selectExpr("first doc_id", "item hash")
     seeded = _shared(sketches.select("doc_id", F.explode("seeds").alias("hash"))).drop("first")

@@ -75,12 +75,10 @@ def test_the_tuned_bands_find_sets_at_the_threshold():
     assert not (left == np.roll(right, 1, axis=0)).any()
 
 
-def test_a_large_bucket_loses_no_link_among_members_unlike_its_leader(spark):
-    chance = random.Random(2)
-    starts = chance.sample(range(150), 80)
-    sets = {item: frozenset(range(start, start + 18)) for item, start in enumerate(starts)}
-    members = [(item, 7, len(sets), 0) for item in sets]
-    listed = [(item, list(shingles)) for item, shingles in sets.items()]
+def check_bucket(spark, sets):
+    """Link the sets as one bucket that the first leads, and return their true components."""
+    members = [(item, 7, len(sets), 0) for item in range(len(sets))]
+    listed = [(item, list(shingles)) for item, shingles in enumerate(sets)]
     links = minhash.verified_links(
         local_frame(spark, members, "item bigint, bucket bigint, size bigint, leader bigint"),
         local_frame(spark, listed, "item bigint, shingles array<bigint>"),
@@ -88,7 +86,42 @@ def test_a_large_bucket_loses_no_link_among_members_unlike_its_leader(spark):
         tile_members=16,
     )
     found = {frozenset(link) for link in links.collect()}
-    expected = components(sets, lambda a, b: jaccard(sets[a], sets[b]) >= 0.8)
-    assert 5 < len(expected) < 40
-    connected = components(sets, lambda *pair: set(pair) in found)
+    expected = components(range(len(sets)), lambda a, b: jaccard(sets[a], sets[b]) >= 0.8)
+    connected = components(range(len(sets)), lambda *pair: set(pair) in found)
     assert_same_rows(map(sorted, connected), map(sorted, expected))
+    return expected
+
+
+def filling(number, own, template=range(80)):
+    """A template's shingles, and `own` more that only fillings of this number have."""
+    return {*template, *range(1_000 * (number + 1), 1_000 * (number + 1) + own)}
+
+
+def test_a_large_bucket_loses_no_link_among_members_unlike_its_leader(spark):
+    starts = random.Random(2).sample(range(150), 80)
+    assert 5 < len(check_bucket(spark, [set(range(start, start + 18)) for start in starts])) < 40
+
+
+def test_fillings_of_one_template_take_linear_work_and_lose_no_link(spark, monkeypatch):
+    tile_rows, compare = [], minhash._links_in_tiles
+
+    def counting(members, similarity):
+        tile_rows.append(members.groupBy().sum("meets").first()[0])
+        return compare(members, similarity)
+
+    monkeypatch.setattr(minhash, "_links_in_tiles", counting)
+    unrelated = [filling(number, 12) for number in range(400)]
+    at_the_threshold = [filling(400, 10), filling(401, 10)]
+    twins = [filling(402, 30), filling(402, 31)]
+    around_a_blank = [filling(500 + own, own, range(20, 100)) for own in (0, 20, 21)]
+    sets = [*unrelated, *at_the_threshold, *twins, *around_a_blank]
+    linked = [sorted(group) for group in check_bucket(spark, sets) if len(group) > 1]
+    assert linked == [[400, 401], [402, 403], [404, 405]]
+    assert tile_rows[0] < 2 * len(sets)
+
+
+def test_the_item_with_the_most_copies_leads_its_bucket(spark):
+    signatures = [(-5, 1, [1, 2]), (3, 10**9, [1, 2]), (9, 7, [1, 2]), (4, 1, [3, 4])]
+    rows = local_frame(spark, signatures, "item bigint, copies bigint, bands array<bigint>")
+    buckets = minhash.collisions(rows).select("item", "size", "leader")
+    assert_same_rows(buckets, [(item, 3, 3) for item in (-5, 3, 9)])
