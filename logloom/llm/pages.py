@@ -8,7 +8,6 @@ sentence that two articles both quote. So explicit markup overrules it in both d
 furniture is always dropped, and the prose of an `article` element is always kept.
 """
 
-from collections.abc import Iterator
 from os.path import commonprefix
 
 import numpy as np
@@ -64,36 +63,45 @@ def _line_hash(line: str) -> int:
     return xxhash.xxh3_64_intdigest(line.encode()) >> 1
 
 
-def _sketches(pages: DataFrame) -> DataFrame:
-    """Each page's line hashes and lengths, and the places that its markup leaves `undecided`."""
+def _outlines(pages: DataFrame) -> DataFrame:
+    """Parse every page once, into its `sketch` and its `lines` with their `lengths`.
+
+    A line that the markup rules out is null. The places that it leaves open are `undecided`.
+    """
 
     def describe(path: str, html: str) -> tuple:
         page = outline(html)
         sketch = path, _line_hash(page.title or path), list(map(_line_hash, page.lines))
+        lines = [None if kept is False else line for line, kept in zip(page.lines, page.rulings)]
         undecided = [place for place, kept in enumerate(page.rulings) if kept is None]
-        return sketch, list(map(len, page.lines)), undecided
+        return sketch, lines, list(map(len, page.lines)), undecided
 
     def describe_all(batch: pa.RecordBatch) -> list:
         described = map(describe, batch["path"].to_pylist(), batch["html"].to_pylist())
-        return [batch["page"], batch["host"], batch["path"], *zip(*described)]
+        return [*batch.drop_columns("html").columns, *zip(*described)]
 
     host, path = (F.regexp_extract(readable("url"), _URL, group) for group in (1, 2))
-    located = pages.select("page", F.lower(host).alias("host"), path.alias("path"), "html")
-    return map_batches(
-        located.where(F.col("host") != ""),
-        describe_all,
-        f"page bigint, host string, path string, sketch {_SKETCH}, lengths array<int>, "
-        "undecided array<int>",
+    located = pages.select(
+        F.col("page_id").cast("bigint"),
+        "url",
+        F.lower(host).alias("host"),
+        path.alias("path"),
+        readable("html").alias("html"),
     )
+    schema = (
+        f"page_id bigint, url string, host string, path string, sketch {_SKETCH}, "
+        "lines array<string>, lengths array<int>, undecided array<int>"
+    )
+    return stored(map_batches(spread(located), describe_all, schema))
 
 
-def _neighbours(sketches: DataFrame) -> DataFrame:
+def _neighbours(outlines: DataFrame) -> DataFrame:
     """For each host and path, the sketches of one page at the previous path and one at the next.
 
     The addresses are cut into equal ranges, whatever the size of their hosts. Only the first and
     the last sketch of a host in each range cross the ranges' borders.
     """
-    addresses = sketches.groupBy("host", "path").agg(F.max("sketch").alias("sketch"))
+    addresses = outlines.groupBy("host", "path").agg(F.max("sketch").alias("sketch"))
     in_ranges = addresses.repartitionByRange("host", "path")
     addresses = stored(in_ranges.withColumn("range", F.spark_partition_id()))
     across = Window.partitionBy("host").orderBy("range")
@@ -122,26 +130,14 @@ def _shared_lines(page: dict, lengths: list[int], neighbours: list[dict]) -> np.
     return np.int64([])
 
 
-def _template_lines(pages: DataFrame) -> DataFrame:
-    """The places of the lines to delete, as `template`, for each distinct page that has any."""
-
-    def difference(batch: pa.RecordBatch) -> list:
-        rows = batch.to_pydict()
-        shared = map(_shared_lines, rows["sketch"], rows["lengths"], rows["neighbours"])
-        return [batch["page"], list(map(np.intersect1d, shared, rows["undecided"]))]
-
-    sketches = stored(_sketches(pages))
-    open_pages = sketches.where(F.size("undecided") > 0).distinct()
-    paired = lookup(open_pages, _neighbours(sketches), ["host", "path"], "inner")
-    found = map_batches(paired, difference, "page bigint, template array<bigint>")
-    return stored(found.where(F.size("template") > 0))
-
-
-def _main_texts(batch: pa.RecordBatch) -> Iterator[str]:
-    for html, template in zip(batch["html"].to_pylist(), batch["template"].to_pylist()):
-        page, deleted = outline(html), set(template or ())
-        deleted.update(place for place, kept in enumerate(page.rulings) if kept is False)
-        yield "\n\n".join(line for place, line in enumerate(page.lines) if place not in deleted)
+def _without_shared_lines(batch: pa.RecordBatch) -> list:
+    """Set those undecided `lines` of each page to null that it shares with its neighbour."""
+    rows = batch.select(["sketch", "lines", "lengths", "undecided", "neighbours"]).to_pylist()
+    for row in rows:
+        shared = _shared_lines(row["sketch"], row["lengths"], row["neighbours"])
+        for place in np.intersect1d(shared, row["undecided"]):
+            row["lines"][place] = None
+    return [batch["page_id"], batch["url"], [row["lines"] for row in rows]]
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -150,12 +146,16 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Null and empty `html` give an empty text; broken markup and pages of any length are read whole.
     A page without a host, alone on its host, or next to copies only, is left to its markup. Of
     two equally near URLs the earlier counts. Null ids and repeated rows are kept, and other columns
-    are ignored. Pairing shuffles only line hashes, and cuts a large host into ranges.
+    are ignored. The HTML is parsed once and dropped; only pages with undecided lines are then
+    shuffled to their neighbours, and a large host is cut into ranges.
     """
-    rows = pages.select(F.col("page_id").cast("bigint"), "url", readable("html").alias("html"))
-    rows = spread(rows).withColumn("page", F.xxhash64("url", "html"))
-    return map_batches(
-        lookup(rows, _template_lines(rows), ["page"]),
-        lambda batch: [batch["page_id"], batch["url"], list(_main_texts(batch))],
-        "page_id bigint, url string, text string",
+    outlines, has_host = _outlines(pages), F.col("host") != ""
+    is_open = has_host & (F.size("undecided") > 0)
+    neighbours = _neighbours(outlines.where(has_host))
+    paired = lookup(outlines.where(is_open), neighbours, ["host", "path"], "inner")
+    schema = "page_id bigint, url string, lines array<string>"
+    return (
+        map_batches(paired, _without_shared_lines, schema)
+        .unionByName(outlines.where(~is_open).select("page_id", "url", "lines"))
+        .select("page_id", "url", F.array_join("lines", "\n\n").alias("text"))
     )

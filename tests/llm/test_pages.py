@@ -9,7 +9,7 @@ import pytest
 from logloom.llm.markup import outline
 from logloom.llm.pages import common_subsequence, extract_main_text
 from logloom.session import local_frame
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, plan_of
 from tests.llm.corpus import with_clashing_columns
 
 
@@ -81,4 +81,6 @@ def test_lines_shared_with_the_nearest_url_are_deleted(spark, configure):
     ]
     rows = [(None, url, html) for url, html, _ in cases]
     pages = with_clashing_columns(local_frame(spark, rows, "page_id int, url string, html string"))
-    assert_same_rows(extract_main_text(pages), [(None, url, text) for url, _, text in cases])
+    extracted = extract_main_text(pages)
+    assert "html" not in plan_of(extracted)
+    assert_same_rows(extracted, [(None, url, text) for url, _, text in cases])
