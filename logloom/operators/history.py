@@ -15,7 +15,7 @@ from logloom.functions.moments import seconds_between
 from logloom.functions.payloads import json_scalar
 from logloom.model import ENTITY, VERSION, VERSION_ORDER
 from logloom.operators.ordered_groups import OrderedGroups
-from logloom.operators.state import latest_state, newest_per, timed_versions, version_value
+from logloom.operators.state import newest_per, timed_versions, version_value
 from logloom.session import materialize
 
 _ARRIVAL = ("sent_at", "envelope_id")
@@ -145,7 +145,8 @@ def change_feed(log: DataFrame, envelopes: DataFrame) -> DataFrame:
         .where(F.col("envelope_id").isNotNull())
         .select("envelope_id", F.lit(True).alias("is_first"))
     )
-    touched = latest_state(log).join(arrivals.select(*ENTITY).distinct(), list(ENTITY), "semi")
+    # Spark would move this join beneath a ranking, and so shuffle all versions of a hot entity.
+    touched = newest_per(log).join(arrivals.select(*ENTITY).distinct(), list(ENTITY), "semi")
     with_state = arrivals.unionByName(materialize(touched), allowMissingColumns=True)
     compared = (
         OrderedGroups.of(with_state, ENTITY, _ARRIVAL)

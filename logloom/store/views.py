@@ -56,15 +56,18 @@ class View:
         """
         names = map(identifier, self.column_names)
         cells = [f"cells[{place}] AS {name}" for place, name in enumerate(names)]
-        parsed = nodes.cells_sql("newest.entity_data", self.json_keys)
+        parsed = nodes.cells_sql("entity_data", self.json_keys)
+        newest_first = ", ".join(f"{name} DESC" for name in VERSION_ORDER)
         return f"""
-            SELECT {", ".join(["entity_href", "newest.entity_id", "newest.event_moment", *cells])}
+            SELECT {", ".join(["entity_href", "entity_id", "event_moment", *cells])}
             FROM (
-              SELECT entity_href, max(struct({", ".join(VERSION_ORDER)})) AS newest
-              FROM {log_by_type}
-              WHERE type_bucket = {bucket_of(self.entity_type)}
-                AND entity_type = {literal(self.entity_type)}
-              GROUP BY entity_href)
+              SELECT *
+              FROM (
+                SELECT *, row_number() OVER (PARTITION BY entity_href ORDER BY {newest_first}) place
+                FROM {log_by_type}
+                WHERE type_bucket = {bucket_of(self.entity_type)}
+                  AND entity_type = {literal(self.entity_type)})
+              WHERE place = 1)
             LATERAL VIEW explode(array({parsed})) parsed AS cells"""
 
 

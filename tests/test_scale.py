@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from logloom import session
+from logloom import plans, session
 from logloom.functions.moments import moment_literal
 from logloom.model import ENVELOPE
 from logloom.operators import estimates, graphs, skew
@@ -170,6 +170,15 @@ def test_each_payload_is_parsed_once(spark, tables, configure, query):
     assert plan.count("from_json(ArrayType(MapType") == 1
 
 
+def test_old_versions_are_dropped_before_the_only_shuffle(spark, tables, store):
+    store.append(log_of(spark, version("a", {"x": 1})))
+    plans.refresh_views(store, rebuild=False)
+    filtered_view = store.sql("SELECT x FROM current_order WHERE x > '0' AND entity_id > ''")
+    for rows in (versions.latest_state(spark, tables.folder), filtered_view):
+        _, before_shuffle = plan_of(rows).split("Exchange hashpartitioning")
+        assert "WindowGroupLimit" in before_shuffle
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, tables, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     assert "EqualTo(entity_type,order)" in plan_of(views.entity_view(spark, tables.folder))
