@@ -7,16 +7,17 @@ import struct
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import regex
 import sentencepiece
 import tiktoken
 
-from logloom.llm import byte_pairs, queries
+from logloom.llm import batches, byte_pairs, piece_cache, pretokens, queries
 from logloom.llm.token_counts import count_tokens
 from logloom.session import local_frame
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, plan_of
 from tests.llm.corpus import ODD_DOCUMENTS, documents_of, prose, text
 
 FRAGMENTS = ["'ll", "'s", "  ", "the", *"'la \n\x1c\x857é😀▁!"]
@@ -54,6 +55,54 @@ def test_stitched_chunks_give_the_pre_tokens_of_the_whole(size, overlap):
         assert byte_pairs._stitch(chunks, size) == regex.findall(byte_pairs.SPLIT_PATTERN, body)
 
 
+def test_a_batch_is_split_as_the_pattern_splits_each_text():
+    chance, fragments = random.Random(5), [*FRAGMENTS, *"'''stredvmS\t\u00a0\u3000²\x00"]
+    bodies = ["".join(chance.choices(fragments, k=chance.randint(0, 9))) for _ in range(20_000)]
+    expected = [regex.findall(byte_pairs.SPLIT_PATTERN, body) for body in bodies]
+    assert pretokens.split(pa.array(bodies)).to_pylist() == expected
+
+
+@pytest.mark.parametrize(("size", "overlap"), [(1, 0), (5, 9), (16, 30)])
+def test_stitching_in_bulk_gives_the_pre_tokens_of_the_whole(size, overlap):
+    for body in tricky_texts(100):
+        cuts = {start: body[start : start + size + overlap] for start in range(0, len(body), size)}
+        chunks = [
+            {"start": start, "chunk": chunk, "bits": byte_pairs._boundary_bits(chunk)}
+            for start, chunk in cuts.items()
+        ]
+        pieces = byte_pairs._stitch_in_bulk(chunks, size).to_pylist()
+        assert pieces == regex.findall(byte_pairs.SPLIT_PATTERN, body)
+
+
+@pytest.mark.parametrize("capacity", [0, 1 << 20])
+def test_remembered_and_forgotten_pieces_encode_alike(ranks, tiktoken_ids, monkeypatch, capacity):
+    monkeypatch.setattr(piece_cache, "_CAPACITY_BYTES", capacity)
+    monkeypatch.setattr(piece_cache, "_PIECES_AT_ONCE", 50)
+    cache, bodies = piece_cache.ArrowPieceCache(ranks.encode_pieces), tricky_texts(300)
+    for group in [[""]], [bodies[:100], [""], bodies[100:200]], [bodies[150:]]:
+        encoded = cache.translate([pretokens.split(pa.array(batch)) for batch in group])
+        for batch, column in zip(group, encoded, strict=True):
+            found = [np.frombuffer(ids, np.int32).tolist() for ids in column.to_pylist()]
+            assert found == list(map(tiktoken_ids, batch))
+
+
+@pytest.mark.parametrize("spool_bytes", [1, 1 << 20])
+def test_bulky_steps_receive_all_input_before_their_first_result(monkeypatch, spool_bytes):
+    monkeypatch.setattr(batches, "_SPOOL_BYTES", spool_bytes)
+    sent = [pa.record_batch({"ids": [[number, None], None, []]}) for number in range(5)]
+    arriving = iter(sent)
+    received = batches._received_first(arriving)
+    first = next(received)
+    assert next(arriving, None) is None
+    assert [first, *received] == sent
+    assert not list(batches._received_first(iter([])))
+
+
+def test_decoding_takes_no_ids_back_from_python(spark, ranks):
+    rows = local_frame(spark, [(1, [2, 3])], "doc_id int, token_ids array<int>")
+    assert "MapInArrow" not in plan_of(byte_pairs.decode(rows, ranks))
+
+
 def test_short_and_long_pre_tokens_merge_as_in_tiktoken(ranks, tiktoken_ids):
     chance = random.Random(3)
     pieces = ["".join(chance.choices("aaethné東", k=chance.randint(1, 120))) for _ in range(500)]
