@@ -137,6 +137,21 @@ def test_the_digests_of_the_sample_documents(spark, data_dir, tiktoken_ids):
     assert_same_rows(queries.byte_pair_round_trip(spark, str(data_dir / "sf0.001")), expected)
 
 
+def test_decoding_can_also_write_the_ids_in_decimals(spark, ranks):
+    lists = [None, [], [0], [None, 7], [50_255, 0, 10]]
+    rows = local_frame(spark, enumerate(lists), "doc_id int, token_ids array<int>")
+    decimals = byte_pairs.decode(rows, ranks, with_decimals=True).select("doc_id", "decimal_ids")
+    assert_same_rows(decimals, enumerate(["", "", "0", "7", "50255 0 10"]))
+
+
+def test_the_round_trip_makes_no_string_of_each_id(spark, tmp_path):
+    documents_of(spark, ODD_DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    plan = plan_of(queries.byte_pair_round_trip(spark, str(tmp_path)))
+    assert "array<string>" not in plan
+    # Bytes and decimals share one step for the short texts and one for the long ones.
+    assert plan.count("ArrowEvalPython") == 2
+
+
 def assert_counts_as_sentencepiece(spark, tmp_path, model, rows):
     (tmp_path / "pieces.model").write_bytes(model)
     encode = sentencepiece.SentencePieceProcessor(model_proto=model).encode
