@@ -74,6 +74,16 @@ def test_both_language_models_are_distributions_and_read_whole_texts(spark):
     assert_same_rows(toxicity.drop_toxic(documents, model), documents.where("doc_id >= 20"))
 
 
+def test_toxicity_learns_from_every_labelled_document(spark):
+    # Each word is in three texts, the fewest that keep it in the model, so no text can be spared.
+    rows = spark.range(30_000).selectExpr(
+        "id AS doc_id", "id DIV 3 AS word", "concat('before', id % 3, ' word', id DIV 3) AS text"
+    )
+    model = toxicity.fit(rows, rows.selectExpr("doc_id", "0 AS toxic"))
+    counted = rows.where("pmod(xxhash64(text), 5) <> 0").groupBy("word").count()
+    assert len(model.unigrams.keys) == counted.where("count = 3").count()
+
+
 def test_backpropagation_gives_the_gradient_of_the_loss():
     random = np.random.default_rng(5)
     weights = recurrent.ByteNetwork.untrained(3, 4, random).weights()
