@@ -17,7 +17,7 @@ from logloom.functions.hashes import fingerprint, sha256_hex
 from logloom.functions.payloads import payload_entries, payload_member, payload_strings
 from logloom.model import ENTITY
 from logloom.operators.flatten import with_parsed
-from logloom.operators.skew import broadcast_if_small, lookup
+from logloom.operators.skew import KeyFilter, broadcast_if_small, lookup
 from logloom.operators.state import latest_state
 from logloom.session import materialize
 
@@ -146,7 +146,9 @@ def entities_holding(log: DataFrame, values: DataFrame) -> DataFrame:
     ).withColumn("comparable", comparable)
     few = broadcast_if_small(wanted)
     if few is wanted:
-        matches = lookup(materialize(held), wanted, ["comparable"], "semi")
+        wanted = materialize(wanted)
+        candidates = KeyFilter.of(wanted, ["comparable"]).candidates(held)
+        matches = lookup(materialize(candidates), wanted, ["comparable"], "semi")
     else:
         matches = held.join(few, "comparable", "semi")
     # Each of a payload's values is counted once for every row that has the payload.

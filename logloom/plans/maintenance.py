@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from logloom.model import ENTITY
 from logloom.operators.masking import entities_holding, mask_fields
-from logloom.operators.skew import lookup
+from logloom.operators.skew import lookup, without_keys
 from logloom.operators.state import compact, version_value
 from logloom.session import materialize
 from logloom.store.store import Removal, Store
@@ -58,7 +58,7 @@ def erase_entities(store: Store, values: DataFrame) -> Withdrawal:
     store.change_log.refresh()
     before = materialize(store.log().groupBy(*ENTITY).agg(F.count("*").alias("rows_before")))
     erased = materialize(entities_holding(store.log(), values))
-    removal = _withdraw(store, erased, lambda log: lookup(log, erased, ENTITY, "anti"))
+    removal = _withdraw(store, erased, lambda log: without_keys(log, erased, ENTITY))
     after = store.log().groupBy(*ENTITY).agg(F.count("*").alias("rows_after"))
     report = before.join(erased, list(ENTITY), "left").join(after, list(ENTITY), "left")
     return Withdrawal(report.fillna(0), removal)

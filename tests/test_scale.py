@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from logloom import plans, session
 from logloom.functions.moments import moment_literal
 from logloom.model import ENVELOPE
-from logloom.operators import estimates, graphs, skew
+from logloom.operators import estimates, graphs, masking, skew
 from logloom.operators.ordered_groups import OrderedGroups
 from logloom.queries import logs, payloads, privacy, records, versions, views
 from tests.helpers import assert_same_rows, day, log_of, plan_of, version
@@ -196,3 +196,28 @@ def test_scratch_space_is_the_configured_checkpoint_folder(spark, monkeypatch, c
 
     configure({session.CHECKPOINT_SETTING: str(tmp_path)})
     assert all(str(tmp_path) in path for path in session.materialize(spark.range(1)).inputFiles())
+
+
+def test_a_search_for_many_values_stores_few_other_strings(spark, monkeypatch):
+    stored_rows = []
+
+    def counting(rows):
+        stored = session.materialize(rows)
+        stored_rows.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(skew, "_BROADCAST_ROWS", 5)
+    monkeypatch.setattr(masking, "materialize", counting)
+    rows = [version(str(n), {key: f" {key}{n}" for key in "aAbcdefghi"}) for n in range(500)]
+    values = spark.range(20).selectExpr("concat('A', id) AS value")
+    found = masking.entities_holding(log_of(spark, *rows, rows[0]), values)
+    assert_same_rows(found, [("order", str(n), 1 + (n == 0)) for n in range(20)])
+    assert sum(stored_rows) < 250
+
+
+@pytest.mark.parametrize("cells", [1, 1 << 20])
+def test_dropping_keys_is_exact_however_full_the_filter_is(spark, skewed, monkeypatch, cells):
+    monkeypatch.setattr(skew, "_MAX_CELLS", cells)
+    table = spark.range(0, 600, 3).selectExpr("nullif(id, 3) AS key")
+    expected = skewed.join(table, "key", "anti").select(*skewed.columns)
+    assert_same_rows(skew.without_keys(skewed, table, ["key"]), expected)
